@@ -356,12 +356,13 @@ def missing_fx_months(attached: DataFrame, fx_monthly: DataFrame) -> DataFrame:
     Each fact row needs its native and its reporting currency for its month; a
     row whose two currencies are equal needs the pair once, in both roles.
     """
+    same = F.col("reporting_currency").eqNullSafe(F.col("currency_native"))
     native = F.struct(F.col("currency_native").alias("currency"), F.lit(True).alias("native"),
-                      (F.col("reporting_currency") == F.col("currency_native")).alias("reporting"))
+                      same.alias("reporting"))
     reporting = F.struct(F.col("reporting_currency").alias("currency"), F.lit(False).alias("native"),
                          F.lit(True).alias("reporting"))
     needs = F.filter(
-        F.array(native, F.when(F.col("reporting_currency") != F.col("currency_native"), reporting)),
+        F.array(native, F.when(~same, reporting)),
         lambda n: n.isNotNull() & n["currency"].isNotNull())
     exploded = (
         attached.where(F.col("recognition_month").isNotNull())
