@@ -9,10 +9,6 @@ then by detection time, taken from the ``ts=`` folder of the upload path.
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -238,31 +234,35 @@ def catalog_reverts(versions: DataFrame) -> DataFrame:
     )
 
 
-def json_key_paths(text: str) -> list[str]:
-    """Every object-key path of a JSON document (``a.b``, arrays as ``[]``)."""
-    out: set[str] = set()
+def _key_path_walker():
+    """Build the key-path function as a closure, so Python workers receive it
+    by value and need no access to this package."""
+    import json
+
+    def key_paths(text: str) -> list[str]:
+        out: set[str] = set()
+
+        def walk(value, prefix: str) -> None:
+            if isinstance(value, dict):
+                for key, child in value.items():
+                    path = f"{prefix}.{key}" if prefix else key
+                    out.add(path)
+                    walk(child, path)
+            elif isinstance(value, list):
+                for child in value:
+                    walk(child, prefix + "[]")
 
-    def walk(value, prefix: str) -> None:
-        if isinstance(value, dict):
-            for key, child in value.items():
-                path = f"{prefix}.{key}" if prefix else key
-                out.add(path)
-                walk(child, path)
-        elif isinstance(value, list):
-            for child in value:
-                walk(child, prefix + "[]")
+        try:
+            walk(json.loads(text), "")
+        except (TypeError, ValueError):
+            return []
+        return sorted(out)
 
-    try:
-        walk(json.loads(text), "")
-    except (TypeError, ValueError):
-        return []
-    return sorted(out)
+    return key_paths
 
 
-def _paths_of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        rows = [(fp, p) for fp, text in zip(batch["file_path"], batch["content"]) for p in json_key_paths(text)]
-        yield pd.DataFrame(rows, columns=["file_path", "path"])
+json_key_paths = _key_path_walker()
+json_key_paths.__doc__ = "Every object-key path of a JSON document (``a.b``, array elements as ``[]``)."
 
 
 def document_paths(docs: DataFrame) -> DataFrame:
@@ -271,7 +271,16 @@ def document_paths(docs: DataFrame) -> DataFrame:
     The recursive walk over a document of unknown depth runs in Arrow batches
     inside the tasks that read the documents; everything after it is Spark.
     """
-    return docs.select("file_path", "content").mapInPandas(_paths_of_batches, "file_path STRING, path STRING")
+    key_paths = _key_path_walker()
+
+    def paths_of_batches(batches):
+        import pandas as pd
+
+        for batch in batches:
+            rows = [(fp, p) for fp, text in zip(batch["file_path"], batch["content"]) for p in key_paths(text)]
+            yield pd.DataFrame(rows, columns=["file_path", "path"])
+
+    return docs.select("file_path", "content").mapInPandas(paths_of_batches, "file_path STRING, path STRING")
 
 
 def schema_drift(docs: DataFrame) -> DataFrame:

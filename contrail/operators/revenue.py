@@ -81,12 +81,12 @@ def daily_fx_rates(rates: DataFrame) -> DataFrame:
     return rates.groupBy("currency", "rate_date").agg(F.max("eur_per_unit").alias("eur_per_unit"))
 
 
-def stage_subscription_events(raw: DataFrame, keep_source: bool = False) -> DataFrame:
+def stage_subscription_events(raw: DataFrame, keep_source: bool = False, extra: tuple[str, ...] = ()) -> DataFrame:
     """Type the raw text fields of renewal events; repeats are kept.
 
     ``event_ts_utc`` is the logged wall clock minus its UTC offset, computed
     without the session time zone. With ``keep_source`` the raw ``file_name``
-    is carried along for arrival-time analyses.
+    is carried along for arrival-time analyses; ``extra`` columns pass through.
     """
     cols = [
         F.col("eventId").alias("event_id"),
@@ -109,7 +109,7 @@ def stage_subscription_events(raw: DataFrame, keep_source: bool = False) -> Data
     ]
     if keep_source:
         cols.append("file_name")
-    return raw.select(*cols)
+    return raw.select(*cols, *extra)
 
 
 def successful_renewals(events: DataFrame) -> DataFrame:

@@ -1,0 +1,94 @@
+"""Whole-project entry points: register the raw sources, and rebuild every
+stored table and published view in dependency order, then run the checks."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from contrail import schemas
+from contrail.operators import bookings as booking_ops
+from contrail.operators import quality as quality_ops
+from contrail.operators import revenue as revenue_ops
+from contrail.session import work_dir
+from contrail.sources import TableStore, publish_view, read_table, register_source
+
+RAW_SOURCES = ["amadeus_feed", "sabre_feed", "vueling_feed", "renewal_events", "client_settings", "fx_quotes",
+               "catalog_files"]
+
+
+def register_raw_sources(spark: SparkSession, root: str, names: list[str] | None = None,
+                         prefix: str = "") -> DataFrame:
+    """Register each raw input as a named table with its declared schema.
+
+    Returns ``(source, columns, rows)`` with the row count read through the
+    registered name. Calling it again re-registers and refreshes the file
+    listing, so files added meanwhile are counted.
+    """
+    stats = []
+    for name in names or RAW_SOURCES:
+        ddl = schemas.RAW_TABLES[name]
+        table = register_source(spark, prefix + name, f"{root.rstrip('/')}/{name}.parquet", "parquet", ddl)
+        stats.append(table.agg(F.count(F.lit(1)).alias("rows"))
+                     .select(F.lit(name).alias("source"), F.lit(len(schemas.column_names(ddl))).alias("columns"),
+                             "rows"))
+    out = stats[0]
+    for s in stats[1:]:
+        out = out.unionByName(s)
+    return out
+
+
+def register_sources(spark: SparkSession, root: str) -> DataFrame:
+    return register_raw_sources(spark, root)
+
+
+TABLE_ORDER = ["stage_bookings", "stage_clients", "stage_fx_rates", "monthly_fx_rates",
+               "stage_subscription_events", "booking_dimension"]
+VIEW_ORDER = ["route_summary", "client_dimension", "mrr_fact", "client_mrr_monthly",
+              "consolidated_mrr_monthly_eur"]
+
+
+def run_build(spark: SparkSession, root: str, target: str) -> tuple[DataFrame, DataFrame]:
+    """Rebuild everything from the raw inputs under ``root`` into ``target``.
+
+    Six tables are written under a new build folder and read back, so each
+    later step reads Parquet instead of re-parsing text. Five views are
+    published over them, then the data checks run over the new tables. Only
+    after everything succeeds does the build become the current one; a failed
+    run leaves the previous build readable. Returns ``(summary, quality)``.
+    """
+    store = TableStore(spark, target)
+    raw = {n: read_table(spark, root, n) for n in RAW_SOURCES}
+    t: dict[str, DataFrame] = {}
+    t["stage_bookings"] = store.write("stage_bookings", booking_ops.stage_bookings(
+        raw["amadeus_feed"], raw["sabre_feed"], raw["vueling_feed"]))
+    t["stage_clients"] = store.write("stage_clients", revenue_ops.stage_clients(raw["client_settings"]))
+    t["stage_fx_rates"] = store.write("stage_fx_rates", revenue_ops.stage_fx_rates(raw["fx_quotes"]))
+    t["monthly_fx_rates"] = store.write("monthly_fx_rates", revenue_ops.monthly_fx_rates(t["stage_fx_rates"]))
+    t["stage_subscription_events"] = store.write(
+        "stage_subscription_events", revenue_ops.stage_subscription_events(raw["renewal_events"]))
+    t["booking_dimension"] = store.write("booking_dimension", booking_ops.booking_dimension(t["stage_bookings"]))
+
+    fact = revenue_ops.mrr_fact(t["stage_subscription_events"], t["stage_clients"], t["monthly_fx_rates"])
+    t["route_summary"] = publish_view(booking_ops.route_summary(t["stage_bookings"]), "route_summary")
+    t["client_dimension"] = publish_view(t["stage_clients"], "client_dimension")
+    t["mrr_fact"] = publish_view(fact, "mrr_fact")
+    t["client_mrr_monthly"] = publish_view(revenue_ops.client_mrr_monthly(fact), "client_mrr_monthly")
+    t["consolidated_mrr_monthly_eur"] = publish_view(revenue_ops.consolidated_mrr_monthly_eur(fact),
+                                                     "consolidated_mrr_monthly_eur")
+
+    counts = []
+    for name in TABLE_ORDER + VIEW_ORDER:
+        kind = "table" if name in TABLE_ORDER else "view"
+        counts.append((name, kind, t[name].count()))
+    quality = store.write("quality_report", quality_ops.quality_report(spark, t))
+    store.publish()
+    summary = spark.createDataFrame(counts, "model STRING, kind STRING, rows BIGINT")
+    return summary, quality
+
+
+def nightly_build(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Rebuild all outputs into ``target`` (default: a fresh folder under the
+    session's checkpoint folder) and return ``(model, kind, rows)``."""
+    summary, _ = run_build(spark, root, target or work_dir(spark, "nightly_build"))
+    return summary
