@@ -148,3 +148,21 @@ def invoice_retries(spark: SparkSession, root: str) -> DataFrame:
 def late_arriving_events(spark: SparkSession, root: str) -> DataFrame:
     rows = _fact_rows(spark, root, keep_source=True)
     return ops.late_arriving_events(rows.select("recognition_month", "mrr_eur", F.col("file_name")))
+
+
+def renewal_failure_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Upcoming renewals scored by a failure model learned from past outcomes."""
+    from contrail.operators import risk
+
+    events = stage_subscription_events(spark, root)
+    return risk.renewal_failure_risk(events, mrr_fact_frame(spark, root))
+
+
+def renewal_failure_model_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out quality of the renewal failure model: trained on the earlier
+    80% of events, evaluated on the later 20%, next to the base-rate predictor."""
+    from contrail.operators import risk
+
+    features = risk.outcome_features(stage_subscription_events(spark, root))
+    train, holdout = risk.time_split(features)
+    return risk.holdout_quality(risk.fit_failure_model(train), holdout, train)
