@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 _TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 _DATE_TEXT = r"^\d{4}-\d{2}-\d{2}$"
 # dd/MMM/yyyy:HH:mm:ss +hhmm, as written by web-server style event logs.
-_OFFSET_TIME_TEXT = r"^(\d{2})/([A-Za-z]{3})/(\d{4}):(\d{2}):(\d{2}):(\d{2}) ([+-])(\d{2})(\d{2})$"
+_OFFSET_TIME_TEXT = r"^\d{2}/[A-Za-z]{3}/\d{4}:\d{2}:\d{2}:\d{2} [+-]\d{4}$"
 # English month abbreviations in calendar order, as used by the event log format.
 _MONTH_ABBREVIATIONS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
 
@@ -56,23 +56,18 @@ def iso_timestamp_ntz(text: Column | str) -> Column:
 def offset_time_to_utc(text: Column | str) -> Column:
     """``dd/MMM/yyyy:HH:mm:ss +hhmm`` converted to a UTC wall clock.
 
-    The offset is subtracted with interval arithmetic on a zone-less value, so
-    the result does not depend on the session time zone (no daylight-saving
-    ambiguity). NULL when absent or invalid.
+    Once the fixed-width layout is matched, fields are cut at fixed positions
+    (no per-row regex split). The offset is subtracted from the zone-less
+    wall clock, so the result does not depend on the session time zone. NULL
+    when absent or invalid (an impossible date included).
     """
     c = _col(text)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, _OFFSET_TIME_TEXT, i)
-
-    month = F.array_position(F.array(*[F.lit(m) for m in _MONTH_ABBREVIATIONS]), F.lower(part(2)))
-    wall = F.concat_ws(
-        "", part(3), F.lit("-"), F.lpad(month.cast("string"), 2, "0"), F.lit("-"), part(1),
-        F.lit(" "), part(4), F.lit(":"), part(5), F.lit(":"), part(6),
-    ).try_cast("timestamp_ntz")
-    sign = F.when(part(7) == "-", F.lit(-1)).otherwise(F.lit(1))
-    offset = F.make_dt_interval(F.lit(0), sign * part(8).cast("int"), sign * part(9).cast("int"), F.lit(0))
-    return F.when(c.rlike(_OFFSET_TIME_TEXT) & (month > 0), wall - offset)
+    month = F.array_position(F.array(*[F.lit(m) for m in _MONTH_ABBREVIATIONS]), F.lower(F.substring(c, 4, 3)))
+    wall = F.concat(F.substring(c, 8, 4), F.lit("-"), F.lpad(month.cast("string"), 2, "0"), F.lit("-"),
+                    F.substring(c, 1, 2), F.lit(" "), F.substring(c, 13, 8)).try_cast("timestamp_ntz")
+    sign = F.when(F.substring(c, 22, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    minutes = sign * (F.substring(c, 23, 2).cast("int") * 60 + F.substring(c, 25, 2).cast("int"))
+    return F.when(c.rlike(_OFFSET_TIME_TEXT) & (month > 0), F.timestamp_add("MINUTE", -minutes, wall))
 
 
 def null_token(text: Column | str) -> Column:

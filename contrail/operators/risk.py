@@ -17,6 +17,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -54,12 +55,13 @@ def outcome_features(events: DataFrame) -> DataFrame:
 
 
 def failure_pipeline() -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
+    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_idx" for c in CATEGORICAL],
+                            handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL],
                             outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + NUMERIC, outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    return Pipeline(stages=[*indexers, encoder, assembler, model])
+    return Pipeline(stages=[indexer, encoder, assembler, model])
 
 
 def time_split(features: DataFrame, train_share: float = 0.8) -> tuple[DataFrame, DataFrame]:
@@ -71,7 +73,14 @@ def time_split(features: DataFrame, train_share: float = 0.8) -> tuple[DataFrame
 
 
 def fit_failure_model(features: DataFrame) -> PipelineModel:
-    return failure_pipeline().fit(features)
+    """Fit the pipeline. The features are persisted for the duration of the fit
+    (the indexer pass and every optimiser iteration read them), then released;
+    a lost cached block is recomputed from its lineage."""
+    cached = features.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return failure_pipeline().fit(cached)
+    finally:
+        cached.unpersist()
 
 
 def failure_probability(scored: DataFrame) -> DataFrame:

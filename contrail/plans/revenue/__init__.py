@@ -163,6 +163,10 @@ def renewal_failure_model_quality(spark: SparkSession, root: str) -> DataFrame:
     80% of events, evaluated on the later 20%, next to the base-rate predictor."""
     from contrail.operators import risk
 
-    features = risk.outcome_features(stage_subscription_events(spark, root))
-    train, holdout = risk.time_split(features)
-    return risk.holdout_quality(risk.fit_failure_model(train), holdout, train)
+    features = risk.outcome_features(stage_subscription_events(spark, root)).persist()
+    try:
+        train, holdout = risk.time_split(features)
+        quality = risk.holdout_quality(risk.fit_failure_model(train), holdout, train)
+        return spark.createDataFrame(quality.collect(), quality.schema)
+    finally:
+        features.unpersist()
