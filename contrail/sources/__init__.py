@@ -84,7 +84,8 @@ def read_snapshots(spark: SparkSession, path: str, relative_to: str | None = Non
     (some lack ``ts=``), so partition discovery is switched off and the values
     are taken from the path and the document instead.
     """
-    df = spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(path)
+    # wholetext must be given as the text() keyword; as a reader option it is ignored.
+    df = spark.read.option("recursiveFileLookup", True).text(path, wholetext=True)
     return df.select(_relative_path(F.col("_metadata.file_path"), relative_to or path).alias("file_path"),
                      F.col("value").alias("content"))
 

@@ -163,7 +163,11 @@ def ingest_catalog_stream(spark: SparkSession, source: str, history: str, checkp
     Files are read whole; the content hash is compared with the version history
     already stored, so a re-upload or a revert adds nothing.
     """
-    docs = file_stream(spark, source, "text", None, max_files_per_trigger, wholetext="true")
+    reader = spark.readStream.option("recursiveFileLookup", True)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    # wholetext must be given as the text() keyword; as a reader option it is ignored.
+    docs = reader.text(source, wholetext=True)
     path = F.col("_metadata.file_path")
     if relative_to:
         tail = relative_to.rstrip("/").rsplit("/", 1)[-1]
