@@ -81,13 +81,21 @@ def daily_fx_rates(rates: DataFrame) -> DataFrame:
     return rates.groupBy("currency", "rate_date").agg(F.max("eur_per_unit").alias("eur_per_unit"))
 
 
-def stage_subscription_events(raw: DataFrame, keep_source: bool = False, extra: tuple[str, ...] = ()) -> DataFrame:
+def stage_subscription_events(raw: DataFrame, keep_source: bool = False, extra: tuple[str, ...] = (),
+                              amount_scale: int = 2, keep_wall_clock: bool = False) -> DataFrame:
     """Type the raw text fields of renewal events; repeats are kept.
 
     ``event_ts_utc`` is the logged wall clock minus its UTC offset, computed
-    without the session time zone. With ``keep_source`` the raw ``file_name``
-    is carried along for arrival-time analyses; ``extra`` columns pass through.
+    without the session time zone (``keep_wall_clock=True`` keeps the logged
+    wall clock and drops the offset instead). Amounts keep cents;
+    ``amount_scale=0`` rounds them to whole units. With ``keep_source`` the raw
+    ``file_name`` is carried along for arrival-time analyses; ``extra`` columns
+    pass through.
     """
+    event_time = offset_time_to_utc("eventDateTime")
+    if keep_wall_clock:
+        as_utc = F.concat(F.substring("eventDateTime", 1, 20), F.lit(" +0000"))
+        event_time = F.when(event_time.isNotNull(), offset_time_to_utc(as_utc))
     cols = [
         F.col("eventId").alias("event_id"),
         F.col("event").alias("event_name"),
@@ -96,8 +104,8 @@ def stage_subscription_events(raw: DataFrame, keep_source: bool = False, extra:
         F.col("subscriptionId").alias("subscription_id"),
         F.col("invoiceId").alias("invoice_id"),
         F.col("currency").alias("currency_native"),
-        F.col("amount").try_cast("decimal(18,2)").alias("amount_native"),
-        offset_time_to_utc("eventDateTime").alias("event_ts_utc"),
+        F.col("amount").try_cast(f"decimal(18,{amount_scale})").cast("decimal(18,2)").alias("amount_native"),
+        event_time.alias("event_ts_utc"),
         F.col("invoiceDate").try_cast("date").alias("invoice_date"),
         F.col("paidFromDate").try_cast("date").alias("paid_from_date"),
         F.col("quotaFromDate").try_cast("date").alias("quota_from_date"),

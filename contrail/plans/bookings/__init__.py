@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators import bookings as ops
-from contrail.sources import preview, read_table
+from contrail.sources import preview, read_table, write_table
 
 
 def amadeus_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -97,3 +97,15 @@ def feed_preview(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     """Any ``n`` raw lines of each delimited feed."""
     return preview(amadeus_lines(spark, root), n).select(F.lit("amadeus").alias("feed"), "c1", "file_name") \
         .unionByName(preview(sabre_lines(spark, root), n).select(F.lit("sabre").alias("feed"), "c1", "file_name"))
+
+
+def quarantine_feed_lines(spark: SparkSession, root: str, target: str) -> DataFrame:
+    """Write the lines that do not fit the layout to their own table at
+    ``target`` (replaced in full) and return that table."""
+    write_table(untyped_feed_lines(spark, root), target)
+    return spark.read.parquet(target)
+
+
+def unparsed_line_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Lines per feed and reason that fail the layout, for load monitoring."""
+    return untyped_feed_lines(spark, root).groupBy("feed", "reason").count()

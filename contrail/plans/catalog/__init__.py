@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from contrail.operators import catalog as ops
+from contrail.session import checkpoint_root
 from contrail.sources import read_table
 
 
@@ -67,3 +68,30 @@ def catalog_checks(spark: SparkSession, root: str) -> DataFrame:
 
 def catalog_item_price_history(spark: SparkSession, root: str) -> DataFrame:
     return ops.item_price_history(catalog_versions(spark, root), catalog_prices(spark, root))
+
+
+HISTORY_DDL = "content_sha256 STRING, file_path STRING, detected_ts TIMESTAMP_NTZ"
+
+
+def read_history(spark: SparkSession, history: str) -> DataFrame:
+    """The stored version history (empty when nothing has been recorded yet)."""
+    try:
+        return spark.read.schema(HISTORY_DDL).parquet(history)
+    except Exception as error:
+        if "PATH_NOT_FOUND" in str(error):
+            return spark.createDataFrame([], HISTORY_DDL)
+        raise
+
+
+def record_new_snapshots(spark: SparkSession, docs: DataFrame, history: str) -> DataFrame:
+    """Append the uploads whose canonical content is not yet in the history
+    table at ``history`` and return the appended rows. Running it again over
+    the same files appends nothing.
+
+    The new rows are checkpointed (in the session's shared checkpoint folder)
+    before the append, so the write does not re-read the table it extends.
+    """
+    checkpoint_root(spark)
+    fresh = ops.new_snapshots(docs, read_history(spark, history)).checkpoint()
+    fresh.write.mode("append").parquet(history)
+    return fresh

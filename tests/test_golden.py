@@ -188,3 +188,15 @@ def test_delimited_edge_lines(spark):
     bad = {x.c1.split(",")[0]: (x.reason, x.fields) for x in b.untyped_lines(lines, "amadeus").collect()}
     assert bad == {"X1": ("field_count", 12), "X2": ("field_count", 3), "X3": ("bad_timestamp", 11),
                    "X4": ("bad_date", 11)}
+
+
+def test_staging_options(spark):
+    # A made-up event with a +0300 offset and a fractional amount.
+    raw = spark.createDataFrame([("e1", "SubscriptionRenewedEvent", "TRUE", "AA00", "s", "i", "EUR", "49.50",
+                                  "01/Jan/2023:02:00:00 +0300", None, None, None, None, None, None, None, None, "f")],
+                                schemas.RENEWAL_EVENTS)
+    default = r.stage_subscription_events(raw).first()
+    assert default.event_ts_utc == dt.datetime(2022, 12, 31, 23, 0) and default.amount_native == Decimal("49.50")
+    literal = r.stage_subscription_events(raw, amount_scale=0, keep_wall_clock=True).first()
+    assert literal.event_ts_utc == dt.datetime(2023, 1, 1, 2, 0) and literal.amount_native == Decimal("50.00")
+    assert default.is_success is True and default.billing_period_hint == ""

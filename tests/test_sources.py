@@ -101,3 +101,22 @@ def test_table_store_publishes_only_complete_builds(spark, scratch):
 def test_preview_never_repeats_rows(spark):
     df = spark.createDataFrame([(i,) for i in range(3)], "i INT")
     assert sorted(r.i for r in sources.preview(df, 5).collect()) == [0, 1, 2]
+
+
+def test_record_new_snapshots_is_idempotent(spark, data_dir, scratch):
+    from contrail.plans import catalog
+
+    docs = catalog.catalog_files(spark, f"{data_dir}/sf0.1")
+    history = f"{scratch}/history"
+    first = catalog.record_new_snapshots(spark, docs, history).count()
+    assert first == catalog.new_catalog_snapshots(spark, f"{data_dir}/sf0.1").count()
+    assert catalog.record_new_snapshots(spark, docs, history).count() == 0
+    assert spark.read.parquet(history).count() == first
+
+
+def test_quarantine_table(spark, data_dir, scratch):
+    from contrail.plans import bookings
+
+    root = f"{data_dir}/odd"
+    stored = bookings.quarantine_feed_lines(spark, root, f"{scratch}/quarantine")
+    assert stored.count() == bookings.untyped_feed_lines(spark, root).count() > 0
