@@ -97,7 +97,11 @@ def register_source(spark: SparkSession, name: str, path: str, fmt: str, schema:
     Registering again replaces the definition and refreshes the file listing,
     so files added since the last call become visible.
     """
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} exists and is not an external table; refusing to replace it")
+        # dropping an external table removes its definition only, never its files
+        spark.sql(f"DROP TABLE {name}")
     spark.catalog.createTable(name, path=path, source=fmt, schema=_ddl_schema(spark, schema), **options)
     spark.catalog.refreshTable(name)
     return spark.table(name)

@@ -178,3 +178,34 @@ def test_checks_and_history(spark, data_dir, scale):
     history = jobs.catalog_item_price_history(spark, root).collect()
     distinct = {(c, n, b, cur, a) for c, n, b, cur, a in prices if n is not None}
     assert len(history) == len(distinct)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd", "sf0.1"])
+def test_catalog_changes(spark, data_dir, scale):
+    root = f"{data_dir}/{scale}"
+    top = {r.rn: r.catalog_hash for r in jobs.latest_two_versions(spark, root).collect()}
+    diff = Counter((r.item_name, r.previous_amount, r.current_amount, r.change_type)
+                   for r in jobs.catalog_price_diff(spark, root).collect() if r.change_type != "UNCHANGED")
+    changes = jobs.catalog_changes(spark, root).collect()
+    price = Counter((r.item_name, r.previous_amount, r.current_amount, r.change_type)
+                    for r in changes if r.kind == "price")
+    assert price == diff
+    assert all(r.previous_quota is None and r.current_quota is None for r in changes if r.kind == "price")
+
+    files = load(data_dir, scale)
+    versions = {r.filename: r.catalog_hash for r in jobs.catalog_versions(spark, root).collect()}
+
+    def first_quota(h):
+        out = {}
+        for path in sorted(p for p in files.file_path if versions[p] == h):
+            doc = json.loads(files.set_index("file_path").content[path])
+            for item in doc.get("items") or []:
+                if item.get("name") is not None and item["name"] not in out:
+                    out[item["name"]] = (item.get("quota") or {}).get("limit")
+        return out
+
+    cur, prev = first_quota(top.get(1)), first_quota(top.get(2))
+    expected = {(n, prev[n], cur[n]) for n in cur.keys() & prev.keys() if cur[n] != prev[n]}
+    got = {(r.item_name, r.previous_quota, r.current_quota) for r in changes if r.kind == "quota"}
+    assert got == expected
+    assert all(r.currency is None and r.change_type is None for r in changes if r.kind == "quota")
