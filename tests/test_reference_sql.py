@@ -7,7 +7,8 @@ import pytest
 from compare import diff
 from contrail.plans import reference_sql, reference_sql_names
 
-PACKAGES = ["contrail.plans.bookings", "contrail.plans.revenue", "contrail.plans.catalog", "contrail.plans.quality"]
+PACKAGES = ["contrail.plans.bookings", "contrail.plans.revenue", "contrail.plans.catalog", "contrail.plans.quality",
+            "contrail.plans.build"]
 CASES = [(p, n) for p in PACKAGES for n in reference_sql_names(p)]
 
 
