@@ -284,16 +284,19 @@ def document_paths(docs: DataFrame) -> DataFrame:
 
 
 def schema_drift(docs: DataFrame) -> DataFrame:
-    """Key paths that first appear after the first upload, with where they appeared."""
+    """Key paths that first appear after the first upload, with where they appeared.
+
+    Uploads are numbered once in upload order (one metadata row per file);
+    each path keeps the smallest number among the files containing it, and
+    paths first seen in upload 1 are dropped.
+    """
     files = docs.select("file_path", detected_ts("file_path").alias("detected_ts"))
-    paths = document_paths(docs).join(files, "file_path")
-    first_seen = latest_per_key(paths, ["path"], _upload_order(), payload=["file_path", "detected_ts"],
+    ranked = files.withColumn("_rank", F.row_number().over(Window.orderBy(*_upload_order())))
+    paths = document_paths(docs).join(ranked, "file_path")
+    first_seen = latest_per_key(paths, ["path"], [F.col("_rank")], payload=["_rank", "file_path", "detected_ts"],
                                 largest=False)
-    first_file = latest_per_key(files.withColumn("_all", F.lit(1)), ["_all"], _upload_order(),
-                                payload=["file_path"], largest=False).select(F.col("file_path").alias("_first"))
     return (
-        first_seen.crossJoin(F.broadcast(first_file))
-        .where(F.col("file_path") != F.col("_first"))
+        first_seen.where(F.col("_rank") > 1)
         .select("path", F.col("file_path").alias("first_file"), F.col("detected_ts").alias("first_detected_ts"))
     )
 

@@ -33,3 +33,10 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
 def test_success_filter_reaches_scan(spark, data_dir):
     text = plan(revenue.successful_renewals(spark, f"{data_dir}/sf0.001"))
     assert "PushedFilters: [IsNotNull(success)]" in text
+
+
+@pytest.mark.parametrize("job", [catalog.catalog_schema_drift, catalog.catalog_changes, catalog.catalog_reverts,
+                                 revenue.missing_fx_months, revenue.client_mrr_change])
+def test_no_cartesian_joins(spark, data_dir, job):
+    text = plan(job(spark, f"{data_dir}/sf0.001"))
+    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
