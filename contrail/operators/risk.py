@@ -35,10 +35,15 @@ def outcome_features(events: DataFrame) -> DataFrame:
     """Per staged event with a known outcome: the model features and ``label``
     (1.0 for a failed renewal)."""
     known = events.where(F.col("is_success").isNotNull() & F.col("event_ts_utc").isNotNull())
-    by_invoice = Window.partitionBy("invoice_id").orderBy("event_ts_utc", "event_id").rowsBetween(
-        Window.unboundedPreceding, -1)
-    by_subscription = Window.partitionBy("subscription_id").orderBy("event_ts_utc", "event_id").rowsBetween(
-        Window.unboundedPreceding, -1)
+    # Rows without an id are spread by their own event id instead of sharing
+    # one window partition (their history feature is fixed anyway).
+    def history(key: str) -> Window:
+        spread = F.when(F.col(key).isNull(), F.col("event_id"))
+        return Window.partitionBy(key, spread).orderBy("event_ts_utc", "event_id").rowsBetween(
+            Window.unboundedPreceding, -1)
+
+    by_invoice = history("invoice_id")
+    by_subscription = history("subscription_id")
     return revenue_ops.with_billing_period(known).select(
         "event_id", "subscription_id", "event_ts_utc", "amount_native",
         *[F.coalesce(F.col(c).cast("string"), F.lit(MISSING)).alias(c) for c in
