@@ -434,3 +434,44 @@ def late_arriving_events(fact_with_source: DataFrame) -> DataFrame:
         .groupBy("recognition_month", "arrival_month")
         .agg(F.count(F.lit(1)).alias("late_events"), F.sum("mrr_eur").cast("decimal(38,6)").alias("mrr_eur"))
     )
+
+
+def mrr_spread_monthly(fact: DataFrame) -> DataFrame:
+    """EUR MRR spread over every month a payment covers.
+
+    The fact books a quarterly or annual payment's monthly equivalent in its
+    recognition month only. Here each fact row contributes its ``mrr_eur`` to
+    each of the 1, 3 or 12 months starting at its recognition month, giving
+    the revenue actually earned per calendar month.
+    """
+    months = F.col("_months")
+    covered = (
+        fact.where(F.col("recognition_month").isNotNull())
+        .withColumn("_months", F.when(F.col("billing_period") == "QUARTERLY", F.lit(3))
+                    .when(F.col("billing_period") == "ANNUAL", F.lit(12)).otherwise(F.lit(1)))
+        .select("mrr_eur", F.explode(F.sequence(F.lit(0), months - 1)).alias("_k"), "recognition_month")
+        .select(F.add_months("recognition_month", F.col("_k")).alias("revenue_month"), "mrr_eur")
+    )
+    return covered.groupBy("revenue_month").agg(
+        F.count(F.lit(1)).alias("contributing_events"),
+        F.sum("mrr_eur").cast("decimal(38,6)").alias("mrr_eur"))
+
+
+def fx_rate_gaps(rates: DataFrame, fx_monthly: DataFrame) -> DataFrame:
+    """Currency-months inside each currency's quoted range that have no quote.
+
+    Rates are never carried forward, so every such month leaves revenue in
+    that currency unconverted. Each gap is listed with the last earlier month
+    that has a rate and how many months back it is.
+    """
+    bounds = fx_monthly.groupBy("currency").agg(F.min("fx_month").alias("_first"), F.max("fx_month").alias("_last"))
+    months = bounds.select("currency", F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 MONTH")))
+                           .alias("month"))
+    known = fx_monthly.select("currency", F.col("fx_month").alias("month"))
+    gaps = months.join(known, ["currency", "month"], "left_anti")
+    w = Window.partitionBy("currency").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    with_last = months.join(known.withColumn("_has", F.lit(True)), ["currency", "month"], "left") \
+        .withColumn("last_quoted_month", F.max(F.when(F.col("_has"), F.col("month"))).over(w))
+    return gaps.join(with_last.select("currency", "month", "last_quoted_month"), ["currency", "month"]).select(
+        "currency", "month", "last_quoted_month",
+        F.months_between("month", "last_quoted_month").cast("int").alias("months_since_quote"))

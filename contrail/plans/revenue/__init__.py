@@ -170,3 +170,14 @@ def renewal_failure_model_quality(spark: SparkSession, root: str) -> DataFrame:
         return spark.createDataFrame(quality.collect(), quality.schema)
     finally:
         features.unpersist()
+
+
+def mrr_spread_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """EUR MRR per calendar month with each payment spread over the months it covers."""
+    return ops.mrr_spread_monthly(mrr_fact_frame(spark, root))
+
+
+def fx_rate_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Months without an FX quote inside each currency's quoted range."""
+    rates = stage_fx_rates(spark, root)
+    return ops.fx_rate_gaps(rates, ops.monthly_fx_rates(rates))
