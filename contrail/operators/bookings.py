@@ -62,6 +62,20 @@ def parse_delimited(lines: DataFrame, layout: list[tuple[str, str]], line_col: s
     return lines.select(*cols)
 
 
+def type_fields(fields: DataFrame, layout: list[tuple[str, str]]) -> DataFrame:
+    """Type a frame that already holds the layout's fields as named text columns
+    (as read by :func:`contrail.sources.read_delimited_columns`)."""
+    cols = []
+    for name, kind in layout:
+        c = F.col(name)
+        if kind == "timestamp":
+            c = timestamp_ntz_strict(c)
+        elif kind == "date":
+            c = date_strict(c)
+        cols.append(c.alias(name))
+    return fields.select(*cols)
+
+
 def parse_amadeus(lines: DataFrame) -> DataFrame:
     return parse_delimited(lines, AMADEUS_LAYOUT)
 

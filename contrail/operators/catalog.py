@@ -198,15 +198,27 @@ def _upload_order(ts: str = "detected_ts", path: str = "file_path") -> list[Colu
     return [F.col(ts).isNull(), F.col(ts), F.col(path)]
 
 
-def new_snapshots(incoming: DataFrame, history: DataFrame | None = None) -> DataFrame:
-    """Uploads whose canonical content has never been seen, earliest file per content.
+def new_snapshots(incoming: DataFrame, history: DataFrame | None = None, against: str = "all") -> DataFrame:
+    """Uploads whose canonical content is new, earliest file per content.
 
     ``incoming`` has ``file_path`` and ``content``; ``history`` (optional) has
-    ``content_sha256`` of already recorded versions, which are skipped. A
-    revert to an older content is not new.
+    ``content_sha256`` of already recorded versions, which are skipped.
+
+    With ``against="all"`` (default) a content is new only if it was never
+    seen, so a revert to an older content is not recorded again. With
+    ``against="previous"`` an upload is recorded whenever its content differs
+    from the immediately preceding upload (in upload order), so A -> B -> A
+    records A twice; this orders one metadata row per uploaded file.
     """
     rows = incoming.select(content_sha256("content").alias("content_sha256"), "file_path",
                            detected_ts("file_path").alias("detected_ts"))
+    if against == "previous":
+        w = Window.orderBy(*_upload_order())
+        changed = rows.withColumn("_prev", F.lag("content_sha256").over(w)).where(
+            ~F.col("content_sha256").eqNullSafe(F.col("_prev")))
+        return changed.select("content_sha256", "file_path", "detected_ts")
+    if against != "all":
+        raise ValueError("against must be 'all' or 'previous'")
     earliest = latest_per_key(rows, ["content_sha256"], _upload_order(), payload=["file_path", "detected_ts"],
                               largest=False)
     if history is not None:

@@ -55,6 +55,19 @@ def read_delimited(spark: SparkSession, path: str, header: bool = True,
     return df.select("c1", _relative_path(F.col("_metadata.file_path"), relative_to or path).alias("file_name"))
 
 
+def read_delimited_columns(spark: SparkSession, path: str, columns: list[str], header: bool = True,
+                           relative_to: str | None = None) -> DataFrame:
+    """Read delimited booking files as ordinary quoted CSV into named text columns.
+
+    For deliveries whose lines are not wrapped in quotes: every field lands in
+    its own column (a quoted field may contain a comma), plus ``file_name``.
+    """
+    ddl = ", ".join(f"{c} STRING" for c in columns)
+    df = (spark.read.schema(ddl).option("header", header).option("mode", "PERMISSIVE")
+          .option("recursiveFileLookup", True).csv(path))
+    return df.select(*columns, _relative_path(F.col("_metadata.file_path"), relative_to or path).alias("file_name"))
+
+
 def read_json_lines(spark: SparkSession, path: str, schema: str, glob: str | None = None,
                     relative_to: str | None = None) -> DataFrame:
     """Read JSON-lines files, one object per line, failing on malformed lines."""

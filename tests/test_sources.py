@@ -120,3 +120,27 @@ def test_quarantine_table(spark, data_dir, scratch):
     root = f"{data_dir}/odd"
     stored = bookings.quarantine_feed_lines(spark, root, f"{scratch}/quarantine")
     assert stored.count() == bookings.untyped_feed_lines(spark, root).count() > 0
+
+
+def test_plain_csv_mode_types_named_fields(spark, scratch):
+    root = f"{scratch}/plain"
+    # Made-up lines as ordinary CSV: the quoted name keeps its comma.
+    write(f"{root}/d/a.csv", 'h\nX1,2025-01-01 10:00:00,A,"DOE, J MR",MAD,CDG,IB1,2025-02-01,HK,Y,0123\n')
+    names = [n for n, _ in b.AMADEUS_LAYOUT]
+    flat = b.type_fields(sources.read_delimited_columns(spark, root, names), b.AMADEUS_LAYOUT).first()
+    assert flat.pax_name == "DOE, J MR" and flat.dep_stn == "MAD" and flat.tkt_number == "0123"
+    assert str(flat.dep_date) == "2025-02-01"
+
+
+def test_snapshots_against_previous_upload(spark):
+    from contrail.operators import catalog as cat
+
+    # Made-up uploads A, B, A in detection order: a revert is new against the previous upload only.
+    docs = spark.createDataFrame([
+        ("catalog/effective_date=2025-01-01/ts=2025-01-01T00:00:00Z/a.json", '{"v": 1}'),
+        ("catalog/effective_date=2025-01-01/ts=2025-01-02T00:00:00Z/b.json", '{"v": 2}'),
+        ("catalog/effective_date=2025-01-01/ts=2025-01-03T00:00:00Z/c.json", '{ "v" : 1 }'),
+    ], "file_path STRING, content STRING")
+    assert sorted(r.file_path[-6:] for r in cat.new_snapshots(docs).collect()) == ["a.json", "b.json"]
+    assert sorted(r.file_path[-6:] for r in cat.new_snapshots(docs, against="previous").collect()) == [
+        "a.json", "b.json", "c.json"]
