@@ -3,6 +3,7 @@ stored table and published view in dependency order, then run the checks."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,7 +70,10 @@ def run_build(spark: SparkSession, root: str, target: str) -> tuple[DataFrame, D
         "stage_subscription_events", revenue_ops.stage_subscription_events(raw["renewal_events"]))
     t["booking_dimension"] = store.write("booking_dimension", booking_ops.booking_dimension(t["stage_bookings"]))
 
-    fact = revenue_ops.mrr_fact(t["stage_subscription_events"], t["stage_clients"], t["monthly_fx_rates"])
+    # The fact feeds three views and six checks; keep it for the rest of the
+    # build instead of recomputing its joins each time.
+    fact = revenue_ops.mrr_fact(t["stage_subscription_events"], t["stage_clients"],
+                                t["monthly_fx_rates"]).persist(StorageLevel.MEMORY_AND_DISK)
     t["route_summary"] = publish_view(booking_ops.route_summary(t["stage_bookings"]), "route_summary")
     t["client_dimension"] = publish_view(t["stage_clients"], "client_dimension")
     t["mrr_fact"] = publish_view(fact, "mrr_fact")
@@ -83,6 +87,7 @@ def run_build(spark: SparkSession, root: str, target: str) -> tuple[DataFrame, D
         counts.append((name, kind, t[name].count()))
     quality = store.write("quality_report", quality_ops.quality_report(spark, t))
     store.publish()
+    fact.unpersist()
     summary = spark.createDataFrame(counts, "model STRING, kind STRING, rows BIGINT")
     return summary, quality
 
