@@ -22,7 +22,7 @@ from contrail.functions import (
     surrogate_key,
     timestamp_ntz_strict,
 )
-from contrail.operators.core import conform, top_n_per_group
+from contrail.operators.core import conform, flatten, top_n_per_group
 
 # Positional layouts of the delimited feeds: (column, kind) for fields 1..11.
 AMADEUS_LAYOUT = [
@@ -116,11 +116,10 @@ def flatten_vueling(bookings: DataFrame) -> DataFrame:
     An empty or NULL passenger or flight list gives no rows. The booking's
     price repeats on every row, so it must never be summed at this grain.
     """
+    legs = flatten(flatten(bookings.select("booking_reference", "created_at", "price", "passengers", "flights"),
+                           "passengers", "p"), "flights", "f")
     return (
-        bookings
-        .select("booking_reference", "created_at", "price", F.explode("passengers").alias("p"), "flights")
-        .select("*", F.explode("flights").alias("f"))
-        .select(
+        legs.select(
             "booking_reference",
             iso_timestamp_ntz("created_at").alias("creation_date"),
             F.col("p.name").alias("pax_name"),

@@ -91,9 +91,3 @@ def top_n_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
     """
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(rank_col, F.rank().over(w)).where(F.col(rank_col) <= n)
-
-
-def null_safe_full_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Full outer join on ``keys`` where NULL never matches NULL."""
-    cond = [left[k] == right[k] for k in keys]
-    return left.join(right, cond, "full_outer")
