@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-# Largest row count a side may have to be shipped whole to every executor.
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest row count a side may have to be shipped whole to every executor
+# (reference tables here are a few columns wide, so this stays well under the
+# executors' broadcast budget).
+BROADCAST_MAX_ROWS = 500_000
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column], payload: Sequence[str] | None = None,

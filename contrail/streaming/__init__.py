@@ -26,6 +26,7 @@ from contrail.operators import bookings as booking_ops
 from contrail.operators import catalog as catalog_ops
 from contrail.operators import revenue as revenue_ops
 from contrail.operators.core import latest_per_key
+from contrail.session import checkpoint_root
 
 
 def file_stream(spark: SparkSession, path: str, fmt: str, schema: str | None = None,
@@ -129,26 +130,41 @@ def mrr_monthly_eur_stream(spark: SparkSession, source: str, clients: DataFrame,
     """Keep consolidated monthly EUR MRR current as event files arrive.
 
     Each fact row depends only on its own event and the static client and
-    rate tables, so every micro-batch adds its months' partial sums to its own
-    partition; a late event simply adds to an earlier month. The current
-    figures are the partial sums added up per month (see
-    :func:`read_mrr_monthly_eur`).
+    rate tables. Every micro-batch stores its months' partial sums in its own
+    partition of ``target/partials`` and then rewrites, in the output table
+    ``target/monthly`` (partitioned by month), only the months it touched:
+    a late event restates exactly its month. A replayed batch overwrites its
+    partial and recomputes the same months, so replays change nothing.
     """
+    checkpoint_root(spark)  # each batch's partial sums are checkpointed in the shared folder
     raw = file_stream(spark, source, fmt, schemas.RENEWAL_EVENTS, max_files_per_trigger)
     events = revenue_ops.stage_subscription_events(raw)
+    partials_path, monthly_path = f"{target}/partials", f"{target}/monthly"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         fact = revenue_ops.mrr_fact(batch, clients, fx_monthly)
-        _batch_partition(revenue_ops.consolidated_mrr_monthly_eur(fact), target, batch_id)
+        partial = revenue_ops.consolidated_mrr_monthly_eur(fact).checkpoint()
+        _batch_partition(partial, partials_path, batch_id)
+        touched = partial.select(F.col("recognition_month").alias("_touched"))
+        totals = (read_batches(spark, partials_path, MONTHLY_PARTIAL_DDL)
+                  .join(touched, F.col("recognition_month").eqNullSafe(F.col("_touched")), "left_semi")
+                  .groupBy("recognition_month").agg(F.sum("mrr_eur").cast("decimal(38,6)").alias("mrr_eur")))
+        (totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("recognition_month").parquet(monthly_path))
 
     foreach_batch_stream(events, checkpoint, handle)
     return read_mrr_monthly_eur(spark, target)
 
 
 def read_mrr_monthly_eur(spark: SparkSession, target: str) -> DataFrame:
-    """Current monthly EUR MRR from the partial sums written by the stream."""
-    partials = read_batches(spark, target, MONTHLY_PARTIAL_DDL)
-    return partials.groupBy("recognition_month").agg(F.sum("mrr_eur").cast("decimal(38,6)").alias("mrr_eur"))
+    """Current monthly EUR MRR from the stream's output table."""
+    try:
+        monthly = spark.read.schema("mrr_eur DECIMAL(38,6), recognition_month DATE").parquet(f"{target}/monthly")
+    except Exception as error:
+        if "PATH_NOT_FOUND" in str(error):
+            return spark.createDataFrame([], MONTHLY_PARTIAL_DDL)
+        raise
+    return monthly.select("recognition_month", "mrr_eur")
 
 
 # --- catalog snapshots -----------------------------------------------------------
