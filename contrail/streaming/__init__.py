@@ -25,7 +25,7 @@ from contrail import schemas
 from contrail.operators import bookings as booking_ops
 from contrail.operators import catalog as catalog_ops
 from contrail.operators import revenue as revenue_ops
-from contrail.operators.core import latest_per_key
+from contrail.operators.core import bounded_broadcast, latest_per_key
 from contrail.session import checkpoint_root
 
 
@@ -99,8 +99,10 @@ def dedupe_events_stream(spark: SparkSession, source: str, target: str, checkpoi
     """Keep each event id once: the first-arriving row, across batches and restarts.
 
     ``source`` holds Parquet files (their row positions give the arrival order
-    inside a file). Ids already stored by earlier batches are skipped with an
-    anti join against the table itself, so no separate state store grows.
+    inside a file). Ids already stored by earlier batches are skipped: the
+    batch's ids (size-checked, then broadcast) are looked up in the stored id
+    column, which is scanned but never shuffled, and the few hits are removed
+    from the batch. The table itself is the state, so no state store grows.
     """
     raw = _arrival_order(file_stream(spark, source, "parquet", schemas.RENEWAL_EVENTS, max_files_per_trigger))
     staged = _staged_with_order(raw)
@@ -109,7 +111,8 @@ def dedupe_events_stream(spark: SparkSession, source: str, target: str, checkpoi
         keyed = batch.where(F.col("event_id").isNotNull())
         first = latest_per_key(keyed, ["event_id"], [F.col("_file"), F.col("_row")],
                                payload=[c for c in revenue_ops.EVENT_COLUMNS if c != "event_id"], largest=False)
-        seen = read_batches(spark, target, EVENT_DDL).where(F.col("batch_id") != batch_id).select("event_id")
+        stored = read_batches(spark, target, EVENT_DDL).where(F.col("batch_id") != batch_id).select("event_id")
+        seen = stored.join(bounded_broadcast(first.select("event_id")), "event_id", "left_semi")
         _batch_partition(first.join(seen, "event_id", "left_anti").select(*revenue_ops.EVENT_COLUMNS),
                          target, batch_id)
 
