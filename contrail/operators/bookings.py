@@ -169,17 +169,25 @@ def conform_vueling(flat: DataFrame, loaded_at: Column) -> DataFrame:
     }, schemas.STAGED_BOOKING)
 
 
+def unify_bookings(*conformed: DataFrame) -> DataFrame:
+    """Bag union of conformed feeds by column name; duplicates stay."""
+    out = conformed[0]
+    for df in conformed[1:]:
+        out = out.unionByName(df)
+    return out
+
+
 def stage_bookings(amadeus_lines: DataFrame, sabre_lines: DataFrame, vueling_docs: DataFrame,
                    loaded_at: Column | None = None) -> DataFrame:
-    """Bag union of the three conformed feeds; nothing removed or merged.
+    """Parse, conform and unite the three feeds; nothing removed or merged.
 
     ``loaded_at`` defaults to the query's start time, equal on every row.
     """
     loaded_at = loaded_at if loaded_at is not None else F.current_timestamp()
-    return (
-        conform_amadeus(parse_amadeus(amadeus_lines), loaded_at)
-        .unionByName(conform_sabre(parse_sabre(sabre_lines), loaded_at))
-        .unionByName(conform_vueling(flatten_vueling(vueling_docs), loaded_at))
+    return unify_bookings(
+        conform_amadeus(parse_amadeus(amadeus_lines), loaded_at),
+        conform_sabre(parse_sabre(sabre_lines), loaded_at),
+        conform_vueling(flatten_vueling(vueling_docs), loaded_at),
     )
 
 

@@ -295,22 +295,24 @@ def document_paths(docs: DataFrame) -> DataFrame:
     return docs.select("file_path", "content").mapInPandas(paths_of_batches, "file_path STRING, path STRING")
 
 
-def schema_drift(docs: DataFrame) -> DataFrame:
+def schema_drift(docs: DataFrame, known_paths: DataFrame | None = None) -> DataFrame:
     """Key paths that first appear after the first upload, with where they appeared.
 
     Uploads are numbered once in upload order (one metadata row per file);
     each path keeps the smallest number among the files containing it, and
-    paths first seen in upload 1 are dropped.
+    paths first seen in upload 1 are dropped. ``known_paths`` (a ``path``
+    column, such as paths already reviewed) are left out as well.
     """
     files = docs.select("file_path", detected_ts("file_path").alias("detected_ts"))
     ranked = files.withColumn("_rank", F.row_number().over(Window.orderBy(*_upload_order())))
     paths = document_paths(docs).join(ranked, "file_path")
     first_seen = latest_per_key(paths, ["path"], [F.col("_rank")], payload=["_rank", "file_path", "detected_ts"],
                                 largest=False)
-    return (
-        first_seen.where(F.col("_rank") > 1)
-        .select("path", F.col("file_path").alias("first_file"), F.col("detected_ts").alias("first_detected_ts"))
-    )
+    drift = first_seen.where(F.col("_rank") > 1)
+    if known_paths is not None:
+        drift = drift.join(known_paths.select("path"), "path", "left_anti")
+    return drift.select("path", F.col("file_path").alias("first_file"),
+                        F.col("detected_ts").alias("first_detected_ts"))
 
 
 def catalog_checks(items: DataFrame, prices: DataFrame, currency_codes: DataFrame) -> DataFrame:

@@ -75,14 +75,23 @@ def read_batches(spark: SparkSession, target: str, schema: str) -> DataFrame:
         raise
 
 
+def ingest_new_files(spark: SparkSession, path: str, fmt: str, schema: str | None, target: str, checkpoint: str,
+                     transform: Callable[[DataFrame], DataFrame] | None = None,
+                     max_files_per_trigger: int | None = None, **options: str) -> DataFrame:
+    """Load only the files under ``path`` not loaded before, optionally
+    transform their rows, and append them to the Parquet table ``target``."""
+    stream = file_stream(spark, path, fmt, schema, max_files_per_trigger, **options)
+    append_stream(transform(stream) if transform else stream, target, checkpoint)
+    return spark.read.parquet(target)
+
+
 # --- renewal events ------------------------------------------------------------
 
 def ingest_events(spark: SparkSession, source: str, target: str, checkpoint: str, fmt: str = "json",
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Load newly arrived renewal-event files into the staged events table."""
-    raw = file_stream(spark, source, fmt, schemas.RENEWAL_EVENTS, max_files_per_trigger)
-    append_stream(revenue_ops.stage_subscription_events(raw), target, checkpoint)
-    return spark.read.parquet(target)
+    return ingest_new_files(spark, source, fmt, schemas.RENEWAL_EVENTS, target, checkpoint,
+                            revenue_ops.stage_subscription_events, max_files_per_trigger)
 
 
 def _arrival_order(raw: DataFrame) -> DataFrame:

@@ -209,3 +209,10 @@ def test_catalog_changes(spark, data_dir, scale):
     got = {(r.item_name, r.previous_quota, r.current_quota) for r in changes if r.kind == "quota"}
     assert got == expected
     assert all(r.currency is None and r.change_type is None for r in changes if r.kind == "quota")
+
+
+def test_schema_drift_skips_known_paths(spark, data_dir):
+    docs = jobs.catalog_files(spark, f"{data_dir}/odd")
+    drift = ops.schema_drift(docs)
+    known = drift.select("path").limit(1)
+    assert ops.schema_drift(docs, known).count() == max(drift.count() - 1, 0)
