@@ -93,3 +93,28 @@ def top_n_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
     """
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(rank_col, F.rank().over(w)).where(F.col(rank_col) <= n)
+
+
+def running_total_before(df: DataFrame, key: str, value: Column, ts: str, tiebreak: str, alias: str) -> DataFrame:
+    """Add ``alias``: the sum of ``value`` over earlier rows of the same key
+    (ordered by ``ts`` then ``tiebreak``), 0 for the first row; rows whose key
+    or time is NULL get 0.
+
+    Written in two levels so that a key holding a large share of the rows is
+    not sorted in one task: per-day totals get a running sum per key (one small
+    row per key and day), and only the remainder within a day is a window,
+    partitioned by key and day.
+    """
+    day = F.to_date(F.col(ts))
+    rows = df.withColumn("_day", day).withColumn("_v", value.cast("double"))
+    daily = (rows.where(F.col(key).isNotNull() & F.col("_day").isNotNull())
+             .groupBy(key, "_day").agg(F.sum("_v").alias("_day_total")))
+    by_key = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    before_day = daily.withColumn("_before_day", F.coalesce(F.sum("_day_total").over(by_key), F.lit(0.0))) \
+        .drop("_day_total")
+    within = Window.partitionBy(key, "_day").orderBy(ts, tiebreak).rowsBetween(Window.unboundedPreceding, -1)
+    keyed = F.col(key).isNotNull() & F.col("_day").isNotNull()
+    out = (rows.withColumn("_within", F.when(keyed, F.coalesce(F.sum("_v").over(within), F.lit(0.0))))
+           .join(before_day, [key, "_day"], "left"))
+    return out.withColumn(alias, F.when(keyed, F.col("_before_day") + F.col("_within")).otherwise(F.lit(0.0))) \
+        .drop("_day", "_v", "_within", "_before_day")

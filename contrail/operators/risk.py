@@ -20,10 +20,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from contrail.operators import revenue as revenue_ops
-from contrail.operators.core import latest_per_key
+from contrail.operators.core import latest_per_key, running_total_before
 
 CATEGORICAL = ["client_code", "currency_native", "billing_period", "phase", "product_family"]
 NUMERIC = ["prior_invoice_attempts", "prior_subscription_failures", "log_amount"]
@@ -33,26 +32,25 @@ MISSING = "(none)"
 
 def outcome_features(events: DataFrame) -> DataFrame:
     """Per staged event with a known outcome: the model features and ``label``
-    (1.0 for a failed renewal)."""
+    (1.0 for a failed renewal).
+
+    History features count earlier events of the same invoice and earlier
+    failures of the same subscription; they are computed as skew-safe running
+    totals, so one very busy invoice or subscription does not land in one task.
+    """
     known = events.where(F.col("is_success").isNotNull() & F.col("event_ts_utc").isNotNull())
-    # Rows without an id are spread by their own event id instead of sharing
-    # one window partition (their history feature is fixed anyway).
-    def history(key: str) -> Window:
-        spread = F.when(F.col(key).isNull(), F.col("event_id"))
-        return Window.partitionBy(key, spread).orderBy("event_ts_utc", "event_id").rowsBetween(
-            Window.unboundedPreceding, -1)
-
-    by_invoice = history("invoice_id")
-    by_subscription = history("subscription_id")
+    known = running_total_before(known, "invoice_id", F.lit(1), "event_ts_utc", "event_id",
+                                 "prior_invoice_attempts")
+    known = running_total_before(known, "subscription_id", (~F.col("is_success")).cast("int"), "event_ts_utc",
+                                 "event_id", "prior_subscription_failures")
     return revenue_ops.with_billing_period(known).select(
         "event_id", "subscription_id", "event_ts_utc", "amount_native",
         *[F.coalesce(F.col(c).cast("string"), F.lit(MISSING)).alias(c) for c in
           ["client_code", "currency_native", "billing_period", "phase"]],
-        F.coalesce(F.regexp_extract("base_product", r"^([A-Z]+-[A-Z]+-[A-Z]+)", 1), F.lit(MISSING)).alias("product_family"),
-        F.when(F.col("invoice_id").isNull(), F.lit(0))
-         .otherwise(F.count(F.lit(1)).over(by_invoice)).cast("double").alias("prior_invoice_attempts"),
-        F.coalesce(F.sum((~F.col("is_success")).cast("int")).over(by_subscription), F.lit(0))
-         .cast("double").alias("prior_subscription_failures"),
+        F.coalesce(F.regexp_extract("base_product", r"^([A-Z]+-[A-Z]+-[A-Z]+)", 1), F.lit(MISSING))
+         .alias("product_family"),
+        "prior_invoice_attempts",
+        "prior_subscription_failures",
         F.log1p(F.greatest(F.coalesce(F.col("amount_native").cast("double"), F.lit(0.0)), F.lit(0.0)))
          .alias("log_amount"),
         (~F.col("is_success")).cast("double").alias("label"),

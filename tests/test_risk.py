@@ -42,3 +42,26 @@ def test_scores_every_upcoming_renewal(spark, data_dir):
     assert scored.count() == fact.select("subscription_id").distinct().count()
     probs = [x.failure_probability for x in scored.select("failure_probability").collect()]
     assert all(0.0 <= p <= 1.0 for p in probs)
+
+
+def test_running_total_matches_plain_window(spark):
+    import random
+
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from contrail.operators.core import running_total_before
+
+    # Made-up events: one key holds most rows, several share a day, some keys are NULL.
+    rng = random.Random(7)
+    rows = []
+    for i in range(400):
+        key = "hot" if i % 3 else rng.choice(["a", "b", None])
+        ts = dt.datetime(2025, 1, 1) + dt.timedelta(hours=rng.randrange(0, 24 * 20))
+        rows.append((f"e{i:03d}", key, ts, rng.randrange(0, 3)))
+    df = spark.createDataFrame(rows, "event_id STRING, k STRING, ts TIMESTAMP_NTZ, v INT")
+    got = {x.event_id: x.total for x in running_total_before(df, "k", F.col("v"), "ts", "event_id", "total").collect()}
+    w = Window.partitionBy("k").orderBy("ts", "event_id").rowsBetween(Window.unboundedPreceding, -1)
+    plain = df.withColumn("total", F.when(F.col("k").isNotNull(), F.coalesce(F.sum("v").over(w), F.lit(0)))
+                          .otherwise(F.lit(0)).cast("double"))
+    assert got == {x.event_id: x.total for x in plain.collect()}
