@@ -3,7 +3,6 @@
 import datetime as dt
 from decimal import Decimal
 
-
 from contrail.operators import risk
 from contrail.plans import revenue
 
