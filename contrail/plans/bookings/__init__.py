@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators import bookings as ops
-from contrail.sources import preview, read_table, write_table
+from contrail.sources import preview, read_stored, read_table, write_table
 
 
 def amadeus_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -101,9 +101,9 @@ def feed_preview(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
 
 def quarantine_feed_lines(spark: SparkSession, root: str, target: str) -> DataFrame:
     """Write the lines that do not fit the layout to their own table at
-    ``target`` (replaced in full) and return that table."""
+    ``target`` (a new version replacing the previous one) and return it."""
     write_table(untyped_feed_lines(spark, root), target)
-    return spark.read.parquet(target)
+    return read_stored(spark, target)
 
 
 def unparsed_line_counts(spark: SparkSession, root: str) -> DataFrame:

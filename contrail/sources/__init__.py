@@ -7,6 +7,7 @@ lines and whole-file catalog snapshots. Stored tables are Parquet.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -125,12 +126,31 @@ def _ddl_schema(spark: SparkSession, ddl: str):
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> str:
-    """Replace the Parquet table at ``path`` in full and return the path."""
-    writer = df.write.mode("overwrite")
+    """Replace the table at ``path`` in full, without deleting anything.
+
+    The rows go into a new version folder ``path/v=<version>``; once written,
+    the version is appended to the table's manifest ``path/_versions``, and
+    :func:`read_stored` reads the newest recorded version. Earlier versions
+    stay readable until their owner removes them. Returns the version's path.
+    """
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    target = f"{path.rstrip('/')}/v={version}"
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return path
+    writer.parquet(target)
+    df.sparkSession.createDataFrame([(version,)], "version STRING").coalesce(1).write.mode("append").json(
+        f"{path.rstrip('/')}/_versions")
+    return target
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version of a table written by :func:`write_table`."""
+    rows = spark.read.schema("version STRING").json(f"{path.rstrip('/')}/_versions").agg(
+        F.max("version").alias("v")).first()
+    if rows is None or rows.v is None:
+        raise FileNotFoundError(f"no version recorded under {path}")
+    return spark.read.parquet(f"{path.rstrip('/')}/v={rows.v}")
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
@@ -162,17 +182,22 @@ class TableStore:
         return f"{self.root}/builds/{build_id or self.build_id}/{name}"
 
     def write(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
-        write_table(df, self.path(name), partition_by)
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(self.path(name))
         self.written.append(name)
         return self.spark.read.parquet(self.path(name))
 
     def publish(self) -> None:
-        pointer = self.spark.createDataFrame([(self.build_id,)], "build_id STRING")
-        pointer.coalesce(1).write.mode("overwrite").json(f"{self.root}/current")
+        """Record this build as the current one (appended; nothing is rewritten)."""
+        pointer = self.spark.createDataFrame([(time.time_ns(), self.build_id)], "published BIGINT, build_id STRING")
+        pointer.coalesce(1).write.mode("append").json(f"{self.root}/published")
 
     def current_build(self) -> str | None:
         try:
-            rows = self.spark.read.schema("build_id STRING").json(f"{self.root}/current").take(1)
+            rows = (self.spark.read.schema("published BIGINT, build_id STRING").json(f"{self.root}/published")
+                    .orderBy(F.col("published").desc()).take(1))
         except Exception:
             return None
         return rows[0].build_id if rows else None

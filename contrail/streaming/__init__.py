@@ -8,9 +8,9 @@ repeating a file.
 
 Plain appends use the file sink, whose commit log makes each batch visible
 exactly once. Jobs that need more than an append write each micro-batch with
-``foreachBatch`` into its own ``batch_id=<n>`` partition, replacing that
-partition: a batch replayed after a failure overwrites its earlier attempt
-instead of adding to it.
+``foreachBatch`` into its own ``batch_id=<n>`` partition. A batch replayed
+after a failure finds its partition already written and skips it, so nothing
+is added twice and nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -56,8 +56,18 @@ def append_stream(stream: DataFrame, target: str, checkpoint: str) -> None:
 
 
 def _batch_partition(df: DataFrame, target: str, batch_id: int) -> None:
-    """Replace this batch's own partition of ``target`` (idempotent on replay)."""
-    df.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+    """Write this batch's own partition of ``target`` unless an earlier attempt
+    of the same batch already committed rows there (idempotent on replay)."""
+    path = f"{target}/batch_id={batch_id}"
+    spark = df.sparkSession
+    try:
+        done = spark.read.parquet(path).limit(1).count() > 0
+    except Exception as error:
+        if "PATH_NOT_FOUND" not in str(error) and "UNABLE_TO_INFER_SCHEMA" not in str(error):
+            raise
+        done = False
+    if not done:
+        df.write.mode("append").parquet(path)
 
 
 def foreach_batch_stream(stream: DataFrame, checkpoint: str,
@@ -142,11 +152,11 @@ def mrr_monthly_eur_stream(spark: SparkSession, source: str, clients: DataFrame,
     """Keep consolidated monthly EUR MRR current as event files arrive.
 
     Each fact row depends only on its own event and the static client and
-    rate tables. Every micro-batch stores its months' partial sums in its own
-    partition of ``target/partials`` and then rewrites, in the output table
-    ``target/monthly`` (partitioned by month), only the months it touched:
-    a late event restates exactly its month. A replayed batch overwrites its
-    partial and recomputes the same months, so replays change nothing.
+    rate tables. Every micro-batch stores its months' partial sums in
+    ``target/partials`` and then appends, to ``target/monthly``, the restated
+    totals of exactly the months it touched; a late event restates its month.
+    The current figure of a month is its most recent restatement (see
+    :func:`read_mrr_monthly_eur`). Both outputs are append-only.
     """
     checkpoint_root(spark)  # each batch's partial sums are checkpointed in the shared folder
     raw = file_stream(spark, source, fmt, schemas.RENEWAL_EVENTS, max_files_per_trigger)
@@ -155,28 +165,22 @@ def mrr_monthly_eur_stream(spark: SparkSession, source: str, clients: DataFrame,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         fact = revenue_ops.mrr_fact(batch, clients, fx_monthly)
-        partial = revenue_ops.consolidated_mrr_monthly_eur(fact).checkpoint()
-        _batch_partition(partial, partials_path, batch_id)
-        touched = partial.select(F.col("recognition_month").alias("_touched"))
-        totals = (read_batches(spark, partials_path, MONTHLY_PARTIAL_DDL)
+        _batch_partition(revenue_ops.consolidated_mrr_monthly_eur(fact).checkpoint(), partials_path, batch_id)
+        partials = read_batches(spark, partials_path, MONTHLY_PARTIAL_DDL)
+        touched = partials.where(F.col("batch_id") == batch_id).select(F.col("recognition_month").alias("_touched"))
+        totals = (partials.where(F.col("batch_id") <= batch_id)
                   .join(touched, F.col("recognition_month").eqNullSafe(F.col("_touched")), "left_semi")
                   .groupBy("recognition_month").agg(F.sum("mrr_eur").cast("decimal(38,6)").alias("mrr_eur")))
-        (totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("recognition_month").parquet(monthly_path))
+        _batch_partition(totals, monthly_path, batch_id)
 
     foreach_batch_stream(events, checkpoint, handle)
     return read_mrr_monthly_eur(spark, target)
 
 
 def read_mrr_monthly_eur(spark: SparkSession, target: str) -> DataFrame:
-    """Current monthly EUR MRR from the stream's output table."""
-    try:
-        monthly = spark.read.schema("mrr_eur DECIMAL(38,6), recognition_month DATE").parquet(f"{target}/monthly")
-    except Exception as error:
-        if "PATH_NOT_FOUND" in str(error):
-            return spark.createDataFrame([], MONTHLY_PARTIAL_DDL)
-        raise
-    return monthly.select("recognition_month", "mrr_eur")
+    """Current monthly EUR MRR: each month's most recent restatement."""
+    restated = read_batches(spark, f"{target}/monthly", MONTHLY_PARTIAL_DDL)
+    return latest_per_key(restated, ["recognition_month"], [F.col("batch_id")], payload=["mrr_eur"])
 
 
 # --- catalog snapshots -----------------------------------------------------------

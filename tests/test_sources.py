@@ -144,3 +144,23 @@ def test_snapshots_against_previous_upload(spark):
     assert sorted(r.file_path[-6:] for r in cat.new_snapshots(docs).collect()) == ["a.json", "b.json"]
     assert sorted(r.file_path[-6:] for r in cat.new_snapshots(docs, against="previous").collect()) == [
         "a.json", "b.json", "c.json"]
+
+
+def test_write_table_adds_versions_without_deleting(spark, scratch):
+    path = f"{scratch}/table"
+    first = sources.write_table(spark.range(3), path)
+    second = sources.write_table(spark.range(5), path)
+    assert first != second
+    assert sources.read_stored(spark, path).count() == 5
+    assert spark.read.parquet(first).count() == 3
+
+
+def test_replayed_batch_is_not_written_twice(spark, scratch):
+    from contrail import streaming
+
+    target = f"{scratch}/batches"
+    streaming._batch_partition(spark.range(4), target, 7)
+    streaming._batch_partition(spark.range(4), target, 7)
+    streaming._batch_partition(spark.range(2), target, 8)
+    assert spark.read.parquet(target).groupBy("batch_id").count().orderBy("batch_id").collect() == [
+        (7, 4), (8, 2)]
