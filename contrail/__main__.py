@@ -1,6 +1,7 @@
 """Command line: run the nightly build or any single job.
 
     python -m contrail build ROOT TARGET        rebuild tables and views, then run the checks
+    python -m contrail check TARGET             run the checks over the current build in TARGET
     python -m contrail run JOB ROOT [--out DIR] run one job and print (or store) its result
     python -m contrail list                     list the available jobs
 
@@ -48,6 +49,8 @@ def main(argv: list[str] | None = None) -> int:
     b = sub.add_parser("build", help="rebuild all tables and views, then run the data checks")
     b.add_argument("root")
     b.add_argument("target")
+    c = sub.add_parser("check", help="run the data checks over the current build")
+    c.add_argument("target")
     r = sub.add_parser("run", help="run one job")
     r.add_argument("job")
     r.add_argument("root")
@@ -66,6 +69,9 @@ def main(argv: list[str] | None = None) -> int:
         summary.show(truncate=False)
         quality_report.where("NOT passed").show(50, truncate=False)
         return 0
+    if args.command == "check":
+        quality.check_build(spark, args.target).show(50, truncate=False)
+        return 0
     job = jobs().get(args.job)
     if job is None:
         print(f"unknown job {args.job!r}; see 'python -m contrail list'", file=sys.stderr)

@@ -46,3 +46,25 @@ def unaccepted_values(spark: SparkSession, root: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     return ops.quality_report(spark, checked_tables(spark, root))
+
+
+def stored_tables(spark: SparkSession, target: str) -> dict[str, DataFrame]:
+    """The checked tables of the current published build under ``target``: the
+    six stored tables, and the views derived from them."""
+    from contrail.sources import TableStore
+
+    store = TableStore(spark, target)
+    t = {name: store.read(name) for name in ("stage_bookings", "stage_clients", "stage_fx_rates",
+                                             "monthly_fx_rates", "stage_subscription_events", "booking_dimension")}
+    fact = revenue_ops.mrr_fact(t["stage_subscription_events"], t["stage_clients"], t["monthly_fx_rates"])
+    t["client_dimension"] = t["stage_clients"]
+    t["mrr_fact"] = fact
+    t["client_mrr_monthly"] = revenue_ops.client_mrr_monthly(fact)
+    t["consolidated_mrr_monthly_eur"] = revenue_ops.consolidated_mrr_monthly_eur(fact)
+    return t
+
+
+def check_build(spark: SparkSession, target: str) -> DataFrame:
+    """Run the declared checks over the current published build, reading the
+    stored tables instead of re-parsing the raw inputs."""
+    return ops.quality_report(spark, stored_tables(spark, target))

@@ -47,3 +47,15 @@ def test_checks_on_made_up_rows(spark):
     got = {(x.column_name, x.check_name): x.failures for x in q.quality_report(spark, {"c": clients}, checks).collect()}
     assert got == {("client_code", "not_null"): 1, ("reporting_timezone", "not_null"): 1,
                    ("client_code", "unique"): 1, ("reporting_currency", "accepted_values"): 1}
+
+
+def test_checks_of_a_stored_build_match_checks_from_raw(spark, data_dir, scratch):
+    from contrail.plans import build
+
+    root = f"{data_dir}/sf0.01"
+    target = f"{scratch}/warehouse"
+    summary, built = build.run_build(spark, root, target)
+    assert summary.count() == 11
+    stored = {(x.model, x.column_name, x.check_name): x.failures for x in quality.check_build(spark, target).collect()}
+    raw = {(x.model, x.column_name, x.check_name): x.failures for x in quality.quality_report(spark, root).collect()}
+    assert stored == raw == {(x.model, x.column_name, x.check_name): x.failures for x in built.collect()}
