@@ -317,3 +317,35 @@ def booking_lead_time_quantiles(bookings: DataFrame) -> DataFrame:
                 F.col("_q")[0].cast("int").alias("p50_lead_days"),
                 F.col("_q")[1].cast("int").alias("p90_lead_days"))
     )
+
+
+def route_revenue_monthly(vueling_docs: DataFrame) -> DataFrame:
+    """Booking revenue of the nested feed per creation month, route and currency.
+
+    The booking price repeats on every passenger-and-leg row of the staged
+    table, so revenue is taken from the documents instead. Exact repeats of a
+    document count once; a locator re-sent with a later creation time counts
+    only in its latest version (different bookings that share a locator and a
+    creation time each count). Each booking's price goes to the route of its
+    first leg (earliest departure date, then origin, then destination).
+    Bookings without flights or price are left out.
+    """
+    docs = vueling_docs.where(F.col("booking_reference").isNotNull()).select(
+        "booking_reference", iso_timestamp_ntz("created_at").alias("created"), "flights",
+        F.col("price.currency").alias("currency"), F.col("price.total").cast("decimal(18,2)").alias("amount"),
+    ).distinct()
+    newest = docs.groupBy("booking_reference").agg(F.max("created").alias("_newest"))
+    latest = docs.join(newest, "booking_reference").where(F.col("created").eqNullSafe(F.col("_newest")))
+    leg_key = F.array_min(F.transform("flights", lambda f: F.struct(
+        f["departure_date"].isNull().alias("no_date"), f["departure_date"].alias("date"),
+        f["origin"].isNotNull().alias("has_origin"), f["origin"].alias("origin"),
+        f["destination"].isNotNull().alias("has_destination"), f["destination"].alias("destination"))))
+    return (
+        latest.where(F.col("amount").isNotNull())
+        .select(F.trunc(F.to_date("created"), "month").alias("created_month"), leg_key.alias("leg"), "currency",
+                "amount")
+        .where(F.col("leg").isNotNull())
+        .groupBy("created_month", F.col("leg.origin").alias("origin"), F.col("leg.destination").alias("destination"),
+                 "currency")
+        .agg(F.count(F.lit(1)).alias("bookings"), F.sum("amount").cast("decimal(38,2)").alias("revenue"))
+    )

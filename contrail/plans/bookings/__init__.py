@@ -109,3 +109,9 @@ def quarantine_feed_lines(spark: SparkSession, root: str, target: str) -> DataFr
 def unparsed_line_counts(spark: SparkSession, root: str) -> DataFrame:
     """Lines per feed and reason that fail the layout, for load monitoring."""
     return untyped_feed_lines(spark, root).groupBy("feed", "reason").count()
+
+
+def route_revenue_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Nested-feed booking revenue per creation month, first-leg route and currency,
+    counting each booking's price once."""
+    return ops.route_revenue_monthly(vueling_docs(spark, root))
