@@ -125,8 +125,9 @@ def quality_report(spark: SparkSession, tables: Mapping[str, DataFrame],
                      .agg(F.sum("occurrences").alias("failures")).withColumn("check_name", F.lit("accepted_values")))
     failures = _union([p.select("model", "column_name", "check_name", F.col("failures").cast("bigint"))
                        for p in parts])
+    # ``failures`` holds at most one row per declared check, so it is broadcast.
     return (
-        declared.join(failures, ["model", "column_name", "check_name"], "left")
+        declared.join(F.broadcast(failures), ["model", "column_name", "check_name"], "left")
         .select("model", "column_name", "check_name",
                 F.coalesce(F.col("failures"), F.lit(0).cast("bigint")).alias("failures"))
         .withColumn("passed", F.col("failures") == 0)
