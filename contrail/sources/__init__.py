@@ -168,8 +168,9 @@ class TableStore:
     """Stored tables of one build, published together.
 
     Each build writes its tables under ``root/builds/<build id>/``; only when
-    every table is written does :meth:`publish` point ``root/current`` at the
-    new build. A build that fails half way leaves the previous tables readable.
+    every table is written does :meth:`publish` append the build to
+    ``root/published``, and readers take the most recently published build. A
+    build that fails half way leaves the previous tables readable.
     """
 
     def __init__(self, spark: SparkSession, root: str, build_id: str | None = None):
