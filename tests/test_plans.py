@@ -40,3 +40,21 @@ def test_success_filter_reaches_scan(spark, data_dir):
 def test_no_cartesian_joins(spark, data_dir, job):
     text = plan(job(spark, f"{data_dir}/sf0.001"))
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def test_bounded_broadcast_falls_back_to_a_shuffle_join(spark):
+    from contrail.operators.core import bounded_broadcast
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        big = spark.range(0, 1000).withColumnRenamed("id", "k")
+        small = spark.range(0, 10).withColumnRenamed("id", "k")
+        within = big.join(bounded_broadcast(small, max_rows=10), "k")
+        beyond = big.join(bounded_broadcast(small, max_rows=9), "k")
+        assert "BroadcastHashJoin" in plan(within)
+        assert "BroadcastHashJoin" not in plan(beyond) and "SortMergeJoin" in plan(beyond)
+        assert within.count() == beyond.count() == 10
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
