@@ -71,3 +71,36 @@ def test_monthly_amount_rounds_half_up_once(spark, rows):
     with localcontext() as ctx:
         ctx.prec = 50
         assert got == [half_up(a, months[p]) for a, p in rows]
+
+
+price_texts = st.tuples(
+    st.sampled_from(["", " ", "  "]), st.sampled_from(["EUR", "USD", "ZAR", "eur", ""]),
+    st.sampled_from([" ", "  "]),
+    st.one_of(st.decimals(min_value=0, max_value=99999, places=2, allow_nan=False).map(str),
+              st.sampled_from(["4,000.00", "abc", "", "12.345", "-3.5"])),
+    st.sampled_from(["", " ", " x"]),
+).map(lambda t: "".join(t))
+
+
+@SETTINGS
+@given(st.lists(price_texts, min_size=1, max_size=40))
+def test_price_split_matches_python(spark, texts):
+    from decimal import InvalidOperation
+
+    from contrail.operators.catalog import split_price
+
+    currency, amount = split_price("p")
+    df = spark.createDataFrame([(t,) for t in texts], "p STRING")
+    got = [(x.c, x.a) for x in df.select(currency.alias("c"), amount.alias("a")).collect()]
+
+    def expected(text):
+        parts = text.split(" ")
+        cur = parts[0].strip()
+        raw = parts[1].strip() if len(parts) > 1 else ""
+        try:
+            value = Decimal(raw).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP) if raw else None
+        except InvalidOperation:
+            value = None
+        return cur, value
+
+    assert got == [expected(t) for t in texts]
