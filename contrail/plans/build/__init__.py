@@ -19,17 +19,20 @@ RAW_SOURCES = ["amadeus_feed", "sabre_feed", "vueling_feed", "renewal_events", "
 
 
 def register_raw_sources(spark: SparkSession, root: str, names: list[str] | None = None,
-                         prefix: str = "") -> DataFrame:
-    """Register each raw input as a named table with its declared schema.
+                         database: str = "raw") -> DataFrame:
+    """Register each raw input as the table ``<database>.<name>`` with its
+    declared schema (the raw layer gets its own database, so the names never
+    collide with views or tables of other layers).
 
     Returns ``(source, columns, rows)`` with the row count read through the
     registered name. Calling it again re-registers and refreshes the file
     listing, so files added meanwhile are counted.
     """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     stats = []
     for name in names or RAW_SOURCES:
         ddl = schemas.RAW_TABLES[name]
-        table = register_source(spark, prefix + name, f"{root.rstrip('/')}/{name}.parquet", "parquet", ddl)
+        table = register_source(spark, f"{database}.{name}", f"{root.rstrip('/')}/{name}.parquet", "parquet", ddl)
         stats.append(table.agg(F.count(F.lit(1)).alias("rows"))
                      .select(F.lit(name).alias("source"), F.lit(len(schemas.column_names(ddl))).alias("columns"),
                              "rows"))
