@@ -164,3 +164,12 @@ def test_replayed_batch_is_not_written_twice(spark, scratch):
     streaming._batch_partition(spark.range(2), target, 8)
     assert spark.read.parquet(target).groupBy("batch_id").count().orderBy("batch_id").collect() == [
         (7, 4), (8, 2)]
+
+
+def test_read_json_lines_file_pattern(spark, scratch):
+    root = f"{scratch}/mixed"
+    # Made-up delivery folder holding event files next to an unrelated file.
+    write(f"{root}/dt=2025-07-01/r.jsonl", json.dumps({"eventId": "e1"}) + "\n")
+    write(f"{root}/dt=2025-07-01/notes.txt", "not an event\n")
+    df = sources.read_json_lines(spark, root, schemas.RENEWAL_EVENT, glob="*.jsonl")
+    assert [r.eventId for r in df.collect()] == ["e1"]
