@@ -104,3 +104,25 @@ def test_price_split_matches_python(spark, texts):
         return cur, value
 
     assert got == [expected(t) for t in texts]
+
+
+quotes = st.tuples(
+    st.dates(min_value=dt.date(2025, 1, 1), max_value=dt.date(2025, 3, 31)),
+    st.sampled_from(["EUR", "USD", "usd"]),
+    st.one_of(st.none(), st.decimals(min_value=0, max_value=5, places=6, allow_nan=False)),
+)
+
+
+@SETTINGS
+@given(st.lists(quotes, min_size=1, max_size=60))
+def test_monthly_rate_matches_brute_force(spark, rows):
+    df = spark.createDataFrame(rows, "rate_date DATE, currency STRING, eur_per_unit DECIMAL(18,6)")
+    got = {(x.currency, x.fx_month): x.eur_per_unit for x in r.monthly_fx_rates(df).collect()}
+    expected = {}
+    for day, cur, rate in rows:
+        key = (cur, day.replace(day=1))
+        best = expected.get(key)
+        rank = (day, rate is not None, rate if rate is not None else Decimal(0))
+        if best is None or rank > best[0]:
+            expected[key] = (rank, rate)
+    assert got == {k: v[1] for k, v in expected.items()}
