@@ -126,3 +126,22 @@ def test_monthly_rate_matches_brute_force(spark, rows):
         if best is None or rank > best[0]:
             expected[key] = (rank, rate)
     assert got == {k: v[1] for k, v in expected.items()}
+
+
+summaries = st.lists(st.tuples(st.sampled_from(["Amadeus", "Sabre"]), st.integers(0, 30), st.integers(1, 6)),
+                     min_size=1, max_size=50, unique_by=lambda t: (t[0], t[1]))
+
+
+@SETTINGS
+@given(summaries)
+def test_top_routes_keep_every_tie(spark, rows):
+    data = [(s, f"O{o}", "DST", seg, 1) for s, o, seg in rows]
+    df = spark.createDataFrame(data, "source_system STRING, origin STRING, destination STRING, segments BIGINT, "
+                                     "bookings BIGINT")
+    got = {(x.source_system, x.origin): x.route_rank for x in b.top_routes_per_source(df, n=3).collect()}
+    expected = {}
+    for source, origin, _, segments, _ in data:
+        rank = 1 + sum(1 for other in data if other[0] == source and other[3] > segments)
+        if rank <= 3:
+            expected[(source, origin)] = rank
+    assert got == expected
