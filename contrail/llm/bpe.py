@@ -91,7 +91,7 @@ class Transducer:
     ranks after its parts.
     """
 
-    def __init__(self, ranks: dict[bytes, int], max_states: int = 150_000, max_pieces: int = 250_000) -> None:
+    def __init__(self, ranks: dict[bytes, int], max_states: int = 80_000, max_pieces: int = 150_000) -> None:
         self.ranks = ranks
         self.tokens = {i: token for token, i in ranks.items()}
         self.open_prefixes = {token[:n] for token in ranks for n in range(1, len(token))}

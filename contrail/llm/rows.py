@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
 import pyarrow as pa
@@ -15,19 +15,23 @@ from pyspark.sql import functions as F
 PIECE_BYTES = 2_000_000
 
 
-def pieces(batches: Iterator[pa.RecordBatch], column: int = 0, most: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+def pieces(batches: Iterable[pa.RecordBatch], column: int = 0, most: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that ``column`` holds about ``most`` bytes in each."""
     for batch in batches:
-        start, size = 0, 0
-        lengths = pc.binary_length(batch.column(column)).to_numpy(zero_copy_only=False)
-        for i, n in enumerate(lengths):
-            n = 0 if n != n else int(n)
-            if size and size + n > most:
-                yield batch.slice(start, i - start)
-                start, size = i, 0
-            size += n
-        if start < batch.num_rows:
-            yield batch.slice(start)
+        for start, end in cuts(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(), most):
+            yield batch.slice(start, end - start)
+
+
+def cuts(sizes: Iterable[int], most: int = PIECE_BYTES) -> Iterator[tuple[int, int]]:
+    """Ranges of neighbours whose sizes sum to ``most`` at most, or of a single larger one."""
+    start = end = total = 0
+    for size in sizes:
+        if end > start and total + size > most:
+            yield start, end
+            start, total = end, 0
+        end, total = end + 1, total + size
+    if end > start:
+        yield start, end
 
 
 def map_column(df: DataFrame, column: str, into: str, kind: str, make: Callable[[], Callable]) -> DataFrame:
@@ -40,5 +44,6 @@ def map_column(df: DataFrame, column: str, into: str, kind: str, make: Callable[
     def mapped(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         f = make()
         for values in batches:
-            yield pd.Series([f(v) for v in values], dtype=object)
+            for start, end in cuts(len(v) if v is not None else 0 for v in values):
+                yield pd.Series([f(v) for v in values.iloc[start:end]], dtype=object)
     return df.withColumn(into, mapped(F.col(column)))
