@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm import bpe
+from contrail.llm import bpe, minhash, suffixes
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -19,3 +19,14 @@ def tokenized_documents(spark: SparkSession, root: str) -> DataFrame:
     return bpe.decode_documents(encoded, ranks).select(
         "doc_id", (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents whose five-word shingles are alike, and the one of each to keep."""
+    return minhash.near_duplicate_groups(table(spark, root, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document once strings of 400 bytes that occur twice are removed."""
+    return suffixes.without_repeats(table(spark, root, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
