@@ -9,9 +9,10 @@ the probability of their Jaccard similarity.
 
 Bands of bins find the candidates: documents that share a whole band. Links are
 then confirmed on the full sets. A band's bucket may hold a large share of all
-documents, so its pairs are not listed. First every member is compared with the
-bucket's smallest one, which joins nearly all true groups; then only members of
-one bucket that are still apart are compared with each other. What this leaves
+documents, so its pairs are not listed. A bucket's smallest member is its head. Every
+document is first compared with the head it shares most bands with, then with
+heads that this has not connected it to; at last members of one bucket that are
+still apart are compared with each other. What this leaves
 out is already connected, so the groups come out as if all pairs had been tried.
 """
 
@@ -128,32 +129,51 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 
+def without_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row of each group of near-duplicates: that with the smallest id.
+
+    Repeated rows leave one. Rows without an id can't be told apart from their
+    group and stay, once for each text.
+    """
+    kept = near_duplicate_groups(docs, doc_id, text).where("kept").select(F.col("doc_id").alias("_kept")).distinct()
+    return docs.join(kept, docs[doc_id].eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates([doc_id, text])
+
+
 def _links(source: DataFrame, classes: DataFrame) -> DataFrame:
     """Confirmed links (a, b) that connect what all links connect."""
     members = classes.select("class", F.explode("bands").alias("band"))
     buckets = members.groupBy("band").agg(F.min("class").alias("first"), F.max("class").alias("last"), F.count("*").alias("n")).where("n > 1")
     buckets = buckets.checkpoint()
     shared = members.join(buckets.where("n > 2").select("band", "first"), "band").checkpoint()
-    tried = (buckets.where("n = 2").select(F.col("first").alias("a"), F.col("last").alias("b"))
-             .union(shared.where("class > first").select("first", "class"))).distinct().checkpoint()
-    needed = buckets.where("n = 2").select(F.explode(F.array("first", "last")).alias("doc_id")).union(shared.select("class")).distinct()
+    heads = (buckets.where("n = 2").select(F.col("first").alias("a"), F.col("last").alias("b"))
+             .union(shared.where("class > first").select("first", "class"))
+             .groupBy("a", "b").agg(F.count("*").alias("bands")).checkpoint())
+    needed = heads.select(F.explode(F.array("a", "b")).alias("doc_id")).union(shared.select("class")).distinct()
     sets = (source.join(needed, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles binary")
             .groupBy("doc_id").agg(F.max("shingles").alias("shingles")).checkpoint())
-    found = _confirmed(tried, sets).checkpoint()
+    # every member first tries the head it shares most bands with, then those it is still apart from
+    best = heads.groupBy("b").agg(F.max_by("a", F.struct("bands", -F.col("a"))).alias("a")).select("a", "b")
+    found = _confirmed(best, sets).checkpoint()
     groups = components(found)
-    placed = (shared.join(groups.withColumnRenamed("node", "class"), "class", "left")
-              .select("band", "class", "first", F.coalesce("component", "class").alias("part")))
-    heads = groups.select(F.col("node").alias("first"), F.col("component").alias("head"))
-    placed = placed.join(heads, "first", "left").withColumn("apart", F.col("part") != F.coalesce("head", "first"))
+    apart = _placed(_placed(heads.select("a", "b"), groups, "a"), groups, "b").where("part_a != part_b")
+    found = found.union(_confirmed(apart.select("a", "b").join(best, ["a", "b"], "left_anti"), sets)).checkpoint()
+    groups = components(found)
+    placed = _placed(_placed(shared, groups, "class"), groups, "first").withColumn("apart", F.col("part_class") != F.col("part_first"))
     one, other = placed.where("apart").alias("one"), placed.alias("other")
-    pairs = (one.join(other, (F.col("one.band") == F.col("other.band")) & (F.col("one.part") != F.col("other.part"))
+    pairs = (one.join(other, (F.col("one.band") == F.col("other.band")) & (F.col("one.part_class") != F.col("other.part_class"))
                       & (~F.col("other.apart") | (F.col("one.class") < F.col("other.class"))))
              .select(F.least("one.class", "other.class").alias("a"), F.greatest("one.class", "other.class").alias("b")))
     # a pair at the threshold shares nearly ten bands on average; one alone is chance
-    rest = pairs.groupBy("a", "b").count().where("count > 1").drop("count").join(tried, ["a", "b"], "left_anti")
+    rest = pairs.groupBy("a", "b").count().where("count > 1").drop("count").join(heads, ["a", "b"], "left_anti")
     return found.union(_confirmed(rest, sets))
 
 
+def _placed(rows: DataFrame, groups: DataFrame, column: str) -> DataFrame:
+    """Add the component of a column's class as ``part_<column>``; a class without links is its own."""
+    return (rows.join(groups.select(F.col("node").alias(column), F.col("component").alias("_part")), column, "left")
+            .withColumn(f"part_{column}", F.coalesce("_part", column)).drop("_part"))
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     a = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a"))
     b = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b"))
