@@ -24,8 +24,10 @@ from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from contrail.llm.rows import map_column
 
@@ -275,5 +277,13 @@ def decode_documents(docs: DataFrame, ranks: bytes, ids: str = "token_ids", into
     return map_column(docs, ids, into, "string", lambda: _or_empty(decoder(ranks).decode_packed, ""))
 
 
+def whole_characters(data: str) -> Column:
+    """A column of bytes as text, without the characters that are incomplete."""
+    @F.pandas_udf("string")
+    def text(values: pd.Series) -> pd.Series:
+        return values.map(lambda v: (v or b"").decode("utf-8", "ignore"))
+    return text(F.col(data))
+
+
 def _or_empty(convert: Callable, empty: bytes | str) -> Callable:
     return lambda value: convert(value) if value else empty

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm import bpe, minhash, suffixes
+from contrail.llm import bpe, decontamination, language, minhash, suffixes, toxicity
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -28,5 +28,33 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document once strings of 400 bytes that occur twice are removed."""
-    return suffixes.without_repeats(table(spark, root, "documents")).select(
-        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return suffixes.without_repeats(table(spark, root, "documents").select("doc_id", "text")).select(
+        "doc.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def held_out(key: str = "doc_id") -> Column:
+    """Whether a row belongs to the fifth of ids that no model learns from."""
+    return F.crc32(F.col(key).cast("string").cast("binary")) % 5 == 0
+
+
+def toxicity_of_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of each document, learned from the labelled ones that are not held out."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    model = toxicity.train(docs.where(~held_out()).join(table(spark, root, "labels").select("doc_id", "toxic"), "doc_id"))
+    return toxicity.score(docs, model).select(
+        "doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"), "toxic_sentences")
+
+
+def benchmark_in_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Benchmark items found in documents, with the share of the item that is there."""
+    found = decontamination.contained_items(table(spark, root, "documents"), table(spark, root, "benchmark"))
+    return found.withColumn("containment", F.col("n_shared") / F.col("n_shingles"))
+
+
+def language_of_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Language of each document, learned from the labelled ones that are not held out."""
+    docs = table(spark, root, "documents").select("doc_id", "text", "lang")
+    model = language.train(docs.where(~held_out()))
+    return language.identify(docs.select("doc_id", "text"), model).select(
+        "doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "lang_pred", F.col("lang_score").alias("score"), "lang_spans")

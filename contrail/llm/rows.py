@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 #: Text bytes that a task turns into Python or NumPy objects at once (a longer
 #: single text goes alone).
@@ -47,3 +49,31 @@ def map_column(df: DataFrame, column: str, into: str, kind: str, make: Callable[
             for start, end in cuts(len(v) if v is not None else 0 for v in values):
                 yield pd.Series([f(v) for v in values.iloc[start:end]], dtype=object)
     return df.withColumn(into, mapped(F.col(column)))
+
+
+def fields_of(column: str, fields: str, make: Callable[[], Callable[[pa.Array], list]]) -> Column:
+    """A struct computed from the texts of ``column``.
+
+    ``fields`` is its DDL; ``make()`` builds, once per task, a function from an
+    Arrow array of texts to one array for each field.
+    """
+    kind = StructType.fromDDL(fields)
+
+    @F.arrow_udf(kind)
+    def made(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        f = make()
+        for texts in batches:
+            for start, end in cuts(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)):
+                yield pa.StructArray.from_arrays(f(texts.slice(start, end - start)), kind.names)
+    return made(F.col(column))
+
+
+def with_fields(df: DataFrame, column: str, fields: str, make: Callable[[], Callable[[pa.Array], list]]) -> DataFrame:
+    """Add the fields of ``fields_of`` as columns.
+
+    Rows and all other columns are left alone; input columns of the same names
+    are replaced.
+    """
+    temporary = f"made_{uuid.uuid4().hex}"
+    return (df.withColumn(temporary, fields_of(column, fields, make))
+            .withColumns({name: F.col(temporary)[name] for name in StructType.fromDDL(fields).names}).drop(temporary))

@@ -23,9 +23,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from contrail.llm.bitmap import bitmap, may_hold
 from contrail.llm.rows import pieces
 from contrail.llm.words import mix, text_bytes
 from contrail.session import checkpoint_root
@@ -34,6 +36,7 @@ LENGTH = 400
 FIRST = 32   # bytes of the first buckets
 WINDOW = LENGTH - FIRST + 1
 STRIP = 16   # neighbouring strings refined together
+AT_ONCE = 200_000  # bytes whose buckets are computed at once; they fit the processor's cache
 
 _A, _B = np.uint64(0x9FB21C651E98DF25), np.uint64(0xE7037ED1A0B428DB)
 _BYTE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
@@ -42,7 +45,10 @@ _BYTE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 def refine(bucket: np.ndarray, offset: int) -> np.ndarray:
     """Buckets of longer strings: a suffix's bucket with that of the suffix ``offset`` later."""
     n = max(len(bucket) - offset, 0)
-    return mix(bucket[:n] * _A + bucket[offset:offset + n] * _B)
+    out, other = bucket[:n] * _A, bucket[offset:offset + n] * _B
+    out += other
+    out ^= np.right_shift(out, np.uint64(29), out=other)
+    return out
 
 
 def buckets(data: np.ndarray) -> dict[int, np.ndarray]:
@@ -58,7 +64,7 @@ def buckets(data: np.ndarray) -> dict[int, np.ndarray]:
 
 def chosen(first: np.ndarray) -> np.ndarray:
     """For the string at each position, the suffix in it with the smallest first bucket (then the leftmost)."""
-    low = (mix(first) & ~np.uint64(0xFFFFFFFF)) | np.arange(len(first), dtype=np.uint64)
+    low = (first & ~np.uint64(0xFFFFFFFF)) | np.arange(len(first), dtype=np.uint64)
     size = 1
     while 2 * size <= WINDOW:
         low = np.minimum(low[:-size], low[size:])
@@ -76,43 +82,60 @@ def _signed(x: np.ndarray) -> pa.Array:
     return pa.array(x.astype(np.uint64).view(np.int64))
 
 
-def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(row, bytes) -> (bucket, kind, row, start, size, lead) for each segment"""
-    for batch in pieces(batches, 1):
-        data, borders = text_bytes(batch.column(1))
-        if len(data) < LENGTH:
-            continue
-        ids = buckets(data)
-        lead = chosen(ids[FIRST])
-        n = len(lead)
-        text = np.repeat(np.arange(len(borders) - 1), np.diff(borders))
-        whole = text[:n] == text[LENGTH - 1:]
-        new = np.ones(n, bool)
-        new[1:] = (lead[1:] != lead[:-1]) | (whole[1:] != whole[:-1]) | (text[1:n] != text[:n - 1])
-        start = np.flatnonzero(new)
-        last = np.append(start[1:], n) - 1
-        start, last = start[whole[start]], last[whole[start]]
-        at = lead[start]
-        yield pa.RecordBatch.from_arrays([
-            _signed(ids[FIRST][at]), _signed(_joined(ids[LENGTH], start, last, at - start)),
-            batch.column(0).take(pa.array(text[start])), pa.array((start - borders[text[start]]).astype(np.int32)),
-            pa.array((last - start + 1).astype(np.int32)), pa.array((at - start).astype(np.int32))],
-            ["bucket", "kind", "row", "start", "size", "lead"])
+def _segments(shared: Broadcast | None):
+    """(row, bytes) -> (bucket, kind, row, place) for each segment, or for those in buckets that may be shared.
+
+    Equal segments are of one kind. ``place`` packs where a segment starts, its
+    number of strings and the offset of the suffix they share.
+    """
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, 1, AT_ONCE):
+            data, borders = text_bytes(batch.column(1))
+            if len(data) < LENGTH:
+                continue
+            ids = buckets(data)
+            lead = chosen(ids[FIRST])
+            n = len(lead)
+            text = np.repeat(np.arange(len(borders) - 1), np.diff(borders))
+            whole = text[:n] == text[LENGTH - 1:]
+            new = np.ones(n, bool)
+            new[1:] = (lead[1:] != lead[:-1]) | (whole[1:] != whole[:-1]) | (text[1:n] != text[:n - 1])
+            start = np.flatnonzero(new)
+            last = np.append(start[1:], n) - 1
+            kept = whole[start]
+            bucket = mix(ids[FIRST][lead[start]])
+            if shared is not None:
+                kept &= may_hold(shared.value, bucket)
+            start, last, bucket = start[kept], last[kept], bucket[kept]
+            at = lead[start] - start
+            place = (start - borders[text[start]]) << 18 | (last - start + 1) << 9 | at
+            yield pa.RecordBatch.from_arrays([_signed(bucket), _signed(_joined(ids[LENGTH], start, last, at)), batch.column(0).take(pa.array(text[start])),
+                                              pa.array(place)], ["bucket", "kind", "row", "place"])
+    return cut
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(bytes, wanted: list of (bucket, kind, start, size, lead, many)) -> one row each, with its bytes"""
-    for batch in pieces(batches, 0):
+    """(bytes, wanted: list of (kind, place, many)) -> (kind, lead, many, bytes) for each"""
+    for batch in pieces(batches, 0, AT_ONCE):
         data, borders = text_bytes(batch.column(0))
         wanted = batch.column(1)
         text = np.repeat(np.arange(len(wanted)), wanted.value_lengths().to_numpy())
         rows = wanted.flatten()
-        start, size = (rows.field(k).to_numpy() for k in ("start", "size"))
-        begin = borders[text] + start
+        place = rows.field("place").to_numpy()
+        begin = borders[text] + (place >> 18)
+        end = begin + (place >> 9 & 511) + LENGTH - 1
         raw = data.tobytes()
-        strings = [raw[a:b] for a, b in zip(begin.tolist(), (begin + size + LENGTH - 1).tolist())]
-        yield pa.RecordBatch.from_arrays([*(rows.field(k) for k in ("bucket", "kind", "lead", "many")), pa.array(strings, pa.binary())],
-                                         ["bucket", "kind", "lead", "many", "bytes"])
+        strings = [raw[a:b] for a, b in zip(begin.tolist(), end.tolist())]
+        yield pa.RecordBatch.from_arrays([rows.field("kind"), pa.array((place & 511).astype(np.int32)), rows.field("many"), pa.array(strings, pa.binary())],
+                                         ["kind", "lead", "many", "bytes"])
+
+
+def _rows_in(rows: Broadcast, wanted: bool = True):
+    """Only the batches' rows whose first column may be in the bitmap, or those that are not."""
+    def filtered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, 1):
+            yield batch.filter(pa.array(may_hold(rows.value, batch.column(0).to_numpy().view(np.uint64)) == wanted))
+    return filtered
 
 
 def _strips(step: int):
@@ -123,7 +146,7 @@ def _strips(step: int):
     the strip have in common, ``whole`` all that the segment has of the strip.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, 3, 500_000):
+        for batch in pieces(batches, 3, AT_ONCE):
             data, borders = text_bytes(batch.column(3))
             ids = buckets(data)
             lead = batch.column(1).to_numpy().astype(np.int64)
@@ -163,24 +186,26 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     stands a string that also stands elsewhere. Rows without any are left out.
     """
     checkpoint_root(texts.sparkSession)
-    segments = texts.mapInArrow(_segments, "bucket long, kind long, row long, start int, size int, lead int")
-    shared = (segments.groupBy("bucket").agg(F.count("*").alias("n"), (F.min("kind") != F.max("kind")).alias("mixed"))
-              .where("n > 1").select("bucket", "mixed").checkpoint())
-    repeated = segments.join(shared, "bucket").checkpoint()
-    order = F.xxhash64("row", "start")
-    kinds = (repeated.where("mixed").groupBy("bucket", "kind")
-             .agg(*(F.max_by(c, order).alias(c) for c in ("row", "start", "size", "lead")), (F.count("*") > 1).alias("many")))
-    wanted = kinds.groupBy("row").agg(F.collect_list(F.struct("bucket", "kind", "start", "size", "lead", "many")).alias("wanted"))
-    strings = (texts.join(wanted, "row").select("bytes", "wanted")
-               .mapInArrow(_cut_out, "bucket long, kind long, lead int, many boolean, bytes binary").select("kind", "lead", "many", "bytes").checkpoint())
+    columns = "bucket long, kind long, row long, place long"
+    shared = (texts.mapInArrow(_segments(None), columns).groupBy("bucket")
+              .agg(F.count("*").alias("n"), (F.min("kind") != F.max("kind")).alias("mixed")).where("n > 1").select("bucket", "mixed").checkpoint())
+    repeated = (texts.mapInArrow(_segments(bitmap(shared.select("bucket"))), columns).join(shared, "bucket")
+                .select("kind", "row", "place", "mixed").checkpoint())
+    order = F.xxhash64("row", "place")
+    kinds = (repeated.where("mixed").groupBy("kind")
+             .agg(*(F.max_by(c, order).alias(c) for c in ("row", "place")), (F.count("*") > 1).alias("many")))
+    wanted = kinds.groupBy("row").agg(F.collect_list(F.struct("kind", "place", "many")).alias("wanted")).checkpoint()
+    strings = (texts.mapInArrow(_rows_in(bitmap(wanted.select("row"))), "row long, bytes binary").join(wanted, "row").select("bytes", "wanted")
+               .mapInArrow(_cut_out, "kind long, lead int, many boolean, bytes binary").checkpoint())
     strips = _told_apart(strings.mapInArrow(_strips(STRIP), _STRIPS)).checkpoint()
     open_strips = strips.where("open").groupBy("kind").agg(F.collect_set("part").alias("parts"))
     single = _told_apart(strings.join(open_strips, "kind").select("kind", "lead", "many", "bytes", "parts").mapInArrow(_strips(1), _STRIPS))
     found = strips.where("twice").select("kind", "first", "size").union(single.where("twice").select("kind", "first", "size"))
     inside = found.groupBy("kind").agg(F.collect_list(F.struct("first", "size")).alias("inside"))
-    equal = repeated.where("not mixed").select("row", F.array(F.struct("start", "size")).alias("spans"))
+    start = "cast(shiftright(place, 18) as int)"
+    equal = repeated.where("not mixed").select("row", F.expr(f"array(struct({start} AS start, cast(shiftright(place, 9) & 511 as int) AS size))").alias("spans"))
     partly = repeated.where("mixed").join(inside, "kind").select(
-        "row", F.expr("transform(inside, s -> struct(start + s.first AS start, s.size AS size))").alias("spans"))
+        "row", F.expr(f"transform(inside, s -> struct({start} + s.first AS start, s.size AS size))").alias("spans"))
     return equal.union(partly).groupBy("row").agg(F.flatten(F.collect_list("spans")).alias("spans"))
 
 
@@ -198,42 +223,47 @@ def _told_apart(strips: DataFrame) -> DataFrame:
 
 
 def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(..., bytes, spans) -> (..., kept bytes, bytes removed, runs removed)"""
+    """(bytes, spans, doc) -> (doc, n_bytes, kept, n_removed, n_spans)"""
     for batch in pieces(batches, 0):
         kept, removed, runs = [], [], []
         for data, spans in zip(batch.column(0), batch.column(1)):
-            data = data.as_py() or b""
-            if not spans.is_valid or not len(spans):
-                kept.append(data)
-                removed.append(0)
-                runs.append(0)
-                continue
-            values = spans.values
-            start = values.field("start").to_numpy()
-            end = start + values.field("size").to_numpy() + LENGTH - 1
-            change = np.zeros(len(data) + 1, np.int64)
-            np.add.at(change, start, 1)
-            np.add.at(change, end, -1)
-            gone = np.cumsum(change[:-1]) > 0
-            kept.append(np.frombuffer(data, np.uint8)[~gone].tobytes())
-            removed.append(int(gone.sum()))
-            runs.append(int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum()))
-        yield pa.RecordBatch.from_arrays([*batch.columns[2:], pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(runs, pa.int64())],
-                                         [*batch.schema.names[2:], "kept", "n_removed", "n_spans"])
-
-
-def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """(doc_id, n_bytes, n_removed, n_spans, kept) for each row of ``docs``.
+            data, count, number = data.as_py() or b"", 0, 0
+            if spans.is_valid and len(spans):
+                start = spans.values.field("start").to_numpy()
+                change = np.zeros(len(data) + 1, np.int64)
+                np.add.at(change, start, 1)
+                np.add.at(change, start + spans.values.field("size").to_numpy() + LENGTH - 1, -1)
+                gone = np.cumsum(change[:-1]) > 0
+                count, number = int(gone.sum()), int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
+                data = np.frombuffer(data, np.uint8)[~gone].tobytes()
+            kept.append(data)
+            removed.append(count)
+            runs.append(number)
+        size = [len(k) + r for k, r in zip(kept, removed)]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(2), pa.array(size, pa.int64()), pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(runs, pa.int64())],
+            ["doc", "n_bytes", "kept", "n_removed", "n_spans"])
+
+
+def without_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
+    """(doc, n_bytes, kept, n_removed, n_spans) for each row of ``docs``.
 
     Every byte covered by a 400-byte string that also starts anywhere else, in
     the same or another text, is removed; strings are judged on the input, and
-    what remains is joined in ``kept`` (bytes). A null text counts as empty.
-    Repeated rows repeat each other's text, so all of it goes from each of them.
+    what remains is joined in ``kept`` (bytes, which a cut inside a character can
+    leave incomplete). ``doc`` is a struct of the row's other columns, so no name
+    can clash. A null text counts as empty. Repeated rows repeat each other's
+    text, so all strings of that length go from each of them.
     """
-    texts = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("bytes"))
-    texts = texts.withColumn("row", F.xxhash64("doc_id", "bytes"))
-    spans = repeated_spans(texts.select("row", "bytes").where(F.length("bytes") >= LENGTH))
-    kind = docs.select(F.col(doc_id).alias("doc_id")).schema.simpleString()[len("struct<doc_id:"):-1]
-    return (texts.join(spans, "row", "left").select("bytes", "spans", "doc_id", F.length("bytes").cast("long").alias("n_bytes"))
-            .mapInArrow(_kept, f"doc_id {kind}, n_bytes long, kept binary, n_removed long, n_spans long")
-            .select("doc_id", "n_bytes", "n_removed", "n_spans", "kept"))
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text])
+    texts = docs.select(others.alias("doc"), F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("bytes"))
+    texts = texts.withColumn("row", F.xxhash64("doc", "bytes"))
+    spans = repeated_spans(texts.select("row", "bytes").where(F.length("bytes") >= LENGTH)).checkpoint()
+    touched = bitmap(spans.select("row"))
+    texts = texts.select("row", "bytes", "doc")
+    # texts that keep every byte need no shuffle
+    whole = texts.mapInArrow(_rows_in(touched, False), texts.schema).withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
+    cut = texts.mapInArrow(_rows_in(touched), texts.schema).join(spans, "row", "left")
+    kind = texts.schema["doc"].dataType.simpleString()
+    return (cut.select("bytes", "spans", "doc").union(whole.select("bytes", "spans", "doc"))
+            .mapInArrow(_kept, f"doc {kind}, n_bytes long, kept binary, n_removed long, n_spans long"))
