@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm import bpe, decontamination, language, minhash, suffixes, toxicity
+from contrail.llm import bpe, chat, decontamination, language, minhash, pages, suffixes, toxicity, urls
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -58,3 +60,23 @@ def language_of_documents(spark: SparkSession, root: str) -> DataFrame:
     model = language.train(docs.where(~held_out()))
     return language.identify(docs.select("doc_id", "text"), model).select(
         "doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "lang_pred", F.col("lang_score").alias("score"), "lang_spans")
+
+
+def formatted_conversations(messages: DataFrame) -> DataFrame:
+    """What each conversation's tokens say once they are read back from the prefix trees."""
+    ranks = bpe.read_ranks()
+    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return chat.conversations(chat.prefix_trees(messages, ranks), ranks).select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"), F.sha2(F.col("learned").cast("binary"), 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def judged_pages(table: DataFrame, rules: Sequence[urls.Rule]) -> DataFrame:
+    """Whether to keep each page, by rules and by what its host's path templates learn from them."""
+    return urls.judge(table.select("page_id", "url"), rules).select("page.page_id", "host", "path", "rule", "verdict", "template")
+
+
+def main_text_of_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The article of each page without what its host puts around it."""
+    return pages.main_text(table(spark, root, "pages")).select("page.page_id", "page.url", "text", F.length("text").cast("long").alias("n_chars"))
