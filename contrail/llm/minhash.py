@@ -12,7 +12,7 @@ then confirmed on the full sets. A band's bucket may hold a large share of all
 documents, so its pairs are not listed. A bucket's smallest member is its head. Every
 document is first compared with the head it shares most bands with, then with
 heads that this has not connected it to; at last members of one bucket that are
-still apart are compared with each other. What this leaves
+still apart are compared with each other if they share rare shingles. What this leaves
 out is already connected, so the groups come out as if all pairs had been tried.
 """
 
@@ -23,13 +23,14 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from contrail.llm.graph import components
 from contrail.llm.rows import pieces
-from contrail.llm.words import mix, powers, shingle_sets
+from contrail.llm.words import mix, powers, shingle_sets, text_bytes
 from contrail.session import checkpoint_root
 
 SHINGLE_WORDS = 5
@@ -39,6 +40,7 @@ SIMILAR_PERCENT = 75
 #: (1 - 0.75**6)**54 = 0.00003; at 0.8 with 0.00000006.
 BANDS, BAND_BINS = 54, 6
 
+_CELLS = 1 << 20
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 _SEED = 0xA0761D6478BD642F
 
@@ -158,14 +160,62 @@ def _links(source: DataFrame, classes: DataFrame) -> DataFrame:
     apart = _placed(_placed(heads.select("a", "b"), groups, "a"), groups, "b").where("part_a != part_b")
     found = found.union(_confirmed(apart.select("a", "b").join(best, ["a", "b"], "left_anti"), sets)).checkpoint()
     groups = components(found)
-    placed = _placed(_placed(shared, groups, "class"), groups, "first").withColumn("apart", F.col("part_class") != F.col("part_first"))
-    one, other = placed.where("apart").alias("one"), placed.alias("other")
-    pairs = (one.join(other, (F.col("one.band") == F.col("other.band")) & (F.col("one.part_class") != F.col("other.part_class"))
-                      & (~F.col("other.apart") | (F.col("one.class") < F.col("other.class"))))
-             .select(F.least("one.class", "other.class").alias("a"), F.greatest("one.class", "other.class").alias("b")))
-    # a pair at the threshold shares nearly ten bands on average; one alone is chance
-    rest = pairs.groupBy("a", "b").count().where("count > 1").drop("count").join(heads, ["a", "b"], "left_anti")
-    return found.union(_confirmed(rest, sets))
+    placed = _placed(shared, groups, "class")
+    mixed = placed.groupBy("band").agg(F.min("part_class").alias("low"), F.max("part_class").alias("high")).where("low != high").select("band")
+    rest = placed.join(mixed, "band", "left_semi").select(F.col("class").alias("doc_id"), F.col("part_class").alias("part")).distinct()
+    return found.union(_confirmed(_sharing_rare_shingles(sets.join(rest, "doc_id")), sets))
+
+
+def _sharing_rare_shingles(sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) of different parts that can be similar enough.
+
+    Sets at the threshold differ in so few shingles that, in any fixed order, they
+    share one of the first quarter of the larger set and the first seventh of the
+    smaller one. In order of rarity these are hardly ever shared by sets that only
+    have a frequent passage in common, however many there are of them.
+    """
+    sets = sets.checkpoint()
+    counts = sets.select("shingles").mapInArrow(_cell_counts, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    frequency = np.zeros(_CELLS, np.int64)
+    frequency[counts["cell"].to_numpy(np.int64)] = counts["n"].to_numpy(np.int64)
+    rare = sets.select("doc_id", "part", "shingles").mapInArrow(
+        _rarest(sets.sparkSession.sparkContext.broadcast(frequency)), "doc_id long, part long, size long, seventh boolean, shingle long").checkpoint()
+    mixed = rare.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high").select("shingle")
+    rare = rare.join(mixed, "shingle", "left_semi")
+    small, large = rare.where("seventh").alias("small"), rare.alias("large")
+    fits = ((F.col("small.shingle") == F.col("large.shingle")) & (F.col("small.part") != F.col("large.part"))
+            & (F.col("small.size") <= F.col("large.size")) & (100 * F.col("small.size") >= SIMILAR_PERCENT * F.col("large.size")))
+    return small.join(large, fits).select(F.least("small.doc_id", "large.doc_id").alias("a"), F.greatest("small.doc_id", "large.doc_id").alias("b")).distinct()
+
+
+def _cell_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many sets hold a shingle, counted by a hash of it in a table of fixed size."""
+    total = np.zeros(_CELLS, np.int64)
+    for batch in pieces(batches, 0):
+        data, _ = text_bytes(batch.column(0))
+        total += np.bincount((data.view(np.uint64) & np.uint64(_CELLS - 1)).astype(np.int64), minlength=_CELLS)
+    cells = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(cells.astype(np.int32)), pa.array(total[cells])], ["cell", "n"])
+
+
+def _rarest(frequency: Broadcast):
+    """(doc_id, part, shingles) -> a row for each of the rarest quarter of a set's shingles"""
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, 2):
+            chosen, sizes, sevenths = [], [], []
+            for packed in batch.column(2):
+                values = np.frombuffer(packed.as_py(), np.uint64)
+                n = len(values)
+                quarter, seventh = n - (SIMILAR_PERCENT * n + 99) // 100 + 1, n - (6 * n + 6) // 7 + 1
+                order = np.argsort(frequency.value[(values & np.uint64(_CELLS - 1)).astype(np.int64)], kind="stable")[:quarter]
+                chosen.append(values[order])
+                sizes.append(n)
+                sevenths.append(np.arange(quarter) < seventh)
+            owner = np.repeat(np.arange(len(chosen)), [len(c) for c in chosen])
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0).take(pa.array(owner)), batch.column(1).take(pa.array(owner)), pa.array(np.array(sizes, np.int64)[owner]),
+                pa.array(np.concatenate(sevenths)), pa.array(np.concatenate(chosen).view(np.int64))], ["doc_id", "part", "size", "seventh", "shingle"])
+    return choose
 
 
 def _placed(rows: DataFrame, groups: DataFrame, column: str) -> DataFrame:
