@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm import bpe, chat, decontamination, language, minhash, pages, suffixes, toxicity, urls
+from contrail.llm import bpe, chat, decontamination, embeddings, language, minhash, pages, suffixes, toxicity, urls
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -80,3 +80,8 @@ def judged_pages(table: DataFrame, rules: Sequence[urls.Rule]) -> DataFrame:
 def main_text_of_pages(spark: SparkSession, root: str) -> DataFrame:
     """The article of each page without what its host puts around it."""
     return pages.main_text(table(spark, root, "pages")).select("page.page_id", "page.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of vectors that point almost the same way, whatever their labels."""
+    return embeddings.near_duplicate_vectors(table(spark, root, "embeddings"))

@@ -38,6 +38,7 @@ WINDOW = LENGTH - FIRST + 1
 STRIP = 16   # neighbouring strings refined together
 AT_ONCE = 200_000  # bytes whose buckets are computed at once; they fit the processor's cache
 
+_CODEC = pa.Codec("zstd", 1)
 _A, _B = np.uint64(0x9FB21C651E98DF25), np.uint64(0xE7037ED1A0B428DB)
 _BYTE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
@@ -115,9 +116,9 @@ def _segments(shared: Broadcast | None):
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(bytes, wanted: list of (kind, place, many)) -> (kind, lead, many, bytes) for each"""
+    """(packed bytes, wanted: list of (kind, place, many)) -> (kind, lead, many, bytes) for each"""
     for batch in pieces(batches, 0, AT_ONCE):
-        data, borders = text_bytes(batch.column(0))
+        data, borders = text_bytes(pa.array([_unpack(x.as_py()) for x in batch.column(0)], pa.binary()))
         wanted = batch.column(1)
         text = np.repeat(np.arange(len(wanted)), wanted.value_lengths().to_numpy())
         rows = wanted.flatten()
@@ -131,13 +132,24 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _rows_in(rows: Broadcast, wanted: bool = True):
-    """Only the batches' rows whose first column may be in the bitmap, or those that are not."""
+    """(row, bytes, ...): the rows that may be in the bitmap, or those that are not, with packed bytes."""
     def filtered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, 1):
-            yield batch.filter(pa.array(may_hold(rows.value, batch.column(0).to_numpy().view(np.uint64)) == wanted))
+            batch = batch.filter(pa.array(may_hold(rows.value, batch.column(0).to_numpy().view(np.uint64)) == wanted))
+            packed = pa.array([_pack(data.as_buffer()) for data in batch.column(1)], pa.binary())
+            yield batch.set_column(1, "bytes", packed)
     return filtered
 
 
+def _pack(data: pa.Buffer) -> bytes:
+    """Compressed bytes behind their size; texts shrink more than a shuffle's own codec makes them."""
+    return data.size.to_bytes(8, "little") + _CODEC.compress(data, asbytes=True)
+
+
+def _unpack(packed: bytes) -> bytes:
+    return _CODEC.decompress(packed[8:], int.from_bytes(packed[:8], "little"), asbytes=True)
+
+
 def _strips(step: int):
     """(kind, lead, many, bytes[, strips]) -> (kind, many, part, core, whole) for strips of ``step`` strings.
 
@@ -201,7 +213,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     open_strips = strips.where("open").groupBy("kind").agg(F.collect_set("part").alias("parts"))
     single = _told_apart(strings.join(open_strips, "kind").select("kind", "lead", "many", "bytes", "parts").mapInArrow(_strips(1), _STRIPS))
     found = strips.where("twice").select("kind", "first", "size").union(single.where("twice").select("kind", "first", "size"))
-    inside = found.groupBy("kind").agg(F.collect_list(F.struct("first", "size")).alias("inside"))
+    inside = found.groupBy("kind").agg(F.collect_list(F.struct("first", "size")).alias("inside")).checkpoint()
     start = "cast(shiftright(place, 18) as int)"
     equal = repeated.where("not mixed").select("row", F.expr(f"array(struct({start} AS start, cast(shiftright(place, 9) & 511 as int) AS size))").alias("spans"))
     partly = repeated.where("mixed").join(inside, "kind").select(
@@ -223,11 +235,11 @@ def _told_apart(strips: DataFrame) -> DataFrame:
 
 
 def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(bytes, spans, doc) -> (doc, n_bytes, kept, n_removed, n_spans)"""
+    """(packed bytes, spans, doc) -> (doc, n_bytes, kept, n_removed, n_spans)"""
     for batch in pieces(batches, 0):
         kept, removed, runs = [], [], []
         for data, spans in zip(batch.column(0), batch.column(1)):
-            data, count, number = data.as_py() or b"", 0, 0
+            data, count, number = _unpack(data.as_py()), 0, 0
             if spans.is_valid and len(spans):
                 start = spans.values.field("start").to_numpy()
                 change = np.zeros(len(data) + 1, np.int64)
