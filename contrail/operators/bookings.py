@@ -22,7 +22,7 @@ from contrail.functions import (
     surrogate_key,
     timestamp_ntz_strict,
 )
-from contrail.operators.core import conform, flatten, top_n_per_group
+from contrail.operators.core import approx_distinct, conform, flatten, top_n_per_group
 
 # Positional layouts of the delimited feeds: (column, kind) for fields 1..11.
 AMADEUS_LAYOUT = [
@@ -283,16 +283,6 @@ def passenger_type_mix(bookings: DataFrame) -> DataFrame:
     return counts.withColumn("share", (F.col("segments") / total).cast("double"))
 
 
-# DataSketches HLL precision: 2^14 registers, about 0.8% standard error; small
-# counts are held as an exact list of hashes.
-HLL_LG_K = 14
-
-
-def approx_distinct(col: str) -> Column:
-    """Mergeable approximate distinct count of the non-NULL values of ``col``."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), HLL_LG_K))
-
-
 def approx_route_summary(bookings: DataFrame) -> DataFrame:
     return bookings.groupBy("source_system", "origin", "destination").agg(
         F.count(F.lit(1)).alias("segments"),

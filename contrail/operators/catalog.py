@@ -61,10 +61,9 @@ def catalog_items(docs: DataFrame, with_source: bool = False) -> DataFrame:
     A re-uploaded document contributes its items again. ``with_source`` adds
     the file path and the item's position in the document.
     """
-    exploded = docs.select(
-        content_hash("content").alias("catalog_hash"), "file_path",
-        F.posexplode(_document("content")["items"]).alias("item_pos", "item"),
-    )
+    # hashed and parsed once per document, before its items become rows
+    parsed = docs.select(content_hash("content").alias("catalog_hash"), "file_path", _document("content")["items"].alias("items"))
+    exploded = parsed.select("catalog_hash", "file_path", F.posexplode("items").alias("item_pos", "item"))
     cols = [
         "catalog_hash",
         F.col("item.name").alias("item_name"),
@@ -198,6 +197,12 @@ def _upload_order(ts: str = "detected_ts", path: str = "file_path") -> list[Colu
     return [F.col(ts).isNull(), F.col(ts), F.col(path)]
 
 
+def earliest_uploads(uploads: DataFrame) -> DataFrame:
+    """The first upload of each content, from (content_sha256, file_path, detected_ts)."""
+    first = latest_per_key(uploads, ["content_sha256"], _upload_order(), payload=["file_path", "detected_ts"], largest=False)
+    return first.select("content_sha256", "file_path", "detected_ts")
+
+
 def new_snapshots(incoming: DataFrame, history: DataFrame | None = None, against: str = "all") -> DataFrame:
     """Uploads whose canonical content is new, earliest file per content.
 
@@ -219,8 +224,7 @@ def new_snapshots(incoming: DataFrame, history: DataFrame | None = None, against
         return changed.select("content_sha256", "file_path", "detected_ts")
     if against != "all":
         raise ValueError("against must be 'all' or 'previous'")
-    earliest = latest_per_key(rows, ["content_sha256"], _upload_order(), payload=["file_path", "detected_ts"],
-                              largest=False)
+    earliest = earliest_uploads(rows)
     if history is not None:
         earliest = earliest.join(history.select("content_sha256"), "content_sha256", "left_anti")
     return earliest.select("content_sha256", "file_path", "detected_ts")

@@ -105,16 +105,25 @@ def running_total_before(df: DataFrame, key: str, value: Column, ts: str, tiebre
     row per key and day), and only the remainder within a day is a window,
     partitioned by key and day.
     """
-    day = F.to_date(F.col(ts))
-    rows = df.withColumn("_day", day).withColumn("_v", value.cast("double"))
-    daily = (rows.where(F.col(key).isNotNull() & F.col("_day").isNotNull())
-             .groupBy(key, "_day").agg(F.sum("_v").alias("_day_total")))
+    keyed = F.col(key).isNotNull() & F.col(ts).isNotNull()
+    rows = df.where(keyed).withColumn("_day", F.to_date(F.col(ts))).withColumn("_v", value.cast("double"))
+    daily = rows.groupBy(key, "_day").agg(F.sum("_v").alias("_day_total"))
     by_key = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     before_day = daily.withColumn("_before_day", F.coalesce(F.sum("_day_total").over(by_key), F.lit(0.0))) \
         .drop("_day_total")
     within = Window.partitionBy(key, "_day").orderBy(ts, tiebreak).rowsBetween(Window.unboundedPreceding, -1)
-    keyed = F.col(key).isNotNull() & F.col("_day").isNotNull()
-    out = (rows.withColumn("_within", F.when(keyed, F.coalesce(F.sum("_v").over(within), F.lit(0.0))))
-           .join(before_day, [key, "_day"], "left"))
-    return out.withColumn(alias, F.when(keyed, F.col("_before_day") + F.col("_within")).otherwise(F.lit(0.0))) \
-        .drop("_day", "_v", "_within", "_before_day")
+    out = (rows.withColumn("_within", F.coalesce(F.sum("_v").over(within), F.lit(0.0))).join(before_day, [key, "_day"])
+           .select(*df.columns, (F.col("_before_day") + F.col("_within")).alias(alias)))
+    # rows without a key have no history and stay out of the windows
+    return out.union(df.where(~keyed).withColumn(alias, F.lit(0.0)))
+
+
+# DataSketches HLL precision: 2^14 registers, about 0.8% standard error; small
+# counts are held as an exact list of hashes.
+HLL_LG_K = 14
+
+
+def approx_distinct(col: str) -> Column:
+    """Mergeable approximate distinct count of the non-NULL values of ``col``."""
+    # the sketch skips empty strings, which count as values: give every value a first letter
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("v"), F.col(col)), HLL_LG_K))

@@ -26,7 +26,7 @@ from contrail.functions import (
     offset_time_to_utc,
     path_value,
 )
-from contrail.operators.core import bounded_broadcast, latest_per_key
+from contrail.operators.core import approx_distinct, bounded_broadcast, latest_per_key
 
 BILLING_PERIODS = ["MONTHLY", "QUARTERLY", "ANNUAL"]
 # Quota spans (days, end minus start) that identify a quarterly or annual plan.
@@ -106,10 +106,10 @@ def stage_subscription_events(raw: DataFrame, keep_source: bool = False, extra:
         F.col("currency").alias("currency_native"),
         F.col("amount").try_cast(f"decimal(18,{amount_scale})").cast("decimal(18,2)").alias("amount_native"),
         event_time.alias("event_ts_utc"),
-        F.col("invoiceDate").try_cast("date").alias("invoice_date"),
-        F.col("paidFromDate").try_cast("date").alias("paid_from_date"),
-        F.col("quotaFromDate").try_cast("date").alias("quota_from_date"),
-        F.col("quotaToDate").try_cast("date").alias("quota_to_date"),
+        date_strict("invoiceDate").alias("invoice_date"),
+        date_strict("paidFromDate").alias("paid_from_date"),
+        date_strict("quotaFromDate").alias("quota_from_date"),
+        date_strict("quotaToDate").alias("quota_to_date"),
         F.upper(F.coalesce(F.col("billingPeriod"), F.lit(""))).alias("billing_period_hint"),
         F.col("baseProduct").alias("base_product"),
         "phase",
@@ -301,14 +301,10 @@ def active_subscriptions_monthly(fact: DataFrame) -> DataFrame:
         F.countDistinct("subscription_id").alias("subscriptions"))
 
 
-# DataSketches HLL precision: 2^14 registers (about 0.8% standard error).
-HLL_LG_K = 14
-
-
 def approx_active_subscriptions(fact: DataFrame) -> DataFrame:
     """Approximate distinct subscriptions with mergeable HLL sketches."""
     return fact.groupBy("client_code", "recognition_month").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("subscription_id", HLL_LG_K)).alias("subscriptions_approx"))
+        approx_distinct("subscription_id").alias("subscriptions_approx"))
 
 
 PERCENTILE_ACCURACY = 10_000

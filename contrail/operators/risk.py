@@ -30,6 +30,15 @@ NUMERIC = ["prior_invoice_attempts", "prior_subscription_failures", "log_amount"
 MISSING = "(none)"
 
 
+def delivered_once(events: DataFrame) -> DataFrame:
+    """One row per event id, so that a re-delivered failure is not its own history.
+
+    Copies that differ keep the earliest time; rows without an id stay.
+    """
+    once = latest_per_key(events.where(F.col("event_id").isNotNull()), ["event_id"], [F.col("event_ts_utc")], largest=False)
+    return once.select(*events.columns).union(events.where(F.col("event_id").isNull()))
+
+
 def outcome_features(events: DataFrame) -> DataFrame:
     """Per staged event with a known outcome: the model features and ``label``
     (1.0 for a failed renewal).
@@ -38,7 +47,7 @@ def outcome_features(events: DataFrame) -> DataFrame:
     failures of the same subscription; they are computed as skew-safe running
     totals, so one very busy invoice or subscription does not land in one task.
     """
-    known = events.where(F.col("is_success").isNotNull() & F.col("event_ts_utc").isNotNull())
+    known = delivered_once(events).where(F.col("is_success").isNotNull() & F.col("event_ts_utc").isNotNull())
     known = running_total_before(known, "invoice_id", F.lit(1), "event_ts_utc", "event_id",
                                  "prior_invoice_attempts")
     known = running_total_before(known, "subscription_id", (~F.col("is_success")).cast("int"), "event_ts_utc",
@@ -113,8 +122,11 @@ def upcoming_renewals(events: DataFrame, fact: DataFrame) -> DataFrame:
     """Each subscription's next expected renewal after its latest successful one.
 
     The next renewal month is the latest recognition month plus the billing
-    period; the history features are those the subscription has by then.
+    period; the history features are those the subscription has by then. Only
+    renewals due in the month of the newest event or later are still to come.
     """
+    events = delivered_once(events)
+    newest = events.agg(F.trunc(F.max("event_ts_utc"), "month").alias("month")).first().month
     latest = latest_per_key(
         fact.where(F.col("subscription_id").isNotNull() & F.col("recognition_month").isNotNull()),
         ["subscription_id"], [F.col("recognition_month")],
@@ -140,6 +152,7 @@ def upcoming_renewals(events: DataFrame, fact: DataFrame) -> DataFrame:
                 F.log1p(F.greatest(F.coalesce(F.col("amount_native").cast("double"), F.lit(0.0)), F.lit(0.0)))
                  .alias("log_amount"),
                 F.add_months("recognition_month", months).alias("next_renewal_month"))
+        .where(F.col("next_renewal_month") >= F.lit(newest))
     )
 
 

@@ -8,15 +8,18 @@ repeating a file.
 
 Plain appends use the file sink, whose commit log makes each batch visible
 exactly once. Jobs that need more than an append write each micro-batch with
-``foreachBatch`` into its own ``batch_id=<n>`` partition. A batch replayed
-after a failure finds its partition already written and skips it, so nothing
-is added twice and nothing is ever deleted.
+``foreachBatch``. Each attempt at a batch has a folder of its own, which is
+recorded once it is complete; readers use one recorded attempt per batch. So a
+batch that broke off half-way is written again in full, a batch replayed after
+it was recorded adds nothing, and nothing is ever deleted.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -55,19 +58,31 @@ def append_stream(stream: DataFrame, target: str, checkpoint: str) -> None:
          .outputMode("append"))
 
 
-def _batch_partition(df: DataFrame, target: str, batch_id: int) -> None:
-    """Write this batch's own partition of ``target`` unless an earlier attempt
-    of the same batch already committed rows there (idempotent on replay)."""
-    path = f"{target}/batch_id={batch_id}"
+_ATTEMPTS = "batch_id BIGINT, attempt STRING"
+
+
+def write_batch(df: DataFrame, target: str, batch_id: int) -> None:
+    """Add a micro-batch to ``target`` exactly once, whenever an attempt broke off."""
     spark = df.sparkSession
+    if recorded_batches(spark, target).where(F.col("batch_id") == batch_id).isEmpty():
+        attempt = uuid.uuid4().hex
+        df.write.parquet(f"{target}/rows/attempt={attempt}")
+        spark.createDataFrame([(batch_id, attempt)], _ATTEMPTS).coalesce(1).write.mode("append").json(f"{target}/complete")
+
+
+def recorded_batches(spark: SparkSession, target: str) -> DataFrame:
+    """(batch_id, attempt): the complete attempt that counts for each batch."""
+    return _read(spark, f"{target}/complete", "json", _ATTEMPTS).groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+
+
+def _read(spark: SparkSession, path: str, fmt: str, schema: str) -> DataFrame:
+    """A folder that another run may not have written yet (then no rows)."""
     try:
-        done = spark.read.parquet(path).limit(1).count() > 0
-    except Exception as error:
-        if "PATH_NOT_FOUND" not in str(error) and "UNABLE_TO_INFER_SCHEMA" not in str(error):
+        return spark.read.schema(schema).format(fmt).load(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        done = False
-    if not done:
-        df.write.mode("append").parquet(path)
+        return spark.createDataFrame([], schema)
 
 
 def foreach_batch_stream(stream: DataFrame, checkpoint: str,
@@ -76,13 +91,9 @@ def foreach_batch_stream(stream: DataFrame, checkpoint: str,
 
 
 def read_batches(spark: SparkSession, target: str, schema: str) -> DataFrame:
-    """All rows written by a ``foreachBatch`` job (empty if it has not run)."""
-    try:
-        return spark.read.schema(schema + ", batch_id BIGINT").parquet(target)
-    except Exception as error:  # no batch written yet
-        if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
-            return spark.createDataFrame([], schema + ", batch_id BIGINT")
-        raise
+    """All rows written by a ``foreachBatch`` job, with their ``batch_id`` (empty if it has not run)."""
+    rows = _read(spark, f"{target}/rows", "parquet", schema + ", attempt STRING")
+    return rows.join(recorded_batches(spark, target), "attempt").drop("attempt")
 
 
 def ingest_new_files(spark: SparkSession, path: str, fmt: str, schema: str | None, target: str, checkpoint: str,
@@ -104,9 +115,12 @@ def ingest_events(spark: SparkSession, source: str, target: str, checkpoint: str
                             revenue_ops.stage_subscription_events, max_files_per_trigger)
 
 
+ARRIVAL = ("_time", "_file", "_row")
+
+
 def _arrival_order(raw: DataFrame) -> DataFrame:
-    """Add the arrival position of each row: its file, then its row in the file."""
-    return raw.select("*", F.col("_metadata.file_path").alias("_file"),
+    """Add the arrival position of each row: when its file came, the file, and its row in it."""
+    return raw.select("*", F.col("_metadata.file_modification_time").alias("_time"), F.col("_metadata.file_path").alias("_file"),
                       F.col("_metadata.row_index").alias("_row"))
 
 
@@ -128,11 +142,11 @@ def dedupe_events_stream(spark: SparkSession, source: str, target: str, checkpoi
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         keyed = batch.where(F.col("event_id").isNotNull())
-        first = latest_per_key(keyed, ["event_id"], [F.col("_file"), F.col("_row")],
+        first = latest_per_key(keyed, ["event_id"], [F.col(c) for c in ARRIVAL],
                                payload=[c for c in revenue_ops.EVENT_COLUMNS if c != "event_id"], largest=False)
         stored = read_batches(spark, target, EVENT_DDL).where(F.col("batch_id") != batch_id).select("event_id")
         seen = stored.join(bounded_broadcast(first.select("event_id")), "event_id", "left_semi")
-        _batch_partition(first.join(seen, "event_id", "left_anti").select(*revenue_ops.EVENT_COLUMNS),
+        write_batch(first.join(seen, "event_id", "left_anti").select(*revenue_ops.EVENT_COLUMNS),
                          target, batch_id)
 
     foreach_batch_stream(staged, checkpoint, handle)
@@ -140,7 +154,7 @@ def dedupe_events_stream(spark: SparkSession, source: str, target: str, checkpoi
 
 
 def _staged_with_order(raw: DataFrame) -> DataFrame:
-    return revenue_ops.stage_subscription_events(raw, extra=("_file", "_row"))
+    return revenue_ops.stage_subscription_events(raw, extra=ARRIVAL)
 
 
 MONTHLY_PARTIAL_DDL = "recognition_month DATE, mrr_eur DECIMAL(38,6)"
@@ -165,13 +179,13 @@ def mrr_monthly_eur_stream(spark: SparkSession, source: str, clients: DataFrame,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         fact = revenue_ops.mrr_fact(batch, clients, fx_monthly)
-        _batch_partition(revenue_ops.consolidated_mrr_monthly_eur(fact).checkpoint(), partials_path, batch_id)
+        write_batch(revenue_ops.consolidated_mrr_monthly_eur(fact).checkpoint(), partials_path, batch_id)
         partials = read_batches(spark, partials_path, MONTHLY_PARTIAL_DDL)
         touched = partials.where(F.col("batch_id") == batch_id).select(F.col("recognition_month").alias("_touched"))
         totals = (partials.where(F.col("batch_id") <= batch_id)
                   .join(touched, F.col("recognition_month").eqNullSafe(F.col("_touched")), "left_semi")
                   .groupBy("recognition_month").agg(F.sum("mrr_eur").cast("decimal(38,6)").alias("mrr_eur")))
-        _batch_partition(totals, monthly_path, batch_id)
+        write_batch(totals, monthly_path, batch_id)
 
     foreach_batch_stream(events, checkpoint, handle)
     return read_mrr_monthly_eur(spark, target)
@@ -188,13 +202,9 @@ def read_mrr_monthly_eur(spark: SparkSession, target: str) -> DataFrame:
 SNAPSHOT_DDL = "content_sha256 STRING, file_path STRING, detected_ts TIMESTAMP_NTZ"
 
 
-def ingest_catalog_stream(spark: SparkSession, source: str, history: str, checkpoint: str,
-                          relative_to: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Append uploaded catalog files whose canonical content was never seen before.
-
-    Files are read whole; the content hash is compared with the version history
-    already stored, so a re-upload or a revert adds nothing.
-    """
+def catalog_file_stream(spark: SparkSession, source: str, relative_to: str | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """(file_path, content) of uploaded catalog files, each read whole."""
     reader = spark.readStream.option("recursiveFileLookup", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -204,30 +214,40 @@ def ingest_catalog_stream(spark: SparkSession, source: str, history: str, checkp
     if relative_to:
         tail = relative_to.rstrip("/").rsplit("/", 1)[-1]
         path = F.regexp_extract(path, "(" + tail + "/.*)$", 1)
-    docs = docs.select(path.alias("file_path"), F.col("value").alias("content"))
+    return docs.select(path.alias("file_path"), F.col("value").alias("content"))
+
+
+def ingest_catalog_stream(uploads: DataFrame, history: str, checkpoint: str) -> DataFrame:
+    """Keep a version history of catalog contents from a stream of (file_path, content).
+
+    Every batch adds the earliest upload of each content it holds. The history
+    is the earliest of those, so it does not depend on how uploads fall into
+    batches, and a re-upload or a revert adds no version.
+    """
+    spark = uploads.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        known = read_batches(spark, history, SNAPSHOT_DDL).where(F.col("batch_id") != batch_id)
-        _batch_partition(catalog_ops.new_snapshots(batch, known), history, batch_id)
+        write_batch(catalog_ops.new_snapshots(batch), history, batch_id)
 
-    foreach_batch_stream(docs, checkpoint, handle)
-    return read_batches(spark, history, SNAPSHOT_DDL).drop("batch_id")
+    foreach_batch_stream(uploads, checkpoint, handle)
+    return catalog_ops.earliest_uploads(read_batches(spark, history, SNAPSHOT_DDL))
 
 
 # --- booking feeds -------------------------------------------------------------------
 
-def ingest_booking_streams(spark: SparkSession, amadeus: str, sabre: str, vueling: str, target: str,
-                           checkpoint: str, loaded_at: Column | None = None) -> DataFrame:
-    """Append newly delivered files of the three booking feeds to the staged table.
+def booking_file_streams(spark: SparkSession, amadeus: str, sabre: str, vueling: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Newly delivered files of the three feeds: two of CSV files read one whole
+    line per row, and one of booking documents as JSON lines."""
+    line_options = {"header": "true", "sep": "\u0001", "quote": '"', "escape": '"'}
+    return (file_stream(spark, amadeus, "csv", "c1 STRING", **line_options), file_stream(spark, sabre, "csv", "c1 STRING", **line_options),
+            file_stream(spark, vueling, "json", schemas.VUELING_BOOKING))
+
+
+def ingest_booking_streams(amadeus: DataFrame, sabre: DataFrame, vueling: DataFrame, target: str, checkpoint: str,
+                           loaded_at: Column | None = None) -> DataFrame:
+    """Append what arrives on the three booking feeds to the staged table.
 
-    The delimited feeds are CSV files read one whole line per row; the nested
-    feed is JSON lines of booking documents. ``loaded_at`` is each batch's
-    load time.
+    ``loaded_at`` is each batch's load time.
     """
-    line_options = {"header": "true", "sep": "\u0001", "quote": '"', "escape": '"'}
-    a = file_stream(spark, amadeus, "csv", "c1 STRING", **line_options)
-    s = file_stream(spark, sabre, "csv", "c1 STRING", **line_options)
-    v = file_stream(spark, vueling, "json", schemas.VUELING_BOOKING)
-    staged = booking_ops.stage_bookings(a, s, v, loaded_at)
-    append_stream(staged, target, checkpoint)
-    return spark.read.parquet(target)
+    append_stream(booking_ops.stage_bookings(amadeus, sabre, vueling, loaded_at), target, checkpoint)
+    return amadeus.sparkSession.read.parquet(target)

@@ -97,3 +97,10 @@ def test_quantiles_on_small_odd_groups(spark):
     df = spark.createDataFrame(rows, "recognition_month DATE, mrr_eur DECIMAL(28,6)")
     got = {x.recognition_month: (x.events, x.p50_mrr_eur, x.p90_mrr_eur) for x in r.mrr_eur_quantiles(df).collect()}
     assert got == {dt.date(2025, 1, 1): (1, 5.0, 5.0), dt.date(2025, 2, 1): (3, 1.0, 2.0)}
+
+
+def test_small_counts_are_exact_with_empty_text(spark):
+    from contrail.operators.core import approx_distinct
+
+    df = spark.createDataFrame([("a",), ("",), (None,), ("a",)], "v STRING")
+    assert df.agg(approx_distinct("v").alias("n")).first().n == 2

@@ -216,3 +216,9 @@ def test_schema_drift_skips_known_paths(spark, data_dir):
     drift = ops.schema_drift(docs)
     known = drift.select("path").limit(1)
     assert ops.schema_drift(docs, known).count() == max(drift.count() - 1, 0)
+
+
+def test_documents_are_hashed_before_their_items_become_rows(spark):
+    docs = spark.createDataFrame([("p", "{}")], "file_path STRING, content STRING")
+    plan = ops.catalog_items(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert "md5" not in plan.lower().split("generate")[0] and "parse" not in plan.lower().split("generate")[0]

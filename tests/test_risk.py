@@ -33,13 +33,19 @@ def test_model_beats_base_rate_on_later_events(spark, data_dir):
     assert quality.holdout_auc > 0.5
 
 
-def test_scores_every_upcoming_renewal(spark, data_dir):
+def test_scores_renewals_that_are_still_to_come(spark, data_dir):
     root = f"{data_dir}/sf0.01"
-    scored = revenue.renewal_failure_risk(spark, root)
-    fact = revenue.mrr_fact_frame(spark, root).where("subscription_id IS NOT NULL AND recognition_month IS NOT NULL")
-    assert scored.count() == fact.select("subscription_id").distinct().count()
-    probs = [x.failure_probability for x in scored.select("failure_probability").collect()]
-    assert all(0.0 <= p <= 1.0 for p in probs)
+    newest = revenue.stage_subscription_events(spark, root).selectExpr("trunc(max(event_ts_utc), 'month') m").first().m
+    scored = revenue.renewal_failure_risk(spark, root).collect()
+    assert scored and len({x.subscription_id for x in scored}) == len(scored)
+    assert all(0.0 <= x.failure_probability <= 1.0 and x.next_renewal_month >= newest for x in scored)
+
+
+def test_a_repeated_delivery_does_not_see_itself(spark):
+    # A made-up failed renewal that was delivered twice.
+    row = ("e1", False, "AA00", "s1", "i1", "EUR", Decimal("10.00"), dt.datetime(2025, 1, 1), None, None, "", None, None)
+    features = risk.outcome_features(spark.createDataFrame([row, row], EVENT_DDL)).collect()
+    assert [(x.prior_invoice_attempts, x.prior_subscription_failures) for x in features] == [(0.0, 0.0)]
 
 
 def test_running_total_matches_plain_window(spark):

@@ -42,5 +42,17 @@ def test_catalog_stream_appends_only_unseen_content(spark, scratch):
         os.makedirs(os.path.dirname(path), exist_ok=True)
         with open(path, "w", encoding="utf-8") as fh:
             fh.write(body)
-    history = streaming.ingest_catalog_stream(spark, src, f"{scratch}/history", f"{scratch}/cp", relative_to=src)
+    uploads = streaming.catalog_file_stream(spark, src, relative_to=src)
+    history = streaming.ingest_catalog_stream(uploads, f"{scratch}/history", f"{scratch}/cp")
     assert sorted(x.file_path.rsplit("/", 1)[-1] for x in history.collect()) == ["a.json", "c.json"]
+
+
+def test_a_batch_that_broke_off_is_written_again_in_full(spark, scratch):
+    rows = spark.range(100)
+    # what an attempt leaves behind that stops before it is recorded
+    rows.limit(10).write.parquet(f"{scratch}/rows/attempt=broken")
+    streaming.write_batch(rows, scratch, 0)
+    streaming.write_batch(rows, scratch, 0)  # replayed after it was recorded
+    streaming.write_batch(rows.limit(5), scratch, 1)
+    got = streaming.read_batches(spark, scratch, "id BIGINT").groupBy("batch_id").count().collect()
+    assert {(x.batch_id, x["count"]) for x in got} == {(0, 100), (1, 5)}
