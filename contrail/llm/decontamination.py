@@ -68,7 +68,7 @@ def _search(item_marks, item_shingles, sizes: list[int]):
         for batch in pieces(batches, 1):
             found = words(batch.column(1))
             hashes, at = shingles(found, SHINGLE_WORDS)
-            if not len(hashes):
+            if not len(hashes) or not sizes:
                 continue
             text = found.text[at]
             first = np.searchsorted(text, text)

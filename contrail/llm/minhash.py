@@ -169,23 +169,27 @@ def _links(source: DataFrame, classes: DataFrame) -> DataFrame:
 def _sharing_rare_shingles(sets: DataFrame) -> DataFrame:
     """Pairs (a, b) of different parts that can be similar enough.
 
-    Sets at the threshold differ in so few shingles that, in any fixed order, they
-    share one of the first quarter of the larger set and the first seventh of the
-    smaller one. In order of rarity these are hardly ever shared by sets that only
-    have a frequent passage in common, however many there are of them.
+    In any fixed order of shingles, what two sets share begins at their first common
+    one, so its places bound the similarity. In order of rarity a copy's own edits
+    come first. They push the shared rest too far back for copies that differ too much,
+    and for sets that only have a frequent passage in common, however many there are.
     """
     sets = sets.checkpoint()
     counts = sets.select("shingles").mapInArrow(_cell_counts, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
     frequency = np.zeros(_CELLS, np.int64)
     frequency[counts["cell"].to_numpy(np.int64)] = counts["n"].to_numpy(np.int64)
     rare = sets.select("doc_id", "part", "shingles").mapInArrow(
-        _rarest(sets.sparkSession.sparkContext.broadcast(frequency)), "doc_id long, part long, size long, seventh boolean, shingle long").checkpoint()
-    mixed = rare.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high").select("shingle")
-    rare = rare.join(mixed, "shingle", "left_semi")
-    small, large = rare.where("seventh").alias("small"), rare.alias("large")
-    fits = ((F.col("small.shingle") == F.col("large.shingle")) & (F.col("small.part") != F.col("large.part"))
-            & (F.col("small.size") <= F.col("large.size")) & (100 * F.col("small.size") >= SIMILAR_PERCENT * F.col("large.size")))
-    return small.join(large, fits).select(F.least("small.doc_id", "large.doc_id").alias("a"), F.greatest("small.doc_id", "large.doc_id").alias("b")).distinct()
+        _rarest(sets.sparkSession.sparkContext.broadcast(frequency)), "doc_id long, part long, size long, left long, shingle long").checkpoint()
+    # most sets with a shingle are of one part, and need no comparison with each other
+    mixed = (rare.groupBy("shingle", "part").count().groupBy("shingle").agg(F.max_by("part", "count").alias("main"), F.count("*").alias("parts"))
+             .where("parts > 1").select("shingle", "main"))
+    rare = rare.join(mixed, "shingle")
+    one, other = rare.where("part != main").alias("one"), rare.alias("other")
+    size = F.col("one.size") + F.col("other.size")
+    fits = ((F.col("one.shingle") == F.col("other.shingle")) & (F.col("one.part") != F.col("other.part"))
+            & ((F.col("other.part") == F.col("other.main")) | (F.col("one.doc_id") < F.col("other.doc_id")))
+            & ((100 + SIMILAR_PERCENT) * F.least("one.left", "other.left") >= SIMILAR_PERCENT * size))
+    return one.join(other, fits).select(F.least("one.doc_id", "other.doc_id").alias("a"), F.greatest("one.doc_id", "other.doc_id").alias("b")).distinct()
 
 
 def _cell_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,22 +203,24 @@ def _cell_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _rarest(frequency: Broadcast):
-    """(doc_id, part, shingles) -> a row for each of the rarest quarter of a set's shingles"""
+    """(doc_id, part, shingles) -> the rarest shingles of each set, with how many are left from there on
+
+    A similar set shares one of them: it has at least 75 percent of this one.
+    """
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, 2):
-            chosen, sizes, sevenths = [], [], []
+            chosen, sizes, left = [], [], []
             for packed in batch.column(2):
                 values = np.frombuffer(packed.as_py(), np.uint64)
                 n = len(values)
-                quarter, seventh = n - (SIMILAR_PERCENT * n + 99) // 100 + 1, n - (6 * n + 6) // 7 + 1
-                order = np.argsort(frequency.value[(values & np.uint64(_CELLS - 1)).astype(np.int64)], kind="stable")[:quarter]
-                chosen.append(values[order])
+                first = n - (SIMILAR_PERCENT * n + 99) // 100 + 1
+                chosen.append(values[np.argsort(frequency.value[(values & np.uint64(_CELLS - 1)).astype(np.int64)], kind="stable")[:first]])
                 sizes.append(n)
-                sevenths.append(np.arange(quarter) < seventh)
+                left.append(n - np.arange(first))
             owner = np.repeat(np.arange(len(chosen)), [len(c) for c in chosen])
             yield pa.RecordBatch.from_arrays([
                 batch.column(0).take(pa.array(owner)), batch.column(1).take(pa.array(owner)), pa.array(np.array(sizes, np.int64)[owner]),
-                pa.array(np.concatenate(sevenths)), pa.array(np.concatenate(chosen).view(np.int64))], ["doc_id", "part", "size", "seventh", "shingle"])
+                pa.array(np.concatenate(left)), pa.array(np.concatenate(chosen).view(np.int64))], ["doc_id", "part", "size", "left", "shingle"])
     return choose
 
 
