@@ -42,7 +42,7 @@ def held_out(key: str = "doc_id") -> Column:
 def toxicity_of_documents(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of each document, learned from the labelled ones that are not held out."""
     docs = table(spark, root, "documents").select("doc_id", "text")
-    model = toxicity.train(docs.where(~held_out()).join(table(spark, root, "labels").select("doc_id", "toxic"), "doc_id"))
+    model = toxicity.train(docs, table(spark, root, "labels").where(~held_out()))
     return toxicity.score(docs, model).select(
         "doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"), "toxic_sentences")

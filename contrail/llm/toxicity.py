@@ -132,10 +132,11 @@ def _sigmoid(x):
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def train(labelled: DataFrame, key: str = "doc_id", text: str = "text", toxic: str = "toxic", per_label: int = 4_000) -> Model:
-    """Fit on about ``per_label`` rows at most of each label (documented bound; one task holds them).
+def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", toxic: str = "toxic", per_label: int = 4_000) -> Model:
+    """Fit on about ``per_label`` labelled texts at most of each label (documented bound; one task holds them).
 
-    ``labelled`` has a text and a 0/1 label in each row; rows without a label are ignored.
+    ``labels`` has the key of a text and 0 or 1; other labels are ignored. Only the
+    chosen keys, whose number is bounded, meet the texts.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = fit((b.column(0), b.column(1).to_numpy()) for b in pieces(batches, 0))
@@ -143,8 +144,9 @@ def train(labelled: DataFrame, key: str = "doc_id", text: str = "text", toxic: s
             (model.words.view(np.int64), pa.list_(pa.int64())), (model.weights, pa.list_(pa.float64())), (model.bias, pa.float64()),
             (model.leak, pa.float64()))], ["words", "weights", "bias", "leak"])
 
-    rows = labelled_sample(labelled.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(toxic).cast("int").alias("toxic")), "key", "toxic", per_label)
-    row = (rows.select("text", "toxic").repartition(1).mapInArrow(run, "words array<long>, weights array<double>, bias double, leak double").first())
+    keys = labelled_sample(labels.select(F.col(key).alias("key"), F.col(toxic).cast("int").alias("toxic")).where("toxic in (0, 1)"), "key", "toxic", per_label)
+    chosen = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(keys), "key").select("text", "toxic")
+    row = chosen.repartition(1).mapInArrow(run, "words array<long>, weights array<double>, bias double, leak double").first()
     return Model(np.array(row.words, np.int64).view(np.uint64), np.array(row.weights, float), row.bias, row.leak) if row \
         else Model(np.zeros(0, np.uint64), np.zeros(0), 0.0, 0.0)
 

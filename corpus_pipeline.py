@@ -16,8 +16,7 @@ from contrail.session import work_dir
 
 def clean(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that a model of the labelled ones does not find toxic."""
-    labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "toxic")
-    return toxicity.without_toxic(docs, toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id")))
+    return toxicity.without_toxic(docs, toxicity.train(docs, spark.read.parquet(f"{root}/labels.parquet")))
 
 
 def distinct(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
