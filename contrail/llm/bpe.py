@@ -25,11 +25,12 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contrail.llm.rows import map_column
+from contrail.llm.rows import map_column, with_fields
 
 #: How this vocabulary family cuts a text into the pieces that merges never cross.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -277,6 +278,20 @@ def decode_documents(docs: DataFrame, ranks: bytes, ids: str = "token_ids", into
     return map_column(docs, ids, into, "string", lambda: _or_empty(decoder(ranks).decode_packed, ""))
 
 
+def round_trip(docs: DataFrame, ranks: bytes, text: str = "text") -> DataFrame:
+    """Add ``token_ids`` and ``decoded``, as ``encode_documents`` and
+    ``decode_documents`` do one after the other, with one Python process a task.
+    """
+    def make() -> Callable:
+        encode, decode = _or_empty(transducer(ranks).encode_packed, b""), _or_empty(decoder(ranks).decode_packed, "")
+
+        def run(column: pa.Array) -> list:
+            ids = [encode(value.as_py()) for value in column]
+            return [pa.array(ids, pa.binary()), pa.array([decode(i) for i in ids], pa.string())]
+        return run
+    return with_fields(docs, text, "token_ids binary, decoded string", make)
+
+
 def whole_characters(data: str) -> Column:
     """A column of bytes as text, without the characters that are incomplete."""
     @F.pandas_udf("string")

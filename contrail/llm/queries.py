@@ -16,9 +16,7 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def tokenized_documents(spark: SparkSession, root: str) -> DataFrame:
     """Each document's token ids and their decoding, as counts and digests."""
-    ranks = bpe.read_ranks()
-    encoded = bpe.encode_documents(table(spark, root, "documents").select("doc_id", "text"), ranks)
-    return bpe.decode_documents(encoded, ranks).select(
+    return bpe.round_trip(table(spark, root, "documents").select("doc_id", "text"), bpe.read_ranks()).select(
         "doc_id", (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 

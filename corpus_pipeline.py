@@ -41,8 +41,7 @@ def decontaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 def tokenized(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its text."""
-    ranks = bpe.read_ranks()
-    tokens = bpe.decode_documents(bpe.encode_documents(docs.select("doc_id", "text"), ranks), ranks)
+    tokens = bpe.round_trip(docs.select("doc_id", "text"), bpe.read_ranks())
     return tokens.select("doc_id", (F.length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids",
                          (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))
 

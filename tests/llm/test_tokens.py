@@ -35,6 +35,7 @@ def test_documents(spark):
     out = bpe.decode_documents(bpe.encode_documents(docs, RANKS), RANKS).collect()
     assert len(out) == 5 and sorted((r.text or "") == r.decoded for r in out) == [True] * 5
     assert {r.doc_id: len(r.token_ids) // 4 for r in out}[2] == 0
+    assert sorted(map(str, bpe.round_trip(docs, RANKS).collect())) == sorted(map(str, out))
     assert bpe.encode_documents(docs.limit(0), RANKS).count() == 0
 
 
