@@ -233,19 +233,21 @@ def new_snapshots(incoming: DataFrame, history: DataFrame | None = None, against
 def catalog_reverts(versions: DataFrame) -> DataFrame:
     """Uploads restoring a content seen before, after a different version came in between.
 
-    Uploads are ordered globally by detection time (undated ones excluded),
-    then path. The ordering runs over one row per uploaded file, which stays
-    small however large each document is.
+    Uploads are ordered by detection time (undated ones excluded), then path:
+    within each day, with the last content of the day before carried over. Only
+    that step orders all days, one row each.
     """
-    dated = versions.where(F.col("detected_ts").isNotNull()).select("filename", "detected_ts", "catalog_hash")
-    w = Window.orderBy("detected_ts", "filename")
+    dated = (versions.where(F.col("detected_ts").isNotNull()).select("filename", "detected_ts", "catalog_hash")
+             .withColumn("_day", F.to_date("detected_ts")))
     first = latest_per_key(dated, ["catalog_hash"], [F.col("detected_ts"), F.col("filename")],
                            payload=["filename"], largest=False).withColumnRenamed("filename", "first_seen_filename")
-    flagged = dated.withColumn("_prev_hash", F.lag("catalog_hash").over(w))
+    last = latest_per_key(dated, ["_day"], [F.col("detected_ts"), F.col("filename")], payload=["catalog_hash"])
+    carried = last.select("_day", F.lag("catalog_hash").over(Window.orderBy("_day")).alias("_carried"))
+    within = F.lag("catalog_hash").over(Window.partitionBy("_day").orderBy("detected_ts", "filename"))
     return (
-        flagged.join(first, "catalog_hash")
+        dated.withColumn("_within", within).join(carried, "_day").join(first, "catalog_hash")
         .where((F.col("filename") != F.col("first_seen_filename"))
-               & ~F.col("catalog_hash").eqNullSafe(F.col("_prev_hash")))
+               & ~F.col("catalog_hash").eqNullSafe(F.coalesce("_within", "_carried")))
         .select("filename", "detected_ts", "catalog_hash", "first_seen_filename")
     )
 
@@ -302,17 +304,15 @@ def document_paths(docs: DataFrame) -> DataFrame:
 def schema_drift(docs: DataFrame, known_paths: DataFrame | None = None) -> DataFrame:
     """Key paths that first appear after the first upload, with where they appeared.
 
-    Uploads are numbered once in upload order (one metadata row per file);
-    each path keeps the smallest number among the files containing it, and
-    paths first seen in upload 1 are dropped. ``known_paths`` (a ``path``
-    column, such as paths already reviewed) are left out as well.
+    Each path keeps the earliest upload that contains it, and paths that the
+    first upload has are dropped. ``known_paths`` (a ``path`` column, such as
+    paths already reviewed) are left out as well.
     """
+    uploads = document_paths(docs).withColumn("detected_ts", detected_ts("file_path"))
+    first_seen = latest_per_key(uploads, ["path"], _upload_order(), payload=["file_path", "detected_ts"], largest=False)
     files = docs.select("file_path", detected_ts("file_path").alias("detected_ts"))
-    ranked = files.withColumn("_rank", F.row_number().over(Window.orderBy(*_upload_order())))
-    paths = document_paths(docs).join(ranked, "file_path")
-    first_seen = latest_per_key(paths, ["path"], [F.col("_rank")], payload=["_rank", "file_path", "detected_ts"],
-                                largest=False)
-    drift = first_seen.where(F.col("_rank") > 1)
+    first = files.agg(F.min(F.struct(*[o.alias(f"o{i}") for i, o in enumerate(_upload_order())])).alias("first")).first().first
+    drift = first_seen.where(F.lit(False) if first is None else F.col("file_path") != F.lit(first[-1]))
     if known_paths is not None:
         drift = drift.join(known_paths.select("path"), "path", "left_anti")
     return drift.select("path", F.col("file_path").alias("first_file"),

@@ -57,9 +57,9 @@ def run_build(spark: SparkSession, root: str, target: str) -> tuple[DataFrame, D
 
     Six tables are written under a new build folder and read back, so each
     later step reads Parquet instead of re-parsing text. Five views are
-    published over them, then the data checks run over the new tables. Only
-    after everything succeeds does the build become the current one; a failed
-    run leaves the previous build readable. Returns ``(summary, quality)``.
+    computed over them and the data checks run. Only after everything succeeds
+    does the build become the current one and do the views show it; a failed run
+    leaves the previous build readable. Returns ``(summary, quality)``.
     """
     store = TableStore(spark, target)
     raw = {n: read_table(spark, root, n) for n in RAW_SOURCES}
@@ -77,22 +77,20 @@ def run_build(spark: SparkSession, root: str, target: str) -> tuple[DataFrame, D
     # build instead of recomputing its joins each time.
     fact = revenue_ops.mrr_fact(t["stage_subscription_events"], t["stage_clients"],
                                 t["monthly_fx_rates"]).persist(StorageLevel.MEMORY_AND_DISK)
-    t["route_summary"] = publish_view(booking_ops.route_summary(t["stage_bookings"]), "route_summary")
-    t["client_dimension"] = publish_view(t["stage_clients"], "client_dimension")
-    t["mrr_fact"] = publish_view(fact, "mrr_fact")
-    t["client_mrr_monthly"] = publish_view(revenue_ops.client_mrr_monthly(fact), "client_mrr_monthly")
-    t["consolidated_mrr_monthly_eur"] = publish_view(revenue_ops.consolidated_mrr_monthly_eur(fact),
-                                                     "consolidated_mrr_monthly_eur")
-
-    counts = []
-    for name in TABLE_ORDER + VIEW_ORDER:
-        kind = "table" if name in TABLE_ORDER else "view"
-        counts.append((name, kind, t[name].count()))
-    quality = store.write("quality_report", quality_ops.quality_report(spark, t))
-    store.publish()
-    fact.unpersist()
-    summary = spark.createDataFrame(counts, "model STRING, kind STRING, rows BIGINT")
-    return summary, quality
+    try:
+        t["route_summary"] = booking_ops.route_summary(t["stage_bookings"])
+        t["client_dimension"] = t["stage_clients"]
+        t["mrr_fact"] = fact
+        t["client_mrr_monthly"] = revenue_ops.client_mrr_monthly(fact)
+        t["consolidated_mrr_monthly_eur"] = revenue_ops.consolidated_mrr_monthly_eur(fact)
+        counts = [(name, "table" if name in TABLE_ORDER else "view", t[name].count()) for name in TABLE_ORDER + VIEW_ORDER]
+        quality = store.write("quality_report", quality_ops.quality_report(spark, t))
+        store.publish()
+        for name in VIEW_ORDER:  # last, so that a failed run leaves views on the previous build
+            publish_view(t[name], name)
+    finally:
+        fact.unpersist()
+    return spark.createDataFrame(counts, "model STRING, kind STRING, rows BIGINT"), quality
 
 
 def nightly_build(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:

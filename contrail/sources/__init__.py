@@ -10,6 +10,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -199,7 +200,9 @@ class TableStore:
         try:
             rows = (self.spark.read.schema("published BIGINT, build_id STRING").json(f"{self.root}/published")
                     .orderBy(F.col("published").desc()).take(1))
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         return rows[0].build_id if rows else None
 
