@@ -12,7 +12,15 @@ from contrail.operators import bookings as booking_ops
 from contrail.operators import quality as quality_ops
 from contrail.operators import revenue as revenue_ops
 from contrail.session import work_dir
-from contrail.sources import TableStore, publish_view, read_table, register_source
+from contrail.sources import (
+    TableStore,
+    publish_view,
+    read_delimited,
+    read_json_documents,
+    read_json_lines,
+    read_table,
+    register_source,
+)
 
 RAW_SOURCES = ["amadeus_feed", "sabre_feed", "vueling_feed", "renewal_events", "client_settings", "fx_quotes",
                "catalog_files"]
@@ -52,9 +60,30 @@ VIEW_ORDER = ["route_summary", "client_dimension", "mrr_fact", "client_mrr_month
               "consolidated_mrr_monthly_eur"]
 
 
-def run_build(spark: SparkSession, root: str, target: str) -> tuple[DataFrame, DataFrame]:
+def delivered_files(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The raw inputs of a build, read from files as they are delivered.
+
+    ``folder`` holds ``amadeus`` and ``sabre`` (CSV), ``vueling`` (JSON arrays of
+    bookings), and ``events``, ``clients`` and ``fx`` (JSON lines).
+    """
+    return {
+        "amadeus_feed": read_delimited(spark, f"{folder}/amadeus"),
+        "sabre_feed": read_delimited(spark, f"{folder}/sabre"),
+        "vueling_feed": read_json_documents(spark, f"{folder}/vueling", schemas.VUELING_BOOKING),
+        "renewal_events": read_json_lines(spark, f"{folder}/events", schemas.RENEWAL_EVENT),
+        "client_settings": read_json_lines(spark, f"{folder}/clients", schemas.CLIENT_SETTINGS),
+        "fx_quotes": read_json_lines(spark, f"{folder}/fx", schemas.FX_QUOTES),
+    }
+
+
+def run_build(spark: SparkSession, root: str, target: str, raw: dict[str, DataFrame] | None = None,
+              database: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Rebuild everything from the raw inputs under ``root`` into ``target``.
 
+    ``raw`` gives the inputs themselves instead, such as ``delivered_files``. With
+    ``database`` the stored tables can be queried by name there, also in later
+    sessions of the same catalog.
+
     Six tables are written under a new build folder and read back, so each
     later step reads Parquet instead of re-parsing text. Five views are
     computed over them and the data checks run. Only after everything succeeds
@@ -62,7 +91,7 @@ def run_build(spark: SparkSession, root: str, target: str) -> tuple[DataFrame, D
     leaves the previous build readable. Returns ``(summary, quality)``.
     """
     store = TableStore(spark, target)
-    raw = {n: read_table(spark, root, n) for n in RAW_SOURCES}
+    raw = raw or {n: read_table(spark, root, n) for n in RAW_SOURCES}
     t: dict[str, DataFrame] = {}
     t["stage_bookings"] = store.write("stage_bookings", booking_ops.stage_bookings(
         raw["amadeus_feed"], raw["sabre_feed"], raw["vueling_feed"]))
@@ -88,6 +117,10 @@ def run_build(spark: SparkSession, root: str, target: str) -> tuple[DataFrame, D
         store.publish()
         for name in VIEW_ORDER:  # last, so that a failed run leaves views on the previous build
             publish_view(t[name], name)
+        if database:
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+            for name in TABLE_ORDER:
+                register_source(spark, f"{database}.{name}", store.path(name), "parquet", t[name].schema.toDDL())
     finally:
         fact.unpersist()
     return spark.createDataFrame(counts, "model STRING, kind STRING, rows BIGINT"), quality
