@@ -27,6 +27,8 @@ from contrail.session import checkpoint_root
 TEMPLATE_SHARE, TEMPLATE_PAGES = 0.5, 5
 #: The reference is the page closest to this size: large enough to show the template.
 REFERENCE_CHARS = 4_000
+#: Up to so many characters all references together go to every task.
+BROADCAST_CHARS = 16_000_000
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -246,12 +248,18 @@ def main_text(pages: DataFrame, url: str = "url", html: str = "html") -> DataFra
     rows = pages.select(F.struct(*[F.col(f"`{c}`") for c in pages.columns if c != html]).alias("page"), host.alias("host"), F.col(f"`{html}`").alias("html"))
     size = F.abs(F.length("html") - REFERENCE_CHARS) * F.lit(1 << 20).cast("long") + F.pmod(F.xxhash64("html"), F.lit(1 << 20))
     references = rows.groupBy("host").agg(F.min_by("html", size).alias("reference")).checkpoint()
-    votes = (rows.select("host", "html").join(references, "host").select("host", "html", "reference")
-             .mapInArrow(_votes, "host string, place int, pages long").groupBy("host", "place").agg(F.sum("pages").alias("pages")))
+    votes = (rows.select("host", "html").join(_small_enough(references), "host").select("host", "html", "reference")
+             .mapInArrow(_votes, "host string, place int, pages long").groupBy("host", "place").agg(F.sum("pages").alias("pages")).checkpoint())
     whole = votes.where("place = -1").select("host", F.col("pages").alias("all"))
     template = (votes.where("place >= 0").join(whole, "host")
                 .where((F.col("pages") > TEMPLATE_SHARE * F.col("all")) & (F.col("pages") >= TEMPLATE_PAGES))
                 .groupBy("host").agg(F.collect_list("place").alias("template")))
     wrappers = references.join(template, "host", "left").checkpoint()
     kind = rows.schema["page"].dataType.simpleString()
-    return rows.join(wrappers, "host", "left").select("page", "html", "reference", "template").mapInArrow(_extracted, f"page {kind}, text string")
+    return rows.join(_small_enough(wrappers), "host", "left").select("page", "html", "reference", "template").mapInArrow(_extracted, f"page {kind}, text string")
+
+
+def _small_enough(references: DataFrame) -> DataFrame:
+    """Sent to every task if the references are few, so that the pages need no shuffle; else joined by one."""
+    size = references.agg(F.sum(F.length("reference"))).first()[0] or 0
+    return F.broadcast(references) if size <= BROADCAST_CHARS else references
