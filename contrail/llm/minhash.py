@@ -40,7 +40,7 @@ SIMILAR_PERCENT = 75
 #: (1 - 0.75**6)**54 = 0.00003; at 0.8 with 0.00000006.
 BANDS, BAND_BINS = 54, 6
 
-_CELLS = 1 << 20
+_CELLS = 1 << 19
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 _SEED = 0xA0761D6478BD642F
 
@@ -175,9 +175,9 @@ def _sharing_rare_shingles(sets: DataFrame) -> DataFrame:
     and for sets that only have a frequent passage in common, however many there are.
     """
     sets = sets.checkpoint()
-    counts = sets.select("shingles").mapInArrow(_cell_counts, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    frequency = np.zeros(_CELLS, np.int64)
-    frequency[counts["cell"].to_numpy(np.int64)] = counts["n"].to_numpy(np.int64)
+    counts = sets.select("shingles").mapInArrow(_cell_counts, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n"))
+    row = counts.repartition(1).mapInArrow(_table, "counts binary").first()  # none if nothing is left to compare
+    frequency = np.frombuffer(row.counts, np.int32) if row else np.zeros(_CELLS, np.int32)
     rare = sets.select("doc_id", "part", "shingles").mapInArrow(
         _rarest(sets.sparkSession.sparkContext.broadcast(frequency)), "doc_id long, part long, size long, left long, shingle long").checkpoint()
     # most sets with a shingle are of one part, and need no comparison with each other
@@ -202,6 +202,14 @@ def _cell_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(cells.astype(np.int32)), pa.array(total[cells])], ["cell", "n"])
 
 
+def _table(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All counts in one row of fixed size."""
+    total = np.zeros(_CELLS, np.int32)
+    for batch in batches:
+        total[batch.column(0).to_numpy()] = np.minimum(batch.column(1).to_numpy(), 2**31 - 1)
+    yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["counts"])
+
+
 def _rarest(frequency: Broadcast):
     """(doc_id, part, shingles) -> the rarest shingles of each set, with how many are left from there on
 
