@@ -22,7 +22,7 @@ from contrail.functions import (
     surrogate_key,
     timestamp_ntz_strict,
 )
-from contrail.operators.core import approx_distinct, conform, flatten, top_n_per_group
+from contrail.operators.core import approx_distinct, conform, flatten, latest_per_key, top_n_per_group
 
 # Positional layouts of the delimited feeds: (column, kind) for fields 1..11.
 AMADEUS_LAYOUT = [
@@ -339,3 +339,50 @@ def route_revenue_monthly(vueling_docs: DataFrame) -> DataFrame:
                  "currency")
         .agg(F.count(F.lit(1)).alias("bookings"), F.sum("amount").cast("decimal(38,2)").alias("revenue"))
     )
+
+
+def booking_revenue_by_currency(vueling_docs: DataFrame, fx_monthly: DataFrame) -> DataFrame:
+    """Booking revenue of the nested feed per creation month and currency, also in EUR.
+
+    A re-sent booking counts in its latest version, and its price once, however
+    many passengers and flights it has. A month without a rate has no EUR value.
+    """
+    docs = vueling_docs.select("booking_reference", iso_timestamp_ntz("created_at").alias("created"), "file_name",
+                               F.col("price.total").alias("total"), F.col("price.currency").alias("currency"))
+    latest = latest_per_key(docs, ["booking_reference"], [F.col(c) for c in ("created", "file_name", "total", "currency")],
+                            payload=["created", "total", "currency"])
+    sums = latest.groupBy(F.trunc(F.to_date("created"), "month").alias("created_month"), "currency").agg(
+        F.count(F.lit(1)).alias("bookings"), F.sum("total").alias("revenue"))
+    rates = fx_monthly.select("currency", F.col("fx_month").alias("created_month"), "eur_per_unit")
+    return sums.join(rates, ["currency", "created_month"], "left").select(
+        "created_month", "currency", "bookings", "revenue", "eur_per_unit",
+        (F.col("revenue") * F.col("eur_per_unit").cast("double")).alias("revenue_eur"))
+
+
+def booking_entities(staged: DataFrame) -> dict[str, DataFrame]:
+    """The tables ``booking``, ``passenger`` and ``segment``, and ``pair``: who is on which segment.
+
+    Ids are hashes of what identifies a row, so they are the same on every run;
+    NULL and empty text give different ids.
+    """
+    def entity_id(*columns: str) -> Column:
+        return F.sha2(F.to_json(F.struct(*columns)), 256)
+
+    booking = ("source_system", "booking_id")
+    segment = ("origin", "destination", "departure_date", "flight_number")
+    rows = staged.select(entity_id(*booking).alias("booking_key"), *booking, entity_id(*booking, "passenger_name").alias("passenger_key"),
+                         "passenger_name", entity_id(*booking, *segment).alias("segment_key"), *segment)
+    return {"booking": rows.select("booking_key", *booking).distinct(),
+            "passenger": rows.select("passenger_key", "booking_key", "passenger_name").distinct(),
+            "segment": rows.select("segment_key", "booking_key", *segment).distinct(),
+            "pair": rows.select("booking_key", "passenger_key", "segment_key").distinct()}
+
+
+def booking_completeness(entities: dict[str, DataFrame]) -> DataFrame:
+    """Passengers and segments per booking, and how many pairs of them have no row."""
+    def counted(name: str, column: str) -> DataFrame:
+        return entities[name].groupBy("booking_key").agg(F.count(F.lit(1)).alias(column))
+
+    return (entities["booking"].join(counted("passenger", "passengers"), "booking_key").join(counted("segment", "segments"), "booking_key")
+            .join(counted("pair", "pairs"), "booking_key")
+            .select("source_system", "booking_id", "passengers", "segments", (F.col("passengers") * F.col("segments") - F.col("pairs")).alias("missing_pairs")))

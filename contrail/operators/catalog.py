@@ -347,3 +347,51 @@ def item_price_history(versions: DataFrame, prices: DataFrame) -> DataFrame:
                        .select("catalog_hash", "item_name", "currency", "billing_period", "amount").distinct())
     return distinct_prices.join(earliest, "catalog_hash").select(
         "item_name", "currency", "billing_period", "catalog_hash", "effective_date", "detected_ts", "amount")
+
+
+def plan_dimension(docs: DataFrame) -> DataFrame:
+    """Each plan's attributes with the period in which they applied.
+
+    The last upload for an effective date counts, and applies until the next
+    date. A new row begins when an attribute changes or a plan returns.
+    """
+    dated = catalog_versions(docs).where(F.col("effective_date").isNotNull())
+    counting = latest_per_key(dated, ["effective_date"], [F.col("detected_ts"), F.col("filename")], payload=["filename"])
+    order = Window.orderBy("effective_date")  # one row per effective date
+    counting = counting.select("filename", "effective_date", F.row_number().over(order).alias("version"), F.lead("effective_date").over(order).alias("until"))
+    parsed = docs.join(counting.withColumnRenamed("filename", "file_path"), "file_path").select("version", "effective_date", "until", _document("content").alias("d"))
+    items = (parsed.select("version", "effective_date", "until", F.col("d.products").alias("products"), F.posexplode("d.items").alias("at", "item"))
+             .where(F.col("item.name").isNotNull()))
+    product = F.get(F.filter("products", lambda p: p["name"] == F.col("item.product")), F.lit(0))
+    plans = items.select(
+        "version", "effective_date", "until", "at", F.col("item.name").alias("item_name"),
+        F.struct(F.col("item.prettyName").alias("item_pretty_name"), F.col("item.visible").alias("visible"), F.col("item.product").alias("product_code"),
+                 F.col("item.priceList").alias("price_list"), F.col("item.quota.limit").alias("quota_limit"), product["category"].alias("product_category"),
+                 product["network"].alias("network"), product["tripType"].alias("trip_type")).alias("plan"))
+    plans = latest_per_key(plans, ["item_name", "version"], [F.col("at")], payload=["effective_date", "until", "plan"], largest=False)
+    history = Window.partitionBy("item_name").orderBy("version")
+    same = (F.lag("version").over(history) == F.col("version") - 1) & F.lag("plan").over(history).eqNullSafe(F.col("plan"))
+    runs = plans.withColumn("begins", F.when(same, 0).otherwise(1)).withColumn("run", F.sum("begins").over(history))
+    return (runs.groupBy("item_name", "run").agg(F.min("effective_date").alias("valid_from"), F.max_by("until", "version").alias("valid_to"), F.min_by("plan", "version").alias("plan"))
+            .select("item_name", "valid_from", "valid_to", "plan.*"))
+
+
+def billed_price_check(renewals: DataFrame, docs: DataFrame) -> DataFrame:
+    """Each renewal's amount against the prices of the catalog in force on its recognition date."""
+    versions = catalog_versions(docs).where(F.col("effective_date").isNotNull()).withColumn("day", F.to_date("effective_date"))
+    by_day = latest_per_key(versions, ["day"], [F.col("effective_date"), F.col("detected_ts"), F.col("filename")], payload=["effective_date", "filename"])
+    days = renewals.select(F.col("recognition_date").alias("day")).where("day IS NOT NULL").union(by_day.select("day")).distinct()
+    past = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)  # one row per calendar day
+    in_force = days.join(by_day, "day", "left").select(F.col("day").alias("recognition_date"), *(
+        F.last(c, ignorenulls=True).over(past).alias(a) for c, a in (("effective_date", "catalog_effective_date"), ("filename", "file_path"))))
+    phases = catalog_items(docs, with_source=True).select("file_path", F.col("product_code").alias("base_product"), F.explode("phases").alias("phase"))
+    currency, amount = split_price("price")
+    listed = (phases.select("file_path", "base_product", F.col("phase.billingPeriod").alias("billing_period"), F.explode("phase.recurringPrice.prices").alias("price"))
+              .select("file_path", "base_product", "billing_period", currency.alias("currency_native"), amount.alias("amount")).where("amount IS NOT NULL")
+              .groupBy("file_path", "base_product", "billing_period", "currency_native")
+              .agg(F.min("amount").alias("lowest_price"), F.max("amount").alias("highest_price"), F.collect_set("amount").alias("amounts")))
+    found = renewals.join(in_force, "recognition_date", "left").join(listed, ["file_path", "base_product", "billing_period", "currency_native"], "left")
+    status = (F.when(F.col("file_path").isNull(), "no_catalog").when(F.col("amounts").isNull(), "not_listed")
+              .when(F.array_contains("amounts", F.col("amount_native")), "listed").otherwise("off_price"))
+    return found.select("event_id", "client_code", "base_product", "billing_period", "currency_native", "amount_native", "recognition_date",
+                        "catalog_effective_date", "lowest_price", "highest_price", status.alias("status"))

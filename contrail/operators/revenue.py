@@ -471,3 +471,35 @@ def fx_rate_gaps(rates: DataFrame, fx_monthly: DataFrame) -> DataFrame:
     return gaps.join(with_last.select("currency", "month", "last_quoted_month"), ["currency", "month"]).select(
         "currency", "month", "last_quoted_month",
         F.months_between("month", "last_quoted_month").cast("int").alias("months_since_quote"))
+
+
+MOVEMENTS = ("new_mrr", "reactivated_mrr", "expansion_mrr", "contraction_mrr", "churned_mrr")
+
+
+def mrr_movements_monthly(payments: DataFrame) -> DataFrame:
+    """How subscriptions move monthly recurring revenue from one month to the next, per currency.
+
+    ``payments`` are successful renewals with recognition month, billing period,
+    monthly amount and file name. Each covers its billing period, and the month
+    after if its quota ends there; the latest payment that covers a month counts.
+    """
+    month = F.col("recognition_month")
+    paid = payments.where(F.col("subscription_id").isNotNull() & F.col("currency_native").isNotNull() & month.isNotNull() & (F.col("mrr_native") > 0))
+    length = F.when(F.col("billing_period") == "QUARTERLY", 3).when(F.col("billing_period") == "ANNUAL", 12).otherwise(1)
+    following = F.add_months(month, length)
+    last = F.when(F.trunc("quota_to_date", "month") == following, following).otherwise(F.add_months(month, length - 1))
+    covered = paid.withColumn("month", F.explode(F.sequence(month, last, F.expr("INTERVAL 1 MONTH"))))
+    key = ["subscription_id", "currency_native", "month"]
+    worth = latest_per_key(covered, key, [F.col(c) for c in ("recognition_month", "event_ts_utc", "file_name", "mrr_native")], payload=["mrr_native"])
+    none = F.lit(0).cast("decimal(18,6)")
+    both = worth.select(*key, none.alias("before"), F.col("mrr_native").alias("now")).union(
+        worth.select("subscription_id", "currency_native", F.add_months("month", 1), F.col("mrr_native"), none))
+    first = F.min("month").over(Window.partitionBy("subscription_id", "currency_native"))
+    steps = both.groupBy(*key).agg(F.sum("before").alias("before"), F.sum("now").alias("now")).withColumn("first", first)
+    before, now, rise = F.col("before"), F.col("now"), F.col("now") - F.col("before")
+    amounts = [F.when((before == 0) & (F.col("month") == F.col("first")), now), F.when((before == 0) & (F.col("month") != F.col("first")), now),
+               F.when((before > 0) & (rise > 0), rise), F.when((now > 0) & (rise < 0), -rise), F.when(now == 0, before)]
+    span = paid.agg(F.min(month).alias("start"), F.max(month).alias("end"))
+    total = {"opening_mrr": before, **dict(zip(MOVEMENTS, amounts)), "closing_mrr": now}
+    return (steps.join(F.broadcast(span), F.col("month").between(F.col("start"), F.col("end"))).groupBy("currency_native", "month")
+            .agg(*(F.coalesce(F.sum(v), F.lit(0)).cast("decimal(38,6)").alias(k) for k, v in total.items())))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators import bookings as ops
+from contrail.operators import revenue as revenue_ops
 from contrail.sources import preview, read_stored, read_table, write_table
 
 
@@ -115,3 +116,9 @@ def route_revenue_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Nested-feed booking revenue per creation month, first-leg route and currency,
     counting each booking's price once."""
     return ops.route_revenue_monthly(vueling_docs(spark, root))
+
+
+def booking_revenue_by_currency_eur(spark: SparkSession, root: str) -> DataFrame:
+    """Nested-feed booking revenue per creation month and currency, also in EUR at the month's rate."""
+    rates = revenue_ops.monthly_fx_rates(revenue_ops.stage_fx_rates(read_table(spark, root, "fx_quotes")))
+    return ops.booking_revenue_by_currency(vueling_docs(spark, root), rates)

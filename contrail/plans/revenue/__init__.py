@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.operators import catalog as catalog_ops
 from contrail.operators import revenue as ops
 from contrail.sources import publish_view, read_table
 
@@ -181,3 +182,18 @@ def fx_rate_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Months without an FX quote inside each currency's quoted range."""
     rates = stage_fx_rates(spark, root)
     return ops.fx_rate_gaps(rates, ops.monthly_fx_rates(rates))
+
+
+def _paid_renewals(spark: SparkSession, root: str) -> DataFrame:
+    events = ops.enriched_outcomes(stage_subscription_events(spark, root, keep_source=True), stage_clients(spark, root))
+    return ops.with_monthly_amount(ops.with_billing_period(ops.with_recognition(events)))
+
+
+def mrr_movements_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """New, reactivated, expanded, contracted and churned MRR per currency and month."""
+    return ops.mrr_movements_monthly(_paid_renewals(spark, root))
+
+
+def billed_price_vs_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Renewals whose amount is not a price of the catalog in force when they are recognised."""
+    return catalog_ops.billed_price_check(_paid_renewals(spark, root), read_table(spark, root, "catalog_files"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators import bookings as booking_ops
+from contrail.operators import catalog as catalog_ops
 from contrail.plans import bookings, build, catalog, revenue
 from contrail.session import checkpoint_root, work_dir
 from contrail.sources import write_table
@@ -79,3 +80,15 @@ def _counted(lines: DataFrame, parse, name: str) -> DataFrame:
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild all tables, then report how many rows fail each declared check."""
     return build.run_build(spark, root, work_dir(spark, "checked_build"))[1]
+
+
+def plan_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """Every catalog plan with its attributes and the periods in which they applied."""
+    return _replaced(catalog_ops.plan_dimension(catalog.catalog_files(spark, root)), "plan_dimension")
+
+
+def booking_entities(spark: SparkSession, root: str) -> DataFrame:
+    """Bookings, passengers and flight segments as tables of their own; returns the counts per booking."""
+    entities = booking_ops.booking_entities(bookings.stage_bookings(spark, root))
+    stored = {name: _replaced(entities[name], name) for name in ("booking", "passenger", "segment")}
+    return booking_ops.booking_completeness(entities | stored)
