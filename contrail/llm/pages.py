@@ -232,7 +232,10 @@ def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if template:
                 template = set(template)
                 gone = {own for own, place in shared_texts(page, references[reference or ""]) if place in template}
-            out.append("\n\n".join(text for i, text in enumerate(texts(page)) if i not in gone))
+            blocks = texts(page)
+            if 2 * sum(len(blocks[i]) for i in gone) > sum(map(len, blocks)):
+                gone = set()  # not a filled template, but a copy of the reference's article
+            out.append("\n\n".join(text for i, text in enumerate(blocks) if i not in gone))
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, pa.string())], ["page", "text"])
 
 

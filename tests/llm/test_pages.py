@@ -15,10 +15,12 @@ def test_template_goes_and_content_stays(spark):
     rows = [(n, f"http://A.example/{n}", PAGE.format(n=n), "x") for n in range(12)]
     rows += [(20, "http://b.example/", PAGE.format(n=20), "x"), (21, None, None, "x"), (22, "http://a.example/", "", "x"), (23, "", "1 < 2 <p>cut <a hre", "x"),
              (24, "http://c.example/", "<p>" + "long text " * 50_000, "x"), (24, "http://c.example/", "<p>" + "long text " * 50_000, "x")]
+    rows += [(30 + n, f"http://copies.example/{n}", PAGE.format(n="same"), "x") for n in range(9)]
     got = pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string, text string")).collect()
     text = {r.page.page_id: r.text for r in got}
     assert len(got) == len(rows)
     assert text[3] == "Part 3 & more\n\na b c3\n\none 3"  # "two" and "Read us daily" stand on every page of the host
+    assert {text[30 + n] for n in range(9)} == {"Part same & more\n\na b csame\n\none same\n\ntwo\n\nRead us daily"}  # copies stay whole
     assert text[20] == "Part 20 & more\n\na b c20\n\none 20\n\ntwo\n\nRead us daily"  # nothing to compare with
     assert (text[21], text[22], text[23]) == ("", "", "1 < 2\n\ncut") and text[24] == ("long text " * 50_000).strip()
     assert pages.main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
