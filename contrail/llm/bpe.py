@@ -94,7 +94,7 @@ class Transducer:
     ranks after its parts.
     """
 
-    def __init__(self, ranks: dict[bytes, int], max_states: int = 80_000, max_pieces: int = 150_000) -> None:
+    def __init__(self, ranks: dict[bytes, int], max_states: int = 30_000, max_pieces: int = 150_000) -> None:
         self.ranks = ranks
         self.tokens = {i: token for token, i in ranks.items()}
         self.open_prefixes = {token[:n] for token in ranks for n in range(1, len(token))}
@@ -289,7 +289,7 @@ def round_trip(docs: DataFrame, ranks: bytes, text: str = "text") -> DataFrame:
             ids = [encode(value.as_py()) for value in column]
             return [pa.array(ids, pa.binary()), pa.array([decode(i) for i in ids], pa.string())]
         return run
-    return with_fields(docs, text, "token_ids binary, decoded string", make)
+    return with_fields(docs, text, "token_ids binary, decoded string", make, 300_000)
 
 
 def whole_characters(data: str) -> Column:

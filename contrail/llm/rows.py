@@ -22,6 +22,8 @@ def pieces(batches: Iterable[pa.RecordBatch], column: int = 0, most: int = PIECE
     for batch in batches:
         for start, end in cuts(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(), most):
             yield batch.slice(start, end - start)
+        del batch
+        pa.default_memory_pool().release_unused()  # workers live on, beside those of other stages
 
 
 def cuts(sizes: Iterable[int], most: int = PIECE_BYTES) -> Iterator[tuple[int, int]]:
@@ -51,11 +53,12 @@ def map_column(df: DataFrame, column: str, into: str, kind: str, make: Callable[
     return df.withColumn(into, mapped(F.col(column)))
 
 
-def fields_of(column: str, fields: str, make: Callable[[], Callable[[pa.Array], list]]) -> Column:
+def fields_of(column: str, fields: str, make: Callable[[], Callable[[pa.Array], list]], most: int = PIECE_BYTES) -> Column:
     """A struct computed from the texts of ``column``.
 
     ``fields`` is its DDL; ``make()`` builds, once per task, a function from an
-    Arrow array of texts to one array for each field.
+    Arrow array of texts to one array for each field. It gets about ``most`` bytes
+    at once.
     """
     kind = StructType.fromDDL(fields)
 
@@ -63,17 +66,19 @@ def fields_of(column: str, fields: str, make: Callable[[], Callable[[pa.Array],
     def made(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         f = make()
         for texts in batches:
-            for start, end in cuts(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)):
+            for start, end in cuts(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), most):
                 yield pa.StructArray.from_arrays(f(texts.slice(start, end - start)), kind.names)
+            del texts
+            pa.default_memory_pool().release_unused()
     return made(F.col(column))
 
 
-def with_fields(df: DataFrame, column: str, fields: str, make: Callable[[], Callable[[pa.Array], list]]) -> DataFrame:
+def with_fields(df: DataFrame, column: str, fields: str, make: Callable[[], Callable[[pa.Array], list]], most: int = PIECE_BYTES) -> DataFrame:
     """Add the fields of ``fields_of`` as columns.
 
     Rows and all other columns are left alone; input columns of the same names
     are replaced.
     """
     temporary = f"made_{uuid.uuid4().hex}"
-    return (df.withColumn(temporary, fields_of(column, fields, make))
+    return (df.withColumn(temporary, fields_of(column, fields, make, most))
             .withColumns({name: F.col(temporary)[name] for name in StructType.fromDDL(fields).names}).drop(temporary))
