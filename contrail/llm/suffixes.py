@@ -131,11 +131,11 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["kind", "lead", "many", "bytes"])
 
 
-def _rows_in(rows: Broadcast, wanted: bool = True):
-    """(row, bytes, ...): the rows that may be in the bitmap, or those that are not, with packed bytes."""
+def _rows_in(rows: Broadcast):
+    """(row, bytes, ...): the rows that may be in the bitmap, with packed bytes."""
     def filtered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, 1):
-            batch = batch.filter(pa.array(may_hold(rows.value, batch.column(0).to_numpy().view(np.uint64)) == wanted))
+            batch = batch.filter(pa.array(may_hold(rows.value, batch.column(0).to_numpy().view(np.uint64))))
             packed = pa.array([_pack(data.as_buffer()) for data in batch.column(1)], pa.binary())
             yield batch.set_column(1, "bytes", packed)
     return filtered
@@ -234,36 +234,52 @@ def _told_apart(strips: DataFrame) -> DataFrame:
             .select("kind", "part", "first", "size", "twice", (F.col("mixed")).alias("open")))
 
 
-def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(packed bytes, spans, doc) -> (doc, n_bytes, kept, n_removed, n_spans)"""
-    for batch in pieces(batches, 0):
-        kept, removed, runs = [], [], []
-        for data, spans in zip(batch.column(0), batch.column(1)):
-            data, count, number = _unpack(data.as_py()), 0, 0
-            if spans.is_valid and len(spans):
-                start = spans.values.field("start").to_numpy()
-                change = np.zeros(len(data) + 1, np.int64)
-                np.add.at(change, start, 1)
-                np.add.at(change, start + spans.values.field("size").to_numpy() + LENGTH - 1, -1)
-                gone = np.cumsum(change[:-1]) > 0
-                count, number = int(gone.sum()), int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
-                data = np.frombuffer(data, np.uint8)[~gone].tobytes()
-            kept.append(data)
-            removed.append(count)
-            runs.append(number)
-        size = [len(k) + r for k, r in zip(kept, removed)]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(2), pa.array(size, pa.int64()), pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(runs, pa.int64())],
-            ["doc", "n_bytes", "kept", "n_removed", "n_spans"])
-
-
-def without_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
+def _result(doc: pa.Array, kept: list[bytes], removed: list[int], runs: list[int], as_text: bool) -> pa.RecordBatch:
+    size = [len(k) + r for k, r in zip(kept, removed)]
+    column = pa.array([k.decode("utf-8", "ignore") for k in kept], pa.string()) if as_text else pa.array(kept, pa.binary())
+    return pa.RecordBatch.from_arrays([doc, pa.array(size, pa.int64()), column, pa.array(removed, pa.int64()), pa.array(runs, pa.int64())],
+                                      ["doc", "n_bytes", "kept", "n_removed", "n_spans"])
+
+
+def _untouched(rows: Broadcast, as_text: bool):
+    """(row, bytes, doc) -> results of the texts that are not in the bitmap"""
+    def pass_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, 1):
+            batch = batch.filter(pa.array(~may_hold(rows.value, batch.column(0).to_numpy().view(np.uint64))))
+            nothing = [0] * batch.num_rows
+            yield _result(batch.column(2), batch.column(1).to_pylist(), nothing, nothing, as_text)
+    return pass_on
+
+
+def _kept(as_text: bool):
+    """(packed bytes, spans, doc) -> results of texts with spans to remove"""
+    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, 0):
+            kept, removed, runs = [], [], []
+            for data, spans in zip(batch.column(0), batch.column(1)):
+                data, count, number = _unpack(data.as_py()), 0, 0
+                if spans.is_valid and len(spans):
+                    start = spans.values.field("start").to_numpy()
+                    change = np.zeros(len(data) + 1, np.int64)
+                    np.add.at(change, start, 1)
+                    np.add.at(change, start + spans.values.field("size").to_numpy() + LENGTH - 1, -1)
+                    gone = np.cumsum(change[:-1]) > 0
+                    count, number = int(gone.sum()), int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
+                    data = np.frombuffer(data, np.uint8)[~gone].tobytes()
+                kept.append(data)
+                removed.append(count)
+                runs.append(number)
+            yield _result(batch.column(2), kept, removed, runs, as_text)
+    return remove
+
+
+def without_repeats(docs: DataFrame, text: str = "text", as_text: bool = False) -> DataFrame:
     """(doc, n_bytes, kept, n_removed, n_spans) for each row of ``docs``.
 
     Every byte covered by a 400-byte string that also starts anywhere else, in
     the same or another text, is removed; strings are judged on the input, and
-    what remains is joined in ``kept`` (bytes, which a cut inside a character can
-    leave incomplete). ``doc`` is a struct of the row's other columns, so no name
+    what remains is joined in ``kept``: bytes, which a cut inside a character can
+    leave incomplete, or with ``as_text`` a string without such characters. ``doc`` is a struct of the row's other columns, so no name
     can clash. A null text counts as empty. Repeated rows repeat each other's
     text, so all strings of that length go from each of them.
     """
@@ -273,9 +289,8 @@ def without_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
     spans = repeated_spans(texts.select("row", "bytes").where(F.length("bytes") >= LENGTH)).checkpoint()
     touched = bitmap(spans.select("row"))
     texts = texts.select("row", "bytes", "doc")
+    kind = f"doc {texts.schema['doc'].dataType.simpleString()}, n_bytes long, kept {'string' if as_text else 'binary'}, n_removed long, n_spans long"
     # texts that keep every byte need no shuffle
-    whole = texts.mapInArrow(_rows_in(touched, False), texts.schema).withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
+    whole = texts.mapInArrow(_untouched(touched, as_text), kind)
     cut = texts.mapInArrow(_rows_in(touched), texts.schema).join(spans, "row", "left")
-    kind = texts.schema["doc"].dataType.simpleString()
-    return (cut.select("bytes", "spans", "doc").union(whole.select("bytes", "spans", "doc"))
-            .mapInArrow(_kept, f"doc {kind}, n_bytes long, kept binary, n_removed long, n_spans long"))
+    return cut.select("bytes", "spans", "doc").mapInArrow(_kept(as_text), kind).union(whole)

@@ -29,8 +29,8 @@ def unrepeated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
     A character that a cut leaves incomplete goes with it.
     """
-    kept = suffixes.without_repeats(docs).withColumn("text", bpe.whole_characters("kept"))
-    columns = {c: F.col("text") if c == "text" else F.length("text").cast("long") if c == "n_chars" else F.col("doc")[c] for c in docs.columns}
+    kept = suffixes.without_repeats(docs, as_text=True)
+    columns = {c: F.col("kept") if c == "text" else F.length("kept").cast("long") if c == "n_chars" else F.col("doc")[c] for c in docs.columns}
     return kept.select(*(value.alias(name) for name, value in columns.items()))
 
 
