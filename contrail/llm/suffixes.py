@@ -3,11 +3,11 @@
 The suffixes of all texts are sorted into buckets by their first bytes, and
 buckets are refined: suffixes of one bucket are told apart by the buckets of the
 suffixes some bytes later, which doubles the length that a bucket vouches for.
-Refinements are reused for the next ones, up to 400 bytes. A bucket's identifier
+Refinements are reused for the next ones, up to the wanted length. A bucket's identifier
 is a 64-bit hash of those it was made from, not a rank, so tasks name buckets
 alike without a global sort, and only counts of equal identifiers are shuffled.
 
-Not every suffix takes part at first. Of each 400-byte string only the suffix
+Not every suffix takes part at first. Of each string of that length only the suffix
 inside it with the smallest bucket counts, which is the same one wherever the
 string stands. Neighbouring strings mostly share it; they are one segment.
 
@@ -32,9 +32,9 @@ from contrail.llm.rows import pieces
 from contrail.llm.words import mix, text_bytes
 from contrail.session import checkpoint_root
 
-LENGTH = 400
+LENGTH = 400  # bytes of a string, unless a caller wants another length
 FIRST = 32   # bytes of the first buckets
-WINDOW = LENGTH - FIRST + 1
+LONGEST = FIRST + 510  # a segment's place has nine bits for its strings
 STRIP = 16   # neighbouring strings refined together
 AT_ONCE = 200_000  # bytes whose buckets are computed at once; they fit the processor's cache
 
@@ -52,25 +52,27 @@ def refine(bucket: np.ndarray, offset: int) -> np.ndarray:
     return out
 
 
-def buckets(data: np.ndarray) -> dict[int, np.ndarray]:
-    """The bucket of the string at every position, by length."""
+def buckets(data: np.ndarray, length: int, inner: int = FIRST) -> dict[int, np.ndarray]:
+    """The bucket of the string at every position, by length: FIRST, ``inner`` (a power of two) and ``length``."""
     out, size = {1: _BYTE[data]}, 1
-    while size < 256:
-        shorter = out[size] if size == FIRST else out.pop(size)
+    while 2 * size <= length:
+        shorter = out[size] if size in (FIRST, inner) else out.pop(size)
         out[2 * size] = refine(shorter, size)
         size *= 2
-    out[LENGTH] = refine(out[256], LENGTH - 256)
+    if size < length:
+        out[length] = refine(out[size], length - size)
     return out
 
 
-def chosen(first: np.ndarray) -> np.ndarray:
+def chosen(first: np.ndarray, length: int) -> np.ndarray:
     """For the string at each position, the suffix in it with the smallest first bucket (then the leftmost)."""
+    window = length - FIRST + 1
     low = (first & ~np.uint64(0xFFFFFFFF)) | np.arange(len(first), dtype=np.uint64)
     size = 1
-    while 2 * size <= WINDOW:
+    while 2 * size <= window:
         low = np.minimum(low[:-size], low[size:])
         size *= 2
-    low = np.minimum(low[:len(low) - (WINDOW - size)], low[WINDOW - size:])
+    low = np.minimum(low[:len(low) - (window - size)], low[window - size:])
     return (low & np.uint64(0xFFFFFFFF)).astype(np.int64)
 
 
@@ -83,7 +85,7 @@ def _signed(x: np.ndarray) -> pa.Array:
     return pa.array(x.astype(np.uint64).view(np.int64))
 
 
-def _segments(shared: Broadcast | None):
+def _segments(shared: Broadcast | None, length: int):
     """(row, bytes) -> (bucket, kind, row, place) for each segment, or for those in buckets that may be shared.
 
     Equal segments are of one kind. ``place`` packs where a segment starts, its
@@ -92,13 +94,13 @@ def _segments(shared: Broadcast | None):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, 1, AT_ONCE):
             data, borders = text_bytes(batch.column(1))
-            if len(data) < LENGTH:
+            if len(data) < length:
                 continue
-            ids = buckets(data)
-            lead = chosen(ids[FIRST])
+            ids = buckets(data, length)
+            lead = chosen(ids[FIRST], length)
             n = len(lead)
             text = np.repeat(np.arange(len(borders) - 1), np.diff(borders))
-            whole = text[:n] == text[LENGTH - 1:]
+            whole = text[:n] == text[length - 1:]
             new = np.ones(n, bool)
             new[1:] = (lead[1:] != lead[:-1]) | (whole[1:] != whole[:-1]) | (text[1:n] != text[:n - 1])
             start = np.flatnonzero(new)
@@ -110,25 +112,27 @@ def _segments(shared: Broadcast | None):
             start, last, bucket = start[kept], last[kept], bucket[kept]
             at = lead[start] - start
             place = (start - borders[text[start]]) << 18 | (last - start + 1) << 9 | at
-            yield pa.RecordBatch.from_arrays([_signed(bucket), _signed(_joined(ids[LENGTH], start, last, at)), batch.column(0).take(pa.array(text[start])),
+            yield pa.RecordBatch.from_arrays([_signed(bucket), _signed(_joined(ids[length], start, last, at)), batch.column(0).take(pa.array(text[start])),
                                               pa.array(place)], ["bucket", "kind", "row", "place"])
     return cut
 
 
-def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_out(length: int):
     """(packed bytes, wanted: list of (kind, place, many)) -> (kind, lead, many, bytes) for each"""
-    for batch in pieces(batches, 0, AT_ONCE):
-        data, borders = text_bytes(pa.array([_unpack(x.as_py()) for x in batch.column(0)], pa.binary()))
-        wanted = batch.column(1)
-        text = np.repeat(np.arange(len(wanted)), wanted.value_lengths().to_numpy())
-        rows = wanted.flatten()
-        place = rows.field("place").to_numpy()
-        begin = borders[text] + (place >> 18)
-        end = begin + (place >> 9 & 511) + LENGTH - 1
-        raw = data.tobytes()
-        strings = [raw[a:b] for a, b in zip(begin.tolist(), end.tolist())]
-        yield pa.RecordBatch.from_arrays([rows.field("kind"), pa.array((place & 511).astype(np.int32)), rows.field("many"), pa.array(strings, pa.binary())],
-                                         ["kind", "lead", "many", "bytes"])
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, 0, AT_ONCE):
+            data, borders = text_bytes(pa.array([_unpack(x.as_py()) for x in batch.column(0)], pa.binary()))
+            wanted = batch.column(1)
+            text = np.repeat(np.arange(len(wanted)), wanted.value_lengths().to_numpy())
+            rows = wanted.flatten()
+            place = rows.field("place").to_numpy()
+            begin = borders[text] + (place >> 18)
+            end = begin + (place >> 9 & 511) + length - 1
+            raw = data.tobytes()
+            strings = [raw[a:b] for a, b in zip(begin.tolist(), end.tolist())]
+            yield pa.RecordBatch.from_arrays([rows.field("kind"), pa.array((place & 511).astype(np.int32)), rows.field("many"), pa.array(strings, pa.binary())],
+                                             ["kind", "lead", "many", "bytes"])
+    return cut
 
 
 def _rows_in(rows: Broadcast):
@@ -150,19 +154,22 @@ def _unpack(packed: bytes) -> bytes:
     return _CODEC.decompress(packed[8:], int.from_bytes(packed[:8], "little"), asbytes=True)
 
 
-def _strips(step: int):
+def _strips(step: int, length: int):
     """(kind, lead, many, bytes[, strips]) -> (kind, many, part, core, whole) for strips of ``step`` strings.
 
     Strips are counted back from the suffix that all strings of a segment share,
     so that equal strings fall into equal strips. ``core`` is what all strings of
     the strip have in common, ``whole`` all that the segment has of the strip.
     """
+    common = length - step + 1
+    inner = 1 << common.bit_length() - 1  # two strings of this length cover the core
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, 3, AT_ONCE):
             data, borders = text_bytes(batch.column(3))
-            ids = buckets(data)
+            ids = buckets(data, length, inner)
             lead = batch.column(1).to_numpy().astype(np.int64)
-            size = np.diff(borders) - LENGTH + 1
+            size = np.diff(borders) - length + 1
             text = np.repeat(np.arange(len(size)), size)
             start = np.arange(len(text)) - np.repeat(np.cumsum(size) - size, size) + borders[text]
             back = lead[text] - (start - borders[text])  # bytes from a string's start to the shared suffix
@@ -177,10 +184,10 @@ def _strips(step: int):
             first = np.flatnonzero(new)
             last = np.append(first[1:], len(text)) - 1
             text, part, first, last = text[first], part[first], start[first], start[last]
-            # the strings of a strip start at most step - 1 bytes apart and all hold [latest, earliest + 400)
+            # the strings of a strip start at most step - 1 bytes apart and all hold [latest, earliest + length)
             latest = borders[text] + lead[text] - part * step
-            core = mix(ids[256][latest] * _A + ids[256][latest + LENGTH - step + 1 - 256] * _B + part.astype(np.uint64))
-            whole = _joined(ids[LENGTH], first, last, part * 1000 + latest - first)
+            core = mix(ids[inner][latest] * _A + ids[inner][latest + common - inner] * _B + part.astype(np.uint64))
+            whole = _joined(ids[length], first, last, part * 1000 + latest - first)
             yield pa.RecordBatch.from_arrays([
                 batch.column(0).take(pa.array(text)), batch.column(2).take(pa.array(text)), pa.array(part.astype(np.int32)),
                 _signed(core), _signed(whole), pa.array((first - borders[text]).astype(np.int32)),
@@ -191,27 +198,29 @@ def _strips(step: int):
 _STRIPS = "kind long, many boolean, part int, core long, whole long, first int, size int"
 
 
-def repeated_spans(texts: DataFrame) -> DataFrame:
-    """(row, spans) for texts (row long, bytes binary): where repeated 400-byte strings start.
+def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
+    """(row, spans) for texts (row long, bytes binary): where repeated strings of ``length`` bytes start.
 
     ``spans`` lists (start, size): at each of ``size`` positions from ``start``
     stands a string that also stands elsewhere. Rows without any are left out.
     """
+    if not FIRST + STRIP <= length <= LONGEST:
+        raise ValueError(f"length must be from {FIRST + STRIP} to {LONGEST} bytes, not {length}")
     checkpoint_root(texts.sparkSession)
     columns = "bucket long, kind long, row long, place long"
-    shared = (texts.mapInArrow(_segments(None), columns).groupBy("bucket")
+    shared = (texts.mapInArrow(_segments(None, length), columns).groupBy("bucket")
               .agg(F.count("*").alias("n"), (F.min("kind") != F.max("kind")).alias("mixed")).where("n > 1").select("bucket", "mixed").checkpoint())
-    repeated = (texts.mapInArrow(_segments(bitmap(shared.select("bucket"))), columns).join(shared, "bucket")
+    repeated = (texts.mapInArrow(_segments(bitmap(shared.select("bucket")), length), columns).join(shared, "bucket")
                 .select("kind", "row", "place", "mixed").checkpoint())
     order = F.xxhash64("row", "place")
     kinds = (repeated.where("mixed").groupBy("kind")
              .agg(*(F.max_by(c, order).alias(c) for c in ("row", "place")), (F.count("*") > 1).alias("many")))
     wanted = kinds.groupBy("row").agg(F.collect_list(F.struct("kind", "place", "many")).alias("wanted")).checkpoint()
     strings = (texts.mapInArrow(_rows_in(bitmap(wanted.select("row"))), "row long, bytes binary").join(wanted, "row").select("bytes", "wanted")
-               .mapInArrow(_cut_out, "kind long, lead int, many boolean, bytes binary").checkpoint())
-    strips = _told_apart(strings.mapInArrow(_strips(STRIP), _STRIPS)).checkpoint()
+               .mapInArrow(_cut_out(length), "kind long, lead int, many boolean, bytes binary").checkpoint())
+    strips = _told_apart(strings.mapInArrow(_strips(STRIP, length), _STRIPS)).checkpoint()
     open_strips = strips.where("open").groupBy("kind").agg(F.collect_set("part").alias("parts"))
-    single = _told_apart(strings.join(open_strips, "kind").select("kind", "lead", "many", "bytes", "parts").mapInArrow(_strips(1), _STRIPS))
+    single = _told_apart(strings.join(open_strips, "kind").select("kind", "lead", "many", "bytes", "parts").mapInArrow(_strips(1, length), _STRIPS))
     found = strips.where("twice").select("kind", "first", "size").union(single.where("twice").select("kind", "first", "size"))
     inside = found.groupBy("kind").agg(F.collect_list(F.struct("first", "size")).alias("inside")).checkpoint()
     start = "cast(shiftright(place, 18) as int)"
@@ -251,7 +260,7 @@ def _untouched(rows: Broadcast, as_text: bool):
     return pass_on
 
 
-def _kept(as_text: bool):
+def _kept(as_text: bool, length: int):
     """(packed bytes, spans, doc) -> results of texts with spans to remove"""
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, 0):
@@ -262,7 +271,7 @@ def _kept(as_text: bool):
                     start = spans.values.field("start").to_numpy()
                     change = np.zeros(len(data) + 1, np.int64)
                     np.add.at(change, start, 1)
-                    np.add.at(change, start + spans.values.field("size").to_numpy() + LENGTH - 1, -1)
+                    np.add.at(change, start + spans.values.field("size").to_numpy() + length - 1, -1)
                     gone = np.cumsum(change[:-1]) > 0
                     count, number = int(gone.sum()), int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
                     data = np.frombuffer(data, np.uint8)[~gone].tobytes()
@@ -273,10 +282,10 @@ def _kept(as_text: bool):
     return remove
 
 
-def without_repeats(docs: DataFrame, text: str = "text", as_text: bool = False) -> DataFrame:
+def without_repeats(docs: DataFrame, text: str = "text", as_text: bool = False, length: int = LENGTH) -> DataFrame:
     """(doc, n_bytes, kept, n_removed, n_spans) for each row of ``docs``.
 
-    Every byte covered by a 400-byte string that also starts anywhere else, in
+    Every byte covered by a string of ``length`` bytes that also starts anywhere else, in
     the same or another text, is removed; strings are judged on the input, and
     what remains is joined in ``kept``: bytes, which a cut inside a character can
     leave incomplete, or with ``as_text`` a string without such characters. ``doc`` is a struct of the row's other columns, so no name
@@ -286,11 +295,11 @@ def without_repeats(docs: DataFrame, text: str = "text", as_text: bool = False)
     others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text])
     texts = docs.select(others.alias("doc"), F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("bytes"))
     texts = texts.withColumn("row", F.xxhash64("doc", "bytes"))
-    spans = repeated_spans(texts.select("row", "bytes").where(F.length("bytes") >= LENGTH)).checkpoint()
+    spans = repeated_spans(texts.select("row", "bytes").where(F.length("bytes") >= length), length).checkpoint()
     touched = bitmap(spans.select("row"))
     texts = texts.select("row", "bytes", "doc")
     kind = f"doc {texts.schema['doc'].dataType.simpleString()}, n_bytes long, kept {'string' if as_text else 'binary'}, n_removed long, n_spans long"
     # texts that keep every byte need no shuffle
     whole = texts.mapInArrow(_untouched(touched, as_text), kind)
     cut = texts.mapInArrow(_rows_in(touched), texts.schema).join(spans, "row", "left")
-    return cut.select("bytes", "spans", "doc").mapInArrow(_kept(as_text), kind).union(whole)
+    return cut.select("bytes", "spans", "doc").mapInArrow(_kept(as_text, length), kind).union(whole)

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from contrail.llm import bpe, decontamination, minhash, suffixes, toxicity
 from contrail.session import work_dir
 
+#: Passages of more than 50 words must not repeat; so many bytes fit into any 51 ordinary words.
+PASSAGE_BYTES = 240
+
 
 def clean(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that a model of the labelled ones does not find toxic."""
@@ -25,11 +28,11 @@ def distinct(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def unrepeated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents without the 400-byte strings that stand more than once in the corpus.
+    """Documents without the passages that stand more than once in the corpus.
 
     A character that a cut leaves incomplete goes with it.
     """
-    kept = suffixes.without_repeats(docs, as_text=True)
+    kept = suffixes.without_repeats(docs, as_text=True, length=PASSAGE_BYTES)
     columns = {c: F.col("kept") if c == "text" else F.length("kept").cast("long") if c == "n_chars" else F.col("doc")[c] for c in docs.columns}
     return kept.select(*(value.alias(name) for name, value in columns.items()))
 

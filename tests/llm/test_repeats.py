@@ -3,19 +3,20 @@
 import random
 from collections import Counter
 
-from contrail.llm import suffixes
+import pytest
 
-SIZE = suffixes.LENGTH
+import corpus_pipeline
+from contrail.llm import suffixes
 
 
-def expected(texts):
-    count = Counter(t[i:i + SIZE] for t in texts for i in range(len(t) - SIZE + 1))
+def expected(texts, size=suffixes.LENGTH):
+    count = Counter(t[i:i + size] for t in texts for i in range(len(t) - size + 1))
     out = []
     for t in texts:
         gone = [False] * len(t)
-        for i in range(len(t) - SIZE + 1):
-            if count[t[i:i + SIZE]] > 1:
-                gone[i:i + SIZE] = [True] * SIZE
+        for i in range(len(t) - size + 1):
+            if count[t[i:i + size]] > 1:
+                gone[i:i + size] = [True] * size
         out.append((bytes(b for b, g in zip(t, gone) if not g), sum(gone), sum(g and (not i or not gone[i - 1]) for i, g in enumerate(gone))))
     return out
 
@@ -33,3 +34,27 @@ def test_like_counting_every_string(spark):
     got = {r.doc.spans: (bytes(r.kept), r.n_removed, r.n_spans) for r in suffixes.without_repeats(docs).collect()}
     assert [got[i] for i in range(len(texts))] == expected([(t or "").encode() for t in texts])
     assert suffixes.without_repeats(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("size", [48, 250, 256, 270, 542])
+def test_other_lengths_like_counting_every_string(spark, size):
+    rng = random.Random(size)
+
+    def some(n):
+        return "".join(rng.choice("abcdé \n") for _ in range(n))
+    passages = [some(n) for n in (size - 1, size, size + 1, 2 * size)]
+    texts = [some(rng.randrange(0, 300)) + rng.choice(passages)[rng.randrange(0, 20):] + some(rng.randrange(0, 300)) for _ in range(30)] + ["ab" * size]
+    got = {r.doc.n: (bytes(r.kept), r.n_removed, r.n_spans) for r in suffixes.without_repeats(spark.createDataFrame([*enumerate(texts)], "n long, text string"), length=size).collect()}
+    assert [got[i] for i in range(len(texts))] == expected([t.encode() for t in texts], size)
+
+
+def test_pipeline_removes_passages_of_51_words(spark):
+    rng = random.Random(5)
+
+    def prose(n):
+        return " ".join("".join(rng.choices("abcdefghij", k=rng.choice([3, 4, 5, 6]))) for _ in range(n))
+    passage = prose(51)
+    docs = spark.createDataFrame([(i, f"{prose(80)}\n{passage}\n{prose(80)}", 0) for i in range(2)], "doc_id long, text string, n_chars long")
+    got = corpus_pipeline.unrepeated(spark, docs, "").collect()
+    assert len(passage) < suffixes.LENGTH and len(got) == 2
+    assert all(passage not in r.text and r.n_chars == len(r.text) > 700 for r in got)
