@@ -41,6 +41,8 @@ _INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "da
            "meter", "output", "picture", "q", "ruby", "rb", "rp", "rt", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "br"}
 #: Elements that never hold article text.
 _OTHER = {"nav", "footer", "aside", "form", "menu", "dialog", "head", "svg", "math", "object", "audio", "video", "canvas", "button", "select", "datalist", "map"}
+#: Those of them that may stand inside a paragraph.
+_IN_TEXT = {"svg", "math", "object", "audio", "video", "canvas", "button", "select", "datalist", "map"}
 #: Words in a class, id or role that say the same.
 _OTHER_NAMES = {
     "ad", "ads", "advert", "adverts", "advertisement", "advertising", "sponsor", "sponsored", "promo", "promotion",
@@ -62,20 +64,45 @@ class Node:
         self.label, self.children = label, []
 
 
+class _Open:
+    """An element whose end has not come yet."""
+
+    __slots__ = ("tag", "node", "skipped", "before", "nested")
+
+    def __init__(self, tag: str, node: Node, skipped: bool = False, before: list[str] | None = None) -> None:
+        self.tag, self.node, self.skipped = tag, node, skipped
+        self.before = before  # the text that an element inside it interrupts
+        self.nested = 0       # open inline elements of the same tag inside an inline one
+
+
+def _text(run: list[str]) -> str:
+    return _SPACE.sub(" ", unescape("".join(run))).strip()
+
+
 def parse(html: str) -> Node:
     """The tree of blocks that may hold article text; texts have decoded references and single spaces."""
     root = Node("")
-    path, run, at, skipped = [("", root)], [], 0, None
+    path, run, at = [_Open("", root)], [], 0
 
     def flush() -> None:
         if run:
-            text = _SPACE.sub(" ", unescape("".join(run))).strip()
+            text = _text(run)
             run.clear()
             if text:
-                path[-1][1].children.append(text)
+                path[-1].node.children.append(text)
+
+    def close(depth: int) -> None:
+        """End all elements from this depth on."""
+        while len(path) > depth:
+            flush()
+            ended = path.pop()
+            if ended.skipped:
+                path[-1].node.children.pop()
+            if ended.before:
+                run.extend(ended.before)
 
     for found in iter(lambda: _TOKEN.search(html, at), None):
-        if skipped is None and found.start() > at:
+        if found.start() > at:
             run.append(html[at:found.start()])
         at = found.end()
         closing, tag, rest = found.group(1, 2, 3) if found[2] else found.group(4, 5, 6)
@@ -86,48 +113,57 @@ def parse(html: str) -> Node:
             end = re.compile(rf"</{re.escape(tag)}\s*[^>]*>|\Z", re.I).search(html, at)
             at = end.end()
             continue
-        if skipped is not None:  # inside an element that is left out: wait for its end
-            if tag == skipped[0]:
-                skipped[1] += -1 if closing else 1
-                if not skipped[1]:
-                    skipped = None
-            continue
         if closing:
-            if tag in _INLINE:
-                continue
             for depth in range(len(path) - 1, 0, -1):
-                if path[depth][0] == tag:
-                    flush()
-                    del path[depth:]
+                if path[depth].tag == tag:
+                    if path[depth].nested:
+                        path[depth].nested -= 1
+                    else:
+                        close(depth)
                     break
+                if tag in _INLINE and path[depth].tag not in _INLINE:
+                    break  # an inline element ends within its block
             continue
+        if rest.endswith("/") and (tag in ("svg", "math") or any(e.tag in ("svg", "math") for e in path)):
+            continue  # only drawings and formulas have empty elements of this form
         names = [w.lower() for value in _NAMES.findall(rest) for w in _WORD.findall("".join(value))] if rest else []
-        inside = any(t in ("article", "main") for t, _ in path)
-        if tag not in _VOID and tag not in ("html", "body", "article", "main") and (
-                tag in _OTHER or tag == "header" and not inside or not _OTHER_NAMES.isdisjoint(names) or "header" in names and not inside
-                or rest and re.search(r"\shidden\b(?!\s*=\s*[\"']?false)", rest)):
-            if tag not in _INLINE:
-                flush()
-            skipped = [tag, 1]
-            continue
+        other = not _OTHER_NAMES.isdisjoint(names) or bool(re.search(r"\shidden\b(?!\s*=\s*[\"']?false)", rest))
+        skipped = tag not in _VOID and tag not in ("html", "body", "article", "main") and (
+            other or tag in _OTHER or (tag == "header" or "header" in names) and not any(e.tag in ("article", "main") for e in path))
         if tag in _INLINE:
             if tag == "br":
                 run.append(" ")
+            elif skipped:
+                node = Node(tag)
+                path[-1].node.children.append(node)
+                path.append(_Open(tag, node, True, run[:]))
+                run.clear()
+            else:
+                for e in reversed(path):
+                    if e.tag == tag:
+                        e.nested += 1
+                    if e.tag not in _INLINE:
+                        break
             continue
-        flush()
         if tag in _VOID:
+            flush()
             continue
-        if path[-1][0] == "p":
-            path.pop()
-        if path[-1][0] in _ENDS.get(tag, ()):
-            path.pop()
-            if tag == "tr" and path[-1][0] == "tr":
-                path.pop()
+        flush()
+        if tag not in _IN_TEXT:
+            depth = len(path) - 1
+            while path[depth].tag in _INLINE:
+                depth -= 1
+            if path[depth].tag in ("p", "head"):
+                close(depth)
+            if path[-1].tag in _ENDS.get(tag, ()):
+                close(len(path) - 1)
+                if tag == "tr" and path[-1].tag == "tr":
+                    close(len(path) - 1)
         node = Node(tag + "." + ".".join(names))
-        path[-1][1].children.append(node)
-        path.append((tag, node))
-    if skipped is None:
-        run.append(html[at:])
+        path[-1].node.children.append(node)
+        path.append(_Open(tag, node, skipped))
+    run.append(html[at:])
+    close(1)
     flush()
     return root
 

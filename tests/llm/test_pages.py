@@ -3,6 +3,8 @@
 import hashlib
 import random
 
+import pytest
+
 from contrail.llm import bpe, chat, pages, urls
 
 PAGE = """<!DOCTYPE html><html><head><title>{n}</title><style>p{{}}</style></head><body><header><h1>Site</h1></header>
@@ -26,6 +28,18 @@ def test_template_goes_and_content_stays(spark):
     assert pages.main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+@pytest.mark.parametrize("html, kept", [
+    ('<p class="notice">Cookies<p>Article</p><p>More</p>', ["Article", "More"]),
+    ('<ul><li class="ad">Buy<li>One</ul><p>More', ["One", "More"]),
+    ('<div><p class="notice">Cookies</div>Article', ["Article"]),
+    ('<head><title>x</title><body><p>Article', ["Article"]),
+    ('<p>One <span class="ad">Buy <span>now</span> here</span>two<p>Three <span class="ad">Buy<p>Four', ["One two", "Three", "Four"]),
+    ('<p>One <svg/> two <svg><path d="M0"/><text>No</text></svg>', ["One two"]),
+])
+def test_omitted_end_tags_end_what_is_left_out(html, kept):
+    assert pages.texts(pages.parse(html)) == kept
+
+
 def test_rules_and_learned_templates(spark):
     rules = [urls.Rule.parse(urls.BLOCK, "bad.example/"), urls.Rule.parse(urls.ALLOW, "bad.example/good/"), urls.Rule.parse(urls.BLOCK, "x.example/ads/1")]
     addresses = {"http://BAD.example/a?q": ("bad.example", "/a", "bad.example/", "block"), "s://sub.bad.example/good/": ("sub.bad.example", "/good/", "bad.example/good/", "allow"),
