@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from html import unescape
 
 import pyarrow as pa
@@ -31,7 +32,7 @@ REFERENCE_CHARS = 4_000
 BROADCAST_CHARS = 16_000_000
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""", re.S)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _SPACE = re.compile(r"\s+")
 
@@ -43,7 +44,7 @@ _INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "da
 _OTHER = {"nav", "footer", "aside", "form", "menu", "dialog", "head", "svg", "math", "object", "audio", "video", "canvas", "button", "select", "datalist", "map"}
 #: Those of them that may stand inside a paragraph.
 _IN_TEXT = {"svg", "math", "object", "audio", "video", "canvas", "button", "select", "datalist", "map"}
-#: Words in a class, id or role that say the same.
+#: Classes, ids and roles that say the same, alone or after each other (``cookie-notice``).
 _OTHER_NAMES = {
     "ad", "ads", "advert", "adverts", "advertisement", "advertising", "sponsor", "sponsored", "promo", "promotion",
     "nav", "navbar", "navigation", "menu", "breadcrumb", "breadcrumbs", "pagination", "pager", "toolbar", "skip",
@@ -51,6 +52,8 @@ _OTHER_NAMES = {
     "cookie", "cookies", "consent", "gdpr", "notice", "banner", "alert", "popup", "modal", "overlay", "newsletter", "subscribe", "signup",
     "comment", "comments", "disqus", "respond", "replies", "reply", "share", "sharing", "social", "search", "login", "form", "hidden",
 }
+#: Words that may stand before them (``top-menu``); any other word changes the meaning (``has-sidebar``).
+_PLACES = {"top", "bottom", "left", "right", "main", "site", "page", "mobile", "reader", "user", "header"}
 #: An opening tag that ends an open element of these kinds.
 _ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 
@@ -75,12 +78,31 @@ class _Open:
         self.nested = 0       # open inline elements of the same tag inside an inline one
 
 
+@lru_cache(10_000)  # most tags of a host's pages are the same
+def _attributes(rest: str) -> tuple[str, frozenset[str], bool]:
+    """A tag's class, id and role as a label, what they call the element, and whether it is hidden."""
+    names, hidden = [], False
+    for name, *values in _ATTRIBUTE.findall(rest):
+        name = name.lower()
+        if name in ("class", "id", "role"):
+            names.extend([w.lower() for w in _WORD.findall(token)] for token in "".join(values).split())
+        elif name == "hidden":
+            hidden = "".join(values).lower() != "false"
+    # a name counts as a whole: by its last word if all of them are known
+    said = frozenset(n[-1] for n in names if n and all(w in _OTHER_NAMES or w in _PLACES for w in n))
+    return ".".join(w for n in names for w in n), said, hidden
+
+
 def _text(run: list[str]) -> str:
     return _SPACE.sub(" ", unescape("".join(run))).strip()
 
 
 def parse(html: str) -> Node:
-    """The tree of blocks that may hold article text; texts have decoded references and single spaces."""
+    """The tree of blocks that may hold article text; texts have decoded references and single spaces.
+
+    An element that is no article text is left out, unless an article or main
+    element stands inside it.
+    """
     root = Node("")
     path, run, at = [_Open("", root)], [], 0
 
@@ -126,10 +148,12 @@ def parse(html: str) -> Node:
             continue
         if rest.endswith("/") and (tag in ("svg", "math") or any(e.tag in ("svg", "math") for e in path)):
             continue  # only drawings and formulas have empty elements of this form
-        names = [w.lower() for value in _NAMES.findall(rest) for w in _WORD.findall("".join(value))] if rest else []
-        other = not _OTHER_NAMES.isdisjoint(names) or bool(re.search(r"\shidden\b(?!\s*=\s*[\"']?false)", rest))
+        label, said, hidden = _attributes(rest)
+        other = hidden or not _OTHER_NAMES.isdisjoint(said)
+        if tag in ("article", "main") and not other:
+            _keep(path)
         skipped = tag not in _VOID and tag not in ("html", "body", "article", "main") and (
-            other or tag in _OTHER or (tag == "header" or "header" in names) and not any(e.tag in ("article", "main") for e in path))
+            other or tag in _OTHER or (tag == "header" or "header" in said) and not any(e.tag in ("article", "main") for e in path))
         if tag in _INLINE:
             if tag == "br":
                 run.append(" ")
@@ -159,7 +183,7 @@ def parse(html: str) -> Node:
                 close(len(path) - 1)
                 if tag == "tr" and path[-1].tag == "tr":
                     close(len(path) - 1)
-        node = Node(tag + "." + ".".join(names))
+        node = Node(tag + "." + label)
         path[-1].node.children.append(node)
         path.append(_Open(tag, node, skipped))
     run.append(html[at:])
@@ -168,6 +192,17 @@ def parse(html: str) -> Node:
     return root
 
 
+def _keep(path: list[_Open]) -> None:
+    """Leave none of the open elements out."""
+    for above, e in zip(path, path[1:]):
+        e.skipped = False
+        if e.before:
+            text = _text(e.before)
+            e.before = None
+            if text:
+                above.node.children.insert(-1, text)
+
+
 def texts(node: Node) -> list[str]:
     """All texts below a node in page order."""
     out, stack = [], [node]

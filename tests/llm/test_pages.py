@@ -28,6 +28,16 @@ def test_template_goes_and_content_stays(spark):
     assert pages.main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+@pytest.mark.parametrize("html, kept", [
+    ('<div style="overflow: hidden"><p>Text</p></div><div hidden>No</div>', ["Text"]),
+    ('<div class="content has-sidebar"><p>Text</p></div><div class="no-comments">More</div><div class="box sidebar">No</div>', ["Text", "More"]),
+    ('<form class="search">Go<main><p>Text</p></main><nav>No</nav></form>', ["Go", "Text"]),
+    ('<div id="comments"><article class="comment">No</article></div><p>Text', ["Text"]),
+])
+def test_only_elements_that_say_so_are_left_out(html, kept):
+    assert pages.texts(pages.parse(html)) == kept
+
+
 @pytest.mark.parametrize("html, kept", [
     ('<p class="notice">Cookies<p>Article</p><p>More</p>', ["Article", "More"]),
     ('<ul><li class="ad">Buy<li>One</ul><p>More', ["One", "More"]),
