@@ -4,16 +4,17 @@ Pages of one host are filled into the same template. Each page's tree of blocks
 aligned with that of a reference page of its host (simple tree matching: the largest
 number of nodes that can be paired while parents and order agree). Text that most
 pages share with the reference at the same place is template; what varies there is
-content. Elements that say themselves that they are no article text (menus, adverts,
+content. Copies of an article share its text too, but little else stands beside it
+there, and equal pages count once. Elements that say themselves that they are no article text (menus, adverts,
 forms and so on) are left out before.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import blake2b
 from html import unescape
 
 import pyarrow as pa
@@ -24,7 +25,8 @@ from contrail.llm.rows import pieces
 from contrail.llm.urls import host_and_path
 from contrail.session import checkpoint_root
 
-#: A text is template if this part of the host's pages have it, and at least so many.
+#: A text is template if this part of the host's different pages have it, and at least so many
+#: of them have as much text that the reference lacks.
 TEMPLATE_SHARE, TEMPLATE_PAGES = 0.5, 5
 #: The reference is the page closest to this size: large enough to show the template.
 REFERENCE_CHARS = 4_000
@@ -281,16 +283,23 @@ class _Parsed(dict):
         return node
 
 
-def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(host, html, reference) -> (host, place, pages): pages that share the reference's text at a place; -1: all pages"""
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(host, html, reference) -> (host, own, places): a hash of the page's own text, and where it shares the reference's.
+
+    Places are doubled, plus one if the page has as much text of its own as stands there.
+    """
     references = _Parsed()
     for batch in pieces(batches, 1):
-        votes: Counter = Counter()
-        for host, html, reference in zip(*(c.to_pylist() for c in batch.columns)):
-            votes[host, -1] += 1
-            votes.update((host, place) for _, place in shared_texts(parse(html or ""), references[reference or ""]))
-        hosts, places = zip(*votes)
-        yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(places, pa.int32()), pa.array(votes.values(), pa.int64())], ["host", "place", "pages"])
+        own, places = [], []
+        for html, reference in zip(*(c.to_pylist() for c in batch.columns[1:])):
+            page = parse(html or "")
+            blocks, shared = texts(page), shared_texts(page, references[reference or ""])
+            common = {i for i, _ in shared}
+            rest = [text for i, text in enumerate(blocks) if i not in common]
+            size = sum(map(len, rest))
+            own.append(int.from_bytes(blake2b("\n".join(rest).encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True))
+            places.append([2 * place + (size >= len(blocks[i])) for i, place in shared])
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(own, pa.int64()), pa.array(places, pa.list_(pa.int32()))], ["host", "own", "places"])
 
 
 def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -303,10 +312,7 @@ def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if template:
                 template = set(template)
                 gone = {own for own, place in shared_texts(page, references[reference or ""]) if place in template}
-            blocks = texts(page)
-            if 2 * sum(len(blocks[i]) for i in gone) > sum(map(len, blocks)):
-                gone = set()  # not a filled template, but a copy of the reference's article
-            out.append("\n\n".join(text for i, text in enumerate(blocks) if i not in gone))
+            out.append("\n\n".join(text for i, text in enumerate(texts(page)) if i not in gone))
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, pa.string())], ["page", "text"])
 
 
@@ -315,7 +321,7 @@ def main_text(pages: DataFrame, url: str = "url", html: str = "html") -> DataFra
 
     Blocks are joined in page order by an empty line. A null or empty page has an
     empty text. Pages without a host are aligned with each other. Repeated rows
-    each come out and count once each for the template.
+    each come out, but count once for the template.
     """
     checkpoint_root(pages.sparkSession)
     host, _ = host_and_path(F.col(f"`{url}`"))
@@ -323,10 +329,12 @@ def main_text(pages: DataFrame, url: str = "url", html: str = "html") -> DataFra
     size = F.abs(F.length("html") - REFERENCE_CHARS) * F.lit(1 << 20).cast("long") + F.pmod(F.xxhash64("html"), F.lit(1 << 20))
     references = rows.groupBy("host").agg(F.min_by("html", size).alias("reference")).checkpoint()
     votes = (rows.select("host", "html").join(_small_enough(references), "host").select("host", "html", "reference")
-             .mapInArrow(_votes, "host string, place int, pages long").groupBy("host", "place").agg(F.sum("pages").alias("pages")).checkpoint())
+             .mapInArrow(_shared, "host string, own long, places array<int>").distinct()
+             .select("host", F.explode(F.concat(F.array(F.lit(-2)), "places")).alias("place"))
+             .groupBy("host", F.shiftright("place", 1).alias("place")).agg(F.count("*").alias("pages"), F.sum(F.col("place").bitwiseAND(1)).alias("proofs")).checkpoint())
     whole = votes.where("place = -1").select("host", F.col("pages").alias("all"))
     template = (votes.where("place >= 0").join(whole, "host")
-                .where((F.col("pages") > TEMPLATE_SHARE * F.col("all")) & (F.col("pages") >= TEMPLATE_PAGES))
+                .where((F.col("pages") > TEMPLATE_SHARE * F.col("all")) & (F.col("proofs") >= TEMPLATE_PAGES))
                 .groupBy("host").agg(F.collect_list("place").alias("template")))
     wrappers = references.join(template, "host", "left").checkpoint()
     kind = rows.schema["page"].dataType.simpleString()
