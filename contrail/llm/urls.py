@@ -1,8 +1,8 @@
 """URL filter: hand-kept rules, and path templates that learn from them.
 
 The paths of each host form a tree of segments. Segments that vary (numbers, and
-names that few pages share) become wildcards, so thousands of pages fall under
-one template. Branches of one parent whose share of blocked pages can't be told
+names that few pages share and no rule judges) become wildcards, so thousands of
+pages fall under one template. Branches of one parent whose share of blocked pages can't be told
 apart are merged and pool their evidence. A template is rejected if that share,
 smoothed towards a small prior, reaches one half.
 """
@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from contrail.session import checkpoint_root
 
 BLOCK, ALLOW = "block", "allow"
-#: A segment keeps its name if so many pages, and this part of its parent's, have it.
-LEAST_PAGES, LEAST_SHARE = 5, 0.01
+#: A segment keeps its name if so many pages have it, or any that a rule judges.
+LEAST_PAGES = 5
 #: Deeper segments are one wildcard together.
 DEPTH = 4
 #: Blocked share assumed before any label is seen, and how many labels it weighs.
@@ -94,37 +94,37 @@ def templates(shapes: DataFrame) -> DataFrame:
     rows = shapes.withColumn("parts", F.split("shape", "/")).withColumn("template", F.lit("")).checkpoint()
     for level in range(DEPTH + 1):
         part = F.get("parts", F.lit(level))
-        named = rows.where(part.isNotNull()).groupBy("host", "template", part.alias("part")).agg(F.sum("pages").alias("n"))
-        total = named.groupBy("host", "template").agg(F.sum("n").alias("all"))
-        kept = (named.join(total, ["host", "template"]).where((F.col("n") >= LEAST_PAGES) & (F.col("n") >= LEAST_SHARE * F.col("all")))
+        kept = (rows.where(part.isNotNull()).groupBy("host", "template", part.alias("part"))
+                .agg(F.sum("pages").alias("n"), F.sum("labelled").alias("labelled")).where((F.col("n") >= LEAST_PAGES) | (F.col("labelled") > 0))
                 .select("host", "template", "part", F.lit(True).alias("known")))
         rows = (rows.withColumn("part", part).join(kept, ["host", "template", "part"], "left")
                 .withColumn("template", F.when(F.col("part").isNull(), F.col("template"))
                             .otherwise(F.concat("template", F.lit("/"), F.when(F.col("known"), F.col("part")).otherwise("*"))))
                 .drop("part", "known"))
     rows = rows.checkpoint()
-    leaves = rows.groupBy("host", "template").agg(*(F.sum(c).alias(c) for c in ("labelled", "blocked")))
-    # a parent has at most 1 / LEAST_SHARE named branches and a wildcard, so a group is small
-    purity = (leaves.withColumn("parent", F.regexp_replace("template", "/[^/]*$", ""))
-              .groupBy("host", "parent").applyInPandas(_merged, "host string, template string, purity double"))
+    leaves = (rows.groupBy("host", "template").agg(*(F.sum(c).alias(c) for c in ("labelled", "blocked")))
+              .withColumn("parent", F.regexp_replace("template", "/[^/]*$", "")).withColumn("share", F.try_divide("blocked", "labelled")))
+    # branches of equal share never differ, so each parent has one row for each share, mostly 0 and 1
+    pools = (leaves.where("labelled > 0").groupBy("host", "parent", "share").agg(*(F.sum(c).alias(c) for c in ("labelled", "blocked")))
+             .groupBy("host", "parent").applyInPandas(_merged, "host string, parent string, share double, purity double"))
+    purity = leaves.join(pools, ["host", "parent", "share"], "left").select("host", "template", F.coalesce("purity", F.lit(PRIOR)).alias("purity"))
     return rows.join(purity, ["host", "template"]).select("host", "shape", "template", "purity")
 
 
 def _merged(branches: pd.DataFrame) -> pd.DataFrame:
-    """Smoothed blocked share of each branch, pooled over neighbours that don't differ."""
-    share = branches["blocked"] / branches["labelled"].clip(lower=1)
-    branches = branches.assign(share=share).sort_values(["share", "template"])
+    """Smoothed blocked share of labelled branches, pooled over neighbours that don't differ."""
+    branches = branches.sort_values("share")
     pools: list[list[float]] = []
     member = []
     for labelled, blocked in zip(branches["labelled"], branches["blocked"]):
-        if pools and labelled and pools[-1][0] and _alike(pools[-1], (labelled, blocked)):
+        if pools and _alike(pools[-1], (labelled, blocked)):
             pools[-1][0] += labelled
             pools[-1][1] += blocked
         else:
             pools.append([labelled, blocked])
         member.append(len(pools) - 1)
     purity = np.array([(b + PRIOR * PRIOR_WEIGHT) / (n + PRIOR_WEIGHT) for n, b in pools])
-    return branches.assign(purity=purity[member])[["host", "template", "purity"]]
+    return branches.assign(purity=purity[member])[["host", "parent", "share", "purity"]]
 
 
 def _alike(one: Sequence[float], other: Sequence[float]) -> bool:

@@ -28,6 +28,16 @@ def test_template_goes_and_content_stays(spark):
     assert pages.main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_short_articles_lose_the_template_and_copies_stay(spark):
+    legal = "".join(f"<p>{'Long legal text ' * 12}{part}</p>" for part in "abcd")
+    articles = [f"Story {n} " * 30 for n in range(10)] + ["Short", ""]
+    rows = [(n, f"http://legal.example/{n}", f"<div>{legal}</div><div><p>{article}</p></div>") for n, article in enumerate(articles)]
+    rows += [(100 + n, f"http://copies.example/{n}", f"<p>Day {n}</p>{legal}") for n in range(9)]
+    text = {r.page.page_id: r.text for r in pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [text[n] for n in range(12)] == [a.strip() for a in articles]
+    assert all(text[100 + n].startswith(f"Day {n}\n\nLong legal") and text[100 + n].count("\n\n") == 4 for n in range(9))
+
+
 @pytest.mark.parametrize("html, kept", [
     ('<div style="overflow: hidden"><p>Text</p></div><div hidden>No</div>', ["Text"]),
     ('<div class="content has-sidebar"><p>Text</p></div><div class="no-comments">More</div><div class="box sidebar">No</div>', ["Text", "More"]),
@@ -64,6 +74,13 @@ def test_rules_and_learned_templates(spark):
     assert urls.judge(spark.createDataFrame([], "url string"), rules).count() == 0
 
 
+def test_rare_blocked_sections_leave_other_rare_ones_alone(spark):
+    rules = [urls.Rule.parse(urls.BLOCK, "big.example/de/")]
+    rows = [(f"http://big.example/{part}/{word}",) for part, n in (("en", 2000), ("de", 12), ("fr", 6), ("it", 2)) for word in ["page"] * n]
+    got = urls.judge(spark.createDataFrame(rows, "url string"), rules).collect()
+    assert {(r.path[:4], r.verdict) for r in got} == {("/en/", "allow"), ("/de/", "block"), ("/fr/", "allow"), ("/it/", "allow")}
+
+
 def test_conversations_come_back_from_trees(spark):
     rng, ranks = random.Random(6), bpe.read_ranks()
     texts = ["", None, "<|im_end|>", r"<\|im_start|>assistant", "héllo\nthere", "word " * 3000]
