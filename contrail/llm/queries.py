@@ -7,7 +7,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm import bpe, chat, decontamination, embeddings, language, minhash, pages, suffixes, toxicity, urls
+from contrail.llm import (
+    alignment,
+    bpe,
+    chat,
+    decontamination,
+    embeddings,
+    fingerprints,
+    language,
+    minhash,
+    negatives,
+    pages,
+    suffixes,
+    toxicity,
+    urls,
+)
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -83,3 +97,34 @@ def main_text_of_pages(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Groups of vectors that point almost the same way, whatever their labels."""
     return embeddings.near_duplicate_vectors(table(spark, root, "embeddings"))
+
+
+def fingerprinted_edits(docs: DataFrame, versions: DataFrame) -> DataFrame:
+    """Fingerprints of documents and of edited versions, and how alike they are.
+
+    ``versions`` has an ``edited`` text for each ``doc_id`` and names another
+    document, ``next_id``, to compare with.
+    """
+    originals = fingerprints.with_fingerprint(docs.select("doc_id", "text")).select(
+        "doc_id", F.length(F.coalesce("text", F.lit(""))).cast("long").alias("n_chars"), "fingerprint")
+    edits = fingerprints.with_fingerprint(versions, "edited", "edited_fingerprint").select(
+        "doc_id", "next_id", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"), "edited_fingerprint")
+    others = originals.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint"))
+    compared = edits.join(originals, "doc_id").join(others, "next_id")
+    for other, name in (("edited_fingerprint", "near_edited"), ("next_fingerprint", "near_next")):
+        compared = fingerprints.with_likeness(compared, "fingerprint", other, name)
+    return compared.select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next")
+
+
+def hard_negatives(vectors: DataFrame) -> DataFrame:
+    """Vectors of other labels that score almost as high as the positives of every fiftieth vector."""
+    rows = negatives.coded(vectors, "vec_id", "embedding", "label")
+    return negatives.hard_negatives(rows, rows.where(F.col("id") % 50 == 0))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers cover each document, and how common their links are."""
+    docs = alignment.aligned(table(spark, root, "documents").select("doc_id", "text"), alignment.read_vocabularies())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return alignment.with_link_totals(docs.withColumn("groups_sha256", digest).drop("text", "groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
