@@ -77,6 +77,15 @@ def with_fingerprint(docs: DataFrame, text: str = "text", into: str = "fingerpri
     return with_tree(docs, text, tree).withColumn(into, F.concat_ws(" ", F.col(tree)["root"], short)).drop(tree)
 
 
+def _codes(fingerprint: Column | str) -> Column:
+    return F.slice(F.split(fingerprint, " "), 2, 2**31 - 1)
+
+
+def n_chars(fingerprint: Column | str) -> Column:
+    """How many characters the fingerprinted text has."""
+    return _characters(_codes(fingerprint))
+
+
 def _characters(codes: Column) -> Column:
     return F.aggregate(codes, F.lit(0).cast("long"), lambda total, code: total + F.substring(code, 9, 10).cast("long"))
 
@@ -88,12 +97,9 @@ def with_likeness(pairs: DataFrame, a: str, b: str, into: str = "likeness") -> D
     different piece counted once. Equal fingerprints give 1, a null one null.
     """
     left, right = (f"{side}_{uuid.uuid4().hex}" for side in ("left", "right"))
-
-    def codes(fingerprint: str) -> Column:
-        return F.array_distinct(F.slice(F.split(fingerprint, " "), 2, 2**31 - 1))
     total = _characters(F.col(left)) + _characters(F.col(right))
     shared = _characters(F.array_intersect(left, right))
-    return (pairs.withColumns({left: codes(a), right: codes(b)})
+    return (pairs.withColumns({left: F.array_distinct(_codes(a)), right: F.array_distinct(_codes(b))})
             .withColumn(into, F.when(F.col(a) == F.col(b), 1.0).otherwise(F.try_divide(shared * 2.0, total))).drop(left, right))
 
 
