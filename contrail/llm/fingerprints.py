@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 OPENING = 128
+_ALL = 1 << 30  # more characters or pieces than a text can have
 #: (first character, characters) of the opening's pieces.
 _OPENING_PIECES = [(1, 1)] + [(1 + size, size) for size in (1, 2, 4, 8, 16, 32, 64)]
 _SECTIONS, _PARAGRAPHS = r"(?<=\n\n)", r"(?<=\n)"
@@ -40,7 +41,7 @@ def pieces(text: Column) -> Column:
     """The pieces of a text by section and paragraph; joined, they are the text."""
     start = F.substring(text, 1, OPENING)
     opening = _filled(F.array(*(F.substring(start, at, size) for at, size in _OPENING_PIECES)))
-    rest = F.transform(_filled(F.split(F.substring(text, OPENING + 1, 2**31 - 1), _SECTIONS)), lambda section: F.transform(
+    rest = F.transform(_filled(F.split(F.substring(text, OPENING + 1, _ALL), _SECTIONS)), lambda section: F.transform(
         _filled(F.split(section, _PARAGRAPHS)), lambda paragraph: F.regexp_extract_all(paragraph, F.lit(_PIECE), F.lit(0))))
     return F.concat(F.array(F.array(opening)), rest)
 
@@ -78,7 +79,7 @@ def with_fingerprint(docs: DataFrame, text: str = "text", into: str = "fingerpri
 
 
 def _codes(fingerprint: Column | str) -> Column:
-    return F.slice(F.split(fingerprint, " "), 2, 2**31 - 1)
+    return F.slice(F.split(fingerprint, " "), 2, _ALL)
 
 
 def n_chars(fingerprint: Column | str) -> Column:

@@ -102,17 +102,17 @@ def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
 def fingerprinted_edits(docs: DataFrame, versions: DataFrame) -> DataFrame:
     """Fingerprints of documents and of edited versions, and how alike they are.
 
-    ``versions`` has an ``edited`` text for each ``doc_id`` and names another
-    document, ``next_id``, to compare with.
+    ``versions`` has, for each ``doc_id``, its ``text``, an ``edited`` one, and the
+    ``next_id`` of another document to compare with.
     """
-    originals = fingerprints.with_fingerprint(docs.select("doc_id", "text")).select("doc_id", "fingerprint")
-    edits = fingerprints.with_fingerprint(versions, "edited", "edited_fingerprint").select(
-        "doc_id", "next_id", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"), "edited_fingerprint")
-    others = originals.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint"))
-    compared = edits.join(originals, "doc_id").join(others, "next_id")
+    compared = fingerprints.with_fingerprint(fingerprints.with_fingerprint(versions), "edited", "edited_fingerprint").select(
+        "doc_id", "next_id", fingerprints.n_chars("fingerprint").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+        "fingerprint", "edited_fingerprint")
+    others = fingerprints.with_fingerprint(docs.select(F.col("doc_id").alias("next_id"), "text"), into="next_fingerprint").drop("text")
+    compared = compared.join(others, "next_id")
     for other, name in (("edited_fingerprint", "near_edited"), ("next_fingerprint", "near_next")):
         compared = fingerprints.with_likeness(compared, "fingerprint", other, name)
-    return compared.select("doc_id", fingerprints.n_chars("fingerprint").alias("n_chars"), "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next")
+    return compared.select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next")
 
 
 def hard_negatives(vectors: DataFrame) -> DataFrame:

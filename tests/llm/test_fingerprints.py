@@ -12,9 +12,11 @@ TEXTS = ["", None, "a", "word", "one. two! three?\n\n\nfour\nfive " * 30, "x" *
 def test_pieces_are_the_text_and_roots_tell_texts_apart(spark):
     docs = spark.createDataFrame([*enumerate(TEXTS + TEXTS)], "tree int, text string")  # every text twice, a clashing column
     joined = F.array_join(F.flatten(F.flatten(fingerprints.pieces(F.coalesce("text", F.lit(""))))), "")
-    rows = fingerprints.with_fingerprint(docs).withColumn("joined", joined).collect()
+    rows = fingerprints.with_fingerprint(docs).withColumn("joined", joined).withColumn(
+        "n_chars", fingerprints.n_chars("fingerprint")).collect()
     assert len(rows) == len(docs.columns) * len(TEXTS)
     assert all(r.joined == (r.text or "") for r in rows)
+    assert all(r.n_chars == len(r.text or "") for r in rows)
     by_text = {}
     for r in rows:
         by_text.setdefault(r.text or "", set()).add(r.fingerprint)
