@@ -16,11 +16,10 @@ from contrail.sources import (
     TableStore,
     publish_view,
     read_delimited,
-    read_json_documents,
-    read_json_lines,
     read_table,
     register_source,
 )
+from contrail.sources.json_feeds import load_feed
 
 RAW_SOURCES = ["amadeus_feed", "sabre_feed", "vueling_feed", "renewal_events", "client_settings", "fx_quotes",
                "catalog_files"]
@@ -60,22 +59,37 @@ VIEW_ORDER = ["route_summary", "client_dimension", "mrr_fact", "client_mrr_month
               "consolidated_mrr_monthly_eur"]
 
 
-def delivered_files(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+def delivered_files(spark: SparkSession, folder: str, loaded: str) -> dict[str, DataFrame]:
     """The raw inputs of a build, read from files as they are delivered.
 
     ``folder`` holds ``amadeus`` and ``sabre`` (CSV), ``vueling`` (JSON arrays of
-    bookings), and ``events``, ``clients`` and ``fx`` (JSON lines).
+    bookings), and ``events``, ``clients`` and ``fx`` (JSON lines). Each JSON feed
+    is loaded into a table under ``loaded``, which also keeps its malformed
+    records; those don't stop the build.
     """
+    def records(name: str, schema: str, arrays: bool = False) -> DataFrame:
+        return load_feed(spark, f"{folder}/{name}", schema, f"{loaded}/{name}", arrays)[0].withColumnRenamed("file_path", "file_name")
     return {
         "amadeus_feed": read_delimited(spark, f"{folder}/amadeus"),
         "sabre_feed": read_delimited(spark, f"{folder}/sabre"),
-        "vueling_feed": read_json_documents(spark, f"{folder}/vueling", schemas.VUELING_BOOKING),
-        "renewal_events": read_json_lines(spark, f"{folder}/events", schemas.RENEWAL_EVENT),
-        "client_settings": read_json_lines(spark, f"{folder}/clients", schemas.CLIENT_SETTINGS),
-        "fx_quotes": read_json_lines(spark, f"{folder}/fx", schemas.FX_QUOTES),
+        "vueling_feed": records("vueling", schemas.VUELING_BOOKING, arrays=True),
+        "renewal_events": records("events", schemas.RENEWAL_EVENT),
+        "client_settings": records("clients", schemas.CLIENT_SETTINGS),
+        "fx_quotes": records("fx", schemas.FX_QUOTES),
     }
 
 
+def build_from_files(spark: SparkSession, folder: str, target: str, database: str | None = None) -> DataFrame:
+    """Build all tables and views into ``target`` from the delivered files in ``folder``.
+
+    Every call reads all files that are there by then. Returns
+    ``(model, kind, rows, failures)``, with the failed checks of each model.
+    """
+    summary, quality = run_build(spark, "", target, delivered_files(spark, folder, f"{target}/loaded"), database)
+    failures = quality.groupBy("model").agg(F.sum("failures").alias("failures"))  # one row a model
+    return summary.join(F.broadcast(failures), "model", "left").fillna(0, ["failures"])
+
+
 def run_build(spark: SparkSession, root: str, target: str, raw: dict[str, DataFrame] | None = None,
               database: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Rebuild everything from the raw inputs under ``root`` into ``target``.

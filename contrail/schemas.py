@@ -7,6 +7,8 @@ column's type.
 
 from __future__ import annotations
 
+from pyspark.sql.types import StructType
+
 # Raw inputs, exactly as the files deliver them: every scalar arrives as text.
 AMADEUS_FEED = "c1 STRING, file_name STRING"
 SABRE_FEED = "c1 STRING, file_name STRING"
@@ -91,3 +93,8 @@ def column_names(ddl: str) -> list[str]:
             names.append(ddl[start:i].strip().split(" ", 1)[0])
             start = i + 1
     return names
+
+
+def as_fields(ddl: str) -> str:
+    """A DDL column list as the field list of a struct type."""
+    return ", ".join(f"`{field.name}`: {field.dataType.simpleString()}" for field in StructType.fromDDL(ddl))

@@ -30,6 +30,7 @@ from contrail.operators import catalog as catalog_ops
 from contrail.operators import revenue as revenue_ops
 from contrail.operators.core import bounded_broadcast, latest_per_key
 from contrail.session import checkpoint_root
+from contrail.sources import json_feeds
 
 
 def file_stream(spark: SparkSession, path: str, fmt: str, schema: str | None = None,
@@ -106,6 +107,24 @@ def ingest_new_files(spark: SparkSession, path: str, fmt: str, schema: str | Non
     return spark.read.parquet(target)
 
 
+def load_feed_stream(spark: SparkSession, path: str, schema: str, target: str, checkpoint: str,
+                     arrays: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Load newly arrived JSON files; malformed lines or array files are kept apart.
+
+    Records and malformed text are those that ``json_feeds.load_feed`` gives for
+    the same files.
+    """
+    checkpoint_root(spark)
+    lines = json_feeds.feed_lines(spark, path, stream=True)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(json_feeds.parse_feed(batch, schema, arrays), target, batch_id)
+
+    foreach_batch_stream(lines, checkpoint, handle)
+    stored = f"file_path STRING, place BIGINT, intact BOOLEAN, record STRUCT<{schemas.as_fields(schema)}>, malformed STRING"
+    return json_feeds.split(read_batches(spark, target, stored))
+
+
 # --- renewal events ------------------------------------------------------------
 
 def ingest_events(spark: SparkSession, source: str, target: str, checkpoint: str, fmt: str = "json",

@@ -7,7 +7,7 @@ from contrail.plans import build
 
 
 def write(path, text):
-    os.makedirs(os.path.dirname(path))
+    os.makedirs(os.path.dirname(path), exist_ok=True)
     with open(path, "w", encoding="utf-8") as out:
         out.write(text)
 
@@ -23,8 +23,13 @@ def test_build_from_delivered_files(spark, scratch):
                                                       "eventDateTime": "01/Feb/2024:00:00:00 +0000", "quotaFromDate": "2024-02-01"}))
     write(f"{scratch}/in/clients/c.jsonl", json.dumps({"clientCode": "TT1", "client_name": "T", "reporting_timezone": "UTC", "reporting_currency": "EUR"}))
     write(f"{scratch}/in/fx/f.jsonl", json.dumps({"date": "2024-02-29", "currency": "EUR", "eur_per_unit": "1"}))
-    summary, _ = build.run_build(spark, "", f"{scratch}/out", raw=build.delivered_files(spark, f"{scratch}/in"), database="built_from_files")
-    rows = {r.model: r.rows for r in summary.collect()}
-    assert (rows["stage_bookings"], rows["mrr_fact"]) == (3, 1)
+    summary = build.build_from_files(spark, f"{scratch}/in", f"{scratch}/out", database="built_from_files")
+    rows = {r.model: (r.rows, r.failures) for r in summary.collect()}
+    assert (rows["stage_bookings"], rows["mrr_fact"], rows["route_summary"]) == ((3, 0), (1, 1), (3, 0))  # the event has no subscription
     names = spark.sql("SELECT booking_id FROM built_from_files.stage_bookings ORDER BY 1").collect()
     assert [r.booking_id for r in names] == ["QQ1", "QQ2", "QQ3"]
+    # a file that comes later is in the next build, and its malformed line doesn't stop it
+    write(f"{scratch}/in/clients/later/d.jsonl", '{"clientCode": "TT2"}\n{"clientCode": "TT3"\n')
+    summary = build.build_from_files(spark, f"{scratch}/in", f"{scratch}/out", database="built_from_files")
+    assert {r.model: r.rows for r in summary.collect()}["stage_clients"] == 2
+    assert spark.table("built_from_files.stage_clients").count() == 2

@@ -159,11 +159,11 @@ def test_replayed_batch_is_not_written_twice(spark, scratch):
     from contrail import streaming
 
     target = f"{scratch}/batches"
-    streaming._batch_partition(spark.range(4), target, 7)
-    streaming._batch_partition(spark.range(4), target, 7)
-    streaming._batch_partition(spark.range(2), target, 8)
-    assert spark.read.parquet(target).groupBy("batch_id").count().orderBy("batch_id").collect() == [
-        (7, 4), (8, 2)]
+    streaming.write_batch(spark.range(4), target, 7)
+    streaming.write_batch(spark.range(4), target, 7)
+    streaming.write_batch(spark.range(2), target, 8)
+    batches = streaming.read_batches(spark, target, "id BIGINT").groupBy("batch_id").count().orderBy("batch_id")
+    assert batches.collect() == [(7, 4), (8, 2)]
 
 
 def test_read_json_lines_file_pattern(spark, scratch):
