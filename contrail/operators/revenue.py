@@ -46,6 +46,12 @@ FACT_COLUMNS = [
     "amount_native", "mrr_native", "mrr_eur", "mrr_reporting_currency", "eur_per_unit_native",
     "eur_per_unit_reporting",
 ]
+FACT_DDL = (
+    "client_code STRING, client_name STRING, reporting_currency STRING, reporting_timezone STRING, subscription_id STRING, "
+    "invoice_id STRING, base_product STRING, billing_period STRING, recognition_month DATE, currency_native STRING, "
+    "amount_native DECIMAL(18,2), mrr_native DECIMAL(18,6), mrr_eur DECIMAL(28,6), mrr_reporting_currency DECIMAL(28,6), "
+    "eur_per_unit_native DECIMAL(18,6), eur_per_unit_reporting DECIMAL(18,6)"
+)
 
 
 # --- staging -----------------------------------------------------------------

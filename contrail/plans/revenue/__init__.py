@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from contrail.operators import catalog as catalog_ops
 from contrail.operators import revenue as ops
+from contrail.operators.core import bounded_broadcast
 from contrail.sources import publish_view, read_table
+from contrail.sources.parts import PartedTable
 
 
 def stage_clients(spark: SparkSession, root: str) -> DataFrame:
@@ -74,6 +76,28 @@ def mrr_fact_frame(spark: SparkSession, root: str, success: bool = True) -> Data
     return _fact_rows(spark, root, success).select(*ops.FACT_COLUMNS)
 
 
+def stored_mrr_fact(spark: SparkSession, path: str) -> PartedTable:
+    """The fact stored under ``path`` with one part for each recognition month."""
+    return PartedTable(spark, path, ops.FACT_DDL, "recognition_month")
+
+
+def refresh_mrr_fact(events: DataFrame, clients: DataFrame, fx_monthly: DataFrame, path: str) -> str | None:
+    """Bring the fact stored under ``path`` up to date with newly delivered event files.
+
+    ``events`` are staged events with their ``file_name``. Files taken before are
+    passed over, and only months that gain rows are written again. Returns the
+    version written, or None if no file is new. Rows of earlier files keep the
+    client settings and rates they were built with.
+    """
+    fact = stored_mrr_fact(events.sparkSession, path)
+    files = events.select(F.coalesce("file_name", F.lit("")).alias("delivery")).distinct()
+    fresh = files.join(fact.deliveries(), "delivery", "left_anti")
+    if fresh.isEmpty():
+        return None
+    arrived = events.join(bounded_broadcast(fresh), F.coalesce("file_name", F.lit("")) == F.col("delivery"), "left_semi")
+    return fact.add(ops.mrr_fact(arrived, clients, fx_monthly), fresh)
+
+
 def mrr_fact(spark: SparkSession, root: str) -> DataFrame:
     """The MRR fact, published as the view ``mrr_fact``."""
     return publish_view(mrr_fact_frame(spark, root), "mrr_fact")

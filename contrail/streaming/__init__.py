@@ -62,12 +62,12 @@ def append_stream(stream: DataFrame, target: str, checkpoint: str) -> None:
 _ATTEMPTS = "batch_id BIGINT, attempt STRING"
 
 
-def write_batch(df: DataFrame, target: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, target: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
     """Add a micro-batch to ``target`` exactly once, whenever an attempt broke off."""
     spark = df.sparkSession
     if recorded_batches(spark, target).where(F.col("batch_id") == batch_id).isEmpty():
         attempt = uuid.uuid4().hex
-        df.write.parquet(f"{target}/rows/attempt={attempt}")
+        df.write.partitionBy(*partition_by).parquet(f"{target}/rows/attempt={attempt}")
         spark.createDataFrame([(batch_id, attempt)], _ATTEMPTS).coalesce(1).write.mode("append").json(f"{target}/complete")
 
 
@@ -146,15 +146,28 @@ def _arrival_order(raw: DataFrame) -> DataFrame:
 EVENT_DDL = schemas.STAGED_EVENT
 
 
+#: Parts that stored events are split into by a hash of their id.
+ID_PARTS = 64
+
+
+def _id_part(parts: int) -> Column:
+    return F.pmod(F.xxhash64("event_id"), F.lit(parts)).cast("int").alias("id_part")
+
+
+def stored_ids(spark: SparkSession, target: str, parts: list[int]) -> DataFrame:
+    """(event_id, batch_id) of stored events in some of the parts; other parts are not read."""
+    return read_batches(spark, target, "event_id STRING, id_part INT").where(F.col("id_part").isin(parts)).select("event_id", "batch_id")
+
+
 def dedupe_events_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None, parts: int = ID_PARTS) -> DataFrame:
     """Keep each event id once: the first-arriving row, across batches and restarts.
 
     ``source`` holds Parquet files (their row positions give the arrival order
-    inside a file). Ids already stored by earlier batches are skipped: the
-    batch's ids (size-checked, then broadcast) are looked up in the stored id
-    column, which is scanned but never shuffled, and the few hits are removed
-    from the batch. The table itself is the state, so no state store grows.
+    inside a file). Events are stored in ``parts`` by a hash of their id, and a
+    batch looks up its ids (size-checked, then broadcast) only in the parts they
+    fall into; the stored ids are never shuffled. The table itself is the state,
+    so no state store grows. A table keeps the number of parts it began with.
     """
     raw = _arrival_order(file_stream(spark, source, "parquet", schemas.RENEWAL_EVENTS, max_files_per_trigger))
     staged = _staged_with_order(raw)
@@ -163,13 +176,14 @@ def dedupe_events_stream(spark: SparkSession, source: str, target: str, checkpoi
         keyed = batch.where(F.col("event_id").isNotNull())
         first = latest_per_key(keyed, ["event_id"], [F.col(c) for c in ARRIVAL],
                                payload=[c for c in revenue_ops.EVENT_COLUMNS if c != "event_id"], largest=False)
-        stored = read_batches(spark, target, EVENT_DDL).where(F.col("batch_id") != batch_id).select("event_id")
+        needed = [row.id_part for row in keyed.select(_id_part(parts)).distinct().collect()]
+        stored = stored_ids(spark, target, needed).where(F.col("batch_id") != batch_id).select("event_id")
         seen = stored.join(bounded_broadcast(first.select("event_id")), "event_id", "left_semi")
-        write_batch(first.join(seen, "event_id", "left_anti").select(*revenue_ops.EVENT_COLUMNS),
-                         target, batch_id)
+        fresh = first.join(seen, "event_id", "left_anti").select(*revenue_ops.EVENT_COLUMNS, _id_part(parts))
+        write_batch(fresh.repartition("id_part"), target, batch_id, ("id_part",))
 
     foreach_batch_stream(staged, checkpoint, handle)
-    return read_batches(spark, target, EVENT_DDL).drop("batch_id")
+    return read_batches(spark, target, EVENT_DDL).select(*revenue_ops.EVENT_COLUMNS)
 
 
 def _staged_with_order(raw: DataFrame) -> DataFrame:
