@@ -11,8 +11,9 @@ and whatever all open positions agree on is emitted. No position stays open for
 longer than the longest token, which bounds the look-ahead.
 
 States and their transitions are built when a text first needs them and are
-then dictionary look-ups. Once the tables hold a fixed number of entries, which
-are by then the common ones, rarer transitions are built anew each time.
+then dictionary look-ups. Once there is a fixed number of states, which are by
+then the common ones, the rest of a piece that needs another one is run through
+its open positions without building any.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+import struct
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
@@ -73,18 +75,33 @@ def decoder(lines: bytes) -> Decoder:
 
 
 class _Pieces(dict):
-    """Packed ids of the pieces seen so far; a new piece runs through the transducer."""
+    """Packed ids of recent pieces; a new piece runs through the transducer.
+
+    When half of the ``most`` entries are new, they become the older half, and
+    those that were it leave. A piece found there counts as new again.
+    """
 
     def __init__(self, encode_piece: Callable[[bytes], list[int]], most: int) -> None:
-        self.encode_piece, self.most = encode_piece, most
+        self.encode_piece, self.half, self.older = encode_piece, most // 2, {}
 
     def __missing__(self, piece: str) -> bytes:
-        packed = np.array(self.encode_piece(piece.encode()), "<u4").tobytes()
-        if len(self) < self.most and len(piece) <= 64:
+        packed = self.older.get(piece)
+        if packed is None:
+            ids = self.encode_piece(piece.encode())
+            packed = _pack(len(ids))(*ids)
+        if len(piece) <= 64:
+            if len(self) >= self.half:
+                self.older = dict(self)
+                self.clear()
             self[piece] = packed
         return packed
 
 
+@lru_cache(maxsize=256)
+def _pack(count: int) -> Callable[..., bytes]:
+    return struct.Struct(f"<{count}I").pack
+
+
 class Transducer:
     """Encodes text with the given ranks; gives what applying the merges gives.
 
@@ -92,15 +109,16 @@ class Transducer:
     ranks after its parts.
     """
 
-    def __init__(self, ranks: dict[bytes, int], max_states: int = 30_000, max_pieces: int = 150_000) -> None:
+    def __init__(self, ranks: dict[bytes, int], max_states: int = 50_000, max_pieces: int = 300_000,
+                 max_neighbours: int = 800_000) -> None:
         self.ranks = ranks
         self.tokens = {i: token for token, i in ranks.items()}
         self.open_prefixes = {token[:n] for token in ranks for n in range(1, len(token))}
-        self.max_states = max_states
+        self.max_states, self.max_neighbours = max_states, max_neighbours
         self.edges: dict[int, tuple[list, list]] = {}
         self.pieces = _Pieces(self.encode_piece, max_pieces)
         self.states: dict[tuple, dict] = {}
-        self.neighbours: dict[tuple[int, int], bool] = {}
+        self.neighbours: dict[int, bool] = {}
         self.start = self._state(((b"", (_NO_TOKEN,)),))
 
     def _state(self, items: tuple) -> dict:
@@ -146,7 +164,7 @@ class Transducer:
         They do unless, at some rank, the parts then at their common border
         merge with each other. At equal rank the merge further left goes first.
         """
-        known = self.neighbours.get((before, token))
+        known = self.neighbours.get(before << 32 | token)
         if known is None:
             left, known = self._edges(token)[0], True
             if before == _NO_TOKEN:
@@ -157,33 +175,38 @@ class Transducer:
                         rank = self.ranks.get(a + b, _NEVER)
                         if rank < a_ends and rank <= b_ends and rank != _NEVER:
                             known = False
-            if len(self.neighbours) < self.max_states:
-                self.neighbours[before, token] = known
+            if len(self.neighbours) < self.max_neighbours:
+                self.neighbours[before << 32 | token] = known
         return known
 
     def _step(self, state: dict, byte: int) -> tuple[dict, tuple[int, ...]]:
         """Build the transition: the next state and the tokens now certain."""
         items, reached, added = [], None, _BYTES[byte]
+        ranks, neighbours, open_prefixes = self.ranks, self.neighbours, self.open_prefixes
         for since, path in state[_ITEMS]:
             since += added
             if reached is None:
-                token = self.ranks.get(since)
-                if token is not None and self._may_follow(path[-1], token):
-                    reached = (*path, token)
-            if since in self.open_prefixes:
+                token = ranks.get(since)
+                if token is not None:
+                    before = path[-1]
+                    fits = neighbours.get(before << 32 | token)
+                    if self._may_follow(before, token) if fits is None else fits:
+                        reached = (*path, token)
+            if since in open_prefixes:
                 items.append((since, path))
         agreed = len(reached) - 1
         for _, path in items:
-            same, most = 0, min(agreed, len(path) - 1)
-            while same < most and path[same + 1] == reached[same + 1]:
-                same += 1
-            agreed = same
+            if agreed == 0:
+                break
+            if path[:agreed + 1] != reached[:agreed + 1]:
+                same, most = 0, min(agreed, len(path) - 1)
+                while same < most and path[same + 1] == reached[same + 1]:
+                    same += 1
+                agreed = same
         items.append((b"", reached))
         if agreed:
             items = [(since, path[agreed:]) for since, path in items]
-        step = self._state(tuple(items)), reached[1:agreed + 1]
-        if len(self.states) < self.max_states:
-            state[byte] = step
+        step = state[byte] = self._state(tuple(items)), reached[1:agreed + 1]
         return step
 
     def encode_piece(self, piece: bytes) -> list[int]:
@@ -192,13 +215,46 @@ class Transducer:
         if whole is not None:
             return [whole]
         state, out = self.start, []
-        for byte in piece:
-            state, emitted = state.get(byte) or self._step(state, byte)
+        for at, byte in enumerate(piece):
+            step = state.get(byte)
+            if step is None:
+                if len(self.states) >= self.max_states:
+                    return out + self._run_on(state, piece, at)
+                step = self._step(state, byte)
+            state, emitted = step
             if emitted:
                 out += emitted
         out += state[_TAIL]
         return out
 
+    def _run_on(self, state: dict, piece: bytes, at: int) -> list[int]:
+        """The tokens still to come, from this state on, for the rest of a piece.
+
+        This follows the open positions as the transitions would, but keeps only
+        the token that ends at each later position and where it begins, as a
+        state that isn't stored serves no other piece.
+        """
+        ranks, open_prefixes, neighbours = self.ranks, self.open_prefixes, self.neighbours
+        paths = {at - len(since): path for since, path in state[_ITEMS]}
+        last, begins = {position: path[-1] for position, path in paths.items()}, {}
+        for i in (*paths, *range(at + 1, len(piece))):
+            before = last[i]
+            for j in range(max(i, at) + 1, len(piece) + 1):
+                part = piece[i:j]
+                if j not in last:
+                    token = ranks.get(part)
+                    if token is not None:
+                        fits = neighbours.get(before << 32 | token)
+                        if self._may_follow(before, token) if fits is None else fits:
+                            last[j], begins[j] = token, i
+                if part not in open_prefixes:
+                    break
+        tokens, position = [], len(piece)
+        while position not in paths:
+            tokens.append(last[position])
+            position = begins[position]
+        return [*paths[position][1:], *reversed(tokens)]
+
     def encode_packed(self, text: str) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit integers."""
         split = _split if _UNCOMMON.search(text) else _split_common
