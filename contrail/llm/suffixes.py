@@ -201,8 +201,8 @@ _STRIPS = "kind long, many boolean, part int, core long, whole long, first int,
 def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     """(row, spans) for texts (row long, bytes binary): where repeated strings of ``length`` bytes start.
 
-    ``spans`` lists (start, size): at each of ``size`` positions from ``start``
-    stands a string that also stands elsewhere. Rows without any are left out.
+    Each span is a start times 2**32 plus a size: at so many positions from the
+    start stands a string that also stands elsewhere. Rows without any are left out.
     """
     if not FIRST + STRIP <= length <= LONGEST:
         raise ValueError(f"length must be from {FIRST + STRIP} to {LONGEST} bytes, not {length}")
@@ -222,12 +222,12 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     open_strips = strips.where("open").groupBy("kind").agg(F.collect_set("part").alias("parts"))
     single = _told_apart(strings.join(open_strips, "kind").select("kind", "lead", "many", "bytes", "parts").mapInArrow(_strips(1, length), _STRIPS))
     found = strips.where("twice").select("kind", "first", "size").union(single.where("twice").select("kind", "first", "size"))
-    inside = found.groupBy("kind").agg(F.collect_list(F.struct("first", "size")).alias("inside")).checkpoint()
-    start = "cast(shiftright(place, 18) as int)"
-    equal = repeated.where("not mixed").select("row", F.expr(f"array(struct({start} AS start, cast(shiftright(place, 9) & 511 as int) AS size))").alias("spans"))
-    partly = repeated.where("mixed").join(inside, "kind").select(
-        "row", F.expr(f"transform(inside, s -> struct({start} + s.first AS start, s.size AS size))").alias("spans"))
-    return equal.union(partly).groupBy("row").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    inside = found.groupBy("kind").agg(F.collect_list(F.expr("shiftleft(cast(first AS long), 32) + size")).alias("inside")).checkpoint()
+    start = "shiftleft(shiftright(place, 18), 32)"
+    equal = repeated.where("not mixed").select("row", F.expr(f"{start} + (shiftright(place, 9) & 511)").alias("span"))
+    partly = repeated.where("mixed").join(inside, "kind").select("row", F.expr(start).alias("start"), F.explode("inside").alias("span")).select(
+        "row", (F.col("start") + F.col("span")).alias("span"))
+    return equal.union(partly).groupBy("row").agg(F.collect_list("span").alias("spans"))
 
 
 def _told_apart(strips: DataFrame) -> DataFrame:
@@ -268,10 +268,11 @@ def _kept(as_text: bool, length: int):
             for data, spans in zip(batch.column(0), batch.column(1)):
                 data, count, number = _unpack(data.as_py()), 0, 0
                 if spans.is_valid and len(spans):
-                    start = spans.values.field("start").to_numpy()
+                    packed = spans.values.to_numpy()
+                    start, size = packed >> 32, packed & 0xFFFFFFFF
                     change = np.zeros(len(data) + 1, np.int64)
                     np.add.at(change, start, 1)
-                    np.add.at(change, start + spans.values.field("size").to_numpy() + length - 1, -1)
+                    np.add.at(change, start + size + length - 1, -1)
                     gone = np.cumsum(change[:-1]) > 0
                     count, number = int(gone.sum()), int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
                     data = np.frombuffer(data, np.uint8)[~gone].tobytes()
