@@ -15,6 +15,7 @@ confirmed by the exact share of the item's shingles in the whole document.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -136,5 +137,6 @@ def contained_items(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", i
 
 def without_benchmark(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item; rows without an id stay."""
-    found = contained_items(docs, items, doc_id, text=text).select(F.col("doc_id").alias("_held")).distinct()
-    return docs.join(found, docs[doc_id] == F.col("_held"), "left_anti")
+    own = f"held_{uuid.uuid4().hex}"
+    found = contained_items(docs, items, doc_id, text=text).select(F.col("doc_id").alias(own)).distinct()
+    return docs.join(found, docs[doc_id] == F.col(own), "left_anti")

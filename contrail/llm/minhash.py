@@ -18,6 +18,7 @@ out is already connected, so the groups come out as if all pairs had been tried.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -137,8 +138,9 @@ def without_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str =
     Repeated rows leave one. Rows without an id can't be told apart from their
     group and stay, once for each text.
     """
-    kept = near_duplicate_groups(docs, doc_id, text).where("kept").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, docs[doc_id].eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates([doc_id, text])
+    own = f"kept_{uuid.uuid4().hex}"
+    kept = near_duplicate_groups(docs, doc_id, text).where("kept").select(F.col("doc_id").alias(own)).distinct()
+    return docs.join(kept, docs[doc_id].eqNullSafe(F.col(own)), "left_semi").dropDuplicates([doc_id, text])
 
 
 def _links(source: DataFrame, classes: DataFrame) -> DataFrame:
