@@ -5,7 +5,9 @@ a MinHash search can't see. So sizes are partitioned: items by their number of
 shingles, into classes that double, and each document into overlapping windows
 for each class, so that an item fits into a window at most four times its size.
 There it shares each of 64 minima with a probability of a quarter or more
-(0.18 for an item of which three quarters are left).
+(0.18 for an item of which three quarters are left). Items of up to eight shingles
+are too short for that and are looked up by shingles of their own: of those, a
+document may lack so few that any three of an item's hold one that it has.
 
 Documents are many and items few, so only minima that may belong to an item
 leave a document's task. A bitmap of fixed size tells them, however many items
@@ -15,6 +17,7 @@ confirmed by the exact share of the item's shingles in the whole document.
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Iterator
 
@@ -34,17 +37,27 @@ CONTAINED = 0.75
 #: An item at that share stays unseen with probability (1 - 0.176)**64 = 0.000004.
 MINIMA = 64
 SMALLEST = 16
+#: Items of so many shingles at most are found without minima.
+SHORT = 8
 
 _FACTORS = mix(np.arange(1, MINIMA + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def size_class(n: int) -> int:
-    """Number of shingles that items of this class have at most."""
-    return max(SMALLEST, 1 << (max(n, 1) - 1).bit_length())
+    """Number of shingles that items of this class have at most; 0 for short items."""
+    return 0 if n <= SHORT else max(SMALLEST, 1 << (max(n, 1) - 1).bit_length())
 
 
 def _marks(minima: np.ndarray, turn: int, size: int) -> np.ndarray:
-    return mix(minima + np.uint64(turn * 1_000_003 + size.bit_length()))
+    return mix(np.atleast_1d(minima) + np.uint64(turn * 1_000_003 + size.bit_length()))
+
+
+def _item_marks(shingles: np.ndarray) -> np.ndarray:
+    """What a document must share with an item of these distinct shingles to be compared with it."""
+    n = len(shingles)
+    if n <= SHORT:
+        return _marks(shingles[:n - math.ceil(CONTAINED * n) + 1], MINIMA, 0) if n else shingles
+    return np.concatenate([_marks((shingles * f).min(), j, size_class(n)) for j, f in enumerate(_FACTORS)])
 
 
 def _items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,8 +67,7 @@ def _items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, at = shingles(found, SHINGLE_WORDS)
         borders = np.searchsorted(found.text[at], np.arange(batch.num_rows + 1))
         sets = [np.unique(hashes[a:b]) for a, b in zip(borders, borders[1:])]
-        marks = [[int(_marks((s * f).min(keepdims=True), j, size_class(len(s))).view(np.int64)[0]) for j, f in enumerate(_FACTORS)]
-                 if len(s) else [] for s in sets]
+        marks = [_item_marks(s).view(np.int64) for s in sets]
         yield pa.RecordBatch.from_arrays([
             batch.column(0), pa.array([size_class(len(s)) for s in sets], pa.int64()),
             pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())), pa.array(marks, pa.list_(pa.int64()))],
@@ -69,15 +81,17 @@ def _search(item_marks, item_shingles, sizes: list[int]):
         for batch in pieces(batches, 1):
             found = words(batch.column(1))
             hashes, at = shingles(found, SHINGLE_WORDS)
-            if not len(hashes) or not sizes:
+            if not len(hashes):
                 continue
             text = found.text[at]
+            short = _marks(hashes, MINIMA, 0)
+            hit = np.flatnonzero(may_hold(marked, short))
+            seen_text, seen_mark = [text[hit]], [short[hit]]
             first = np.searchsorted(text, text)
             place = np.arange(len(text)) - first
             steps = np.flatnonzero(place % SMALLEST == 0)  # a document's windows start at its beginning
             owner, step = text[steps], place[steps] // SMALLEST
-            seen_text, seen_mark = [], []
-            for turn, factor in enumerate(_FACTORS):
+            for turn, factor in enumerate(_FACTORS if sizes else ()):
                 low = np.minimum.reduceat(hashes * factor, steps)
                 for size in sizes:
                     blocks = np.flatnonzero(step % (size // SMALLEST) == 0)
@@ -120,7 +134,7 @@ def contained_items(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", i
     named = items.select(F.col(item_id).alias("item_id"), F.col(text).alias("text")).where("item_id is not null").distinct()
     kind = named.schema["item_id"].dataType.simpleString()
     listed = named.mapInArrow(_items, f"item_id {kind}, size long, shingles array<long>, marks array<long>").where("size(shingles) > 0").checkpoint()
-    sizes = sorted(r.size for r in listed.select("size").distinct().collect())  # one for each doubling
+    sizes = sorted(r.size for r in listed.select("size").where("size > 0").distinct().collect())  # one for each doubling
     marked = bitmap(listed.select(F.explode("marks").alias("key")))
     shingled = bitmap(listed.select(F.explode("shingles").alias("key")))
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).where("doc_id is not null")

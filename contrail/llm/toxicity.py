@@ -18,15 +18,14 @@ from pyspark.sql import functions as F
 
 from contrail.llm.rows import fields_of, pieces, with_fields
 from contrail.llm.sampling import labelled_sample
-from contrail.llm.words import mix, prefix_hashes, span_hashes, text_bytes, words
+from contrail.llm.words import Words, mix, prefix_hashes, span_hashes, text_bytes, words
 
 #: A word is evidence if it stands in so many different sentences of toxic documents ...
 LEAST_SENTENCES = 8
 #: ... and so many times more often there than in other documents.
 LEAST_RATIO = 8.0
-MOST_WORDS = 2_000
-#: Words that begin alike count as one, whatever their endings.
-STEM_BYTES = 6
+#: Words whose first characters are alike count as one, whatever their endings.
+STEM_CHARACTERS = 6
 
 _PUNCTUATION = np.zeros(256, bool)
 _PUNCTUATION[[c for c in range(33, 127) if not chr(c).isalnum()]] = True
@@ -34,6 +33,12 @@ _STOP = np.zeros(256, bool)
 _STOP[[ord(c) for c in ".!?"]] = True
 
 
+#: First and last characters of the scripts that are written without spaces: Thai and Lao, Burmese, Khmer, kana, ideographs.
+_UNSPACED = [("\u0e00", "\u0eff"), ("\u1000", "\u109f"), ("\u1780", "\u17ff"), ("\u3040", "\u30ff"), ("\u3400", "\u9fff"), ("\uf900", "\ufaff"), ("\U00020000", "\U0003ffff")]
+#: Full stop, exclamation and question mark of East Asian texts.
+_WIDE_STOPS = "\u3002\uff01\uff1f"
+
+
 class Model(NamedTuple):
     words: np.ndarray    # hashes, ascending
     weights: np.ndarray  # one for each word
@@ -49,24 +54,63 @@ class Sentences(NamedTuple):
     end: np.ndarray
 
 
+def _code_points(data: np.ndarray, lead: np.ndarray) -> np.ndarray:
+    """The first three bytes of each character as a number, which orders characters as their code points do."""
+    padded = np.append(data, np.zeros(3, np.uint8)).astype(np.int32)
+    return padded[lead] << 16 | padded[lead + 1] << 8 | padded[lead + 2]
+
+
+def _as_number(character: str) -> int:
+    return int.from_bytes(character.encode()[:3], "big")
+
+
+def _units(data: np.ndarray, found: Words, lead: np.ndarray, code: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(start, end, text) of each word; where a script has no spaces, of each pair of neighbouring characters."""
+    unspaced = np.zeros(len(lead), bool)
+    for first, last in _UNSPACED:
+        unspaced |= (code >= _as_number(first)) & (code <= _as_number(last))
+    if not unspaced.any():
+        return found.start, found.end, found.text
+    word = np.searchsorted(found.start, lead, side="right") - 1
+    split = np.zeros(len(found.start), bool)
+    split[word[unspaced]] = True
+    inside = np.flatnonzero((word >= 0) & split[word] & (lead < found.end[word]))
+    start, end, word, unspaced = lead[inside], np.append(lead[1:], len(data))[inside], word[inside], unspaced[inside]
+    same = (word[1:] == word[:-1]) & (unspaced[1:] == unspaced[:-1])  # as the next character
+    first, last = np.flatnonzero(np.append(True, ~same)), np.flatnonzero(np.append(~same, True))
+    runs = ~unspaced[first] | (first == last)
+    pairs = np.flatnonzero(same & unspaced[1:])
+    starts = np.concatenate([found.start[~split], start[first[runs]], start[pairs]])
+    ends = np.concatenate([found.end[~split], end[last[runs]], end[pairs + 1]])
+    texts = np.concatenate([found.text[~split], found.text[word[first[runs]]], found.text[word[pairs]]])
+    order = np.argsort(starts, kind="stable")
+    return starts[order], ends[order], texts[order]
+
+
 def sentences(column: pa.Array) -> Sentences:
     """Words by sentence; one ends with a full stop, question or exclamation mark or with the line."""
     data, _ = text_bytes(column)
     found = words(column)
-    start, end = found.start.copy(), found.end.copy()
-    if not len(start):
+    if not len(found.start):
         none = np.zeros(0, np.int64)
         return Sentences(found.hashes, none, none, none, none)
+    lead = np.flatnonzero((data & 0xC0) != 0x80)
+    code = _code_points(data, lead)
+    whole_start, whole_end, text = _units(data, found, lead, code)
+    start, end = whole_start.copy(), whole_end.copy()
     for _ in range(3):
         end -= (end - start > 1) & _PUNCTUATION[data[end - 1]]
         start += (end - start > 1) & _PUNCTUATION[data[start]]
-    lines = np.cumsum(data == 10)
+    breaks = data == 10
+    breaks[lead[np.isin(code, [_as_number(c) for c in _WIDE_STOPS])]] = True
+    lines = np.cumsum(breaks)
     new = np.ones(len(start), bool)
-    new[1:] = (found.text[1:] != found.text[:-1]) | _STOP[data[found.end[:-1] - 1]] | (lines[found.start[1:]] != lines[found.start[:-1]])
+    new[1:] = (text[1:] != text[:-1]) | _STOP[data[whole_end[:-1] - 1]] | (lines[whole_start[1:]] != lines[whole_start[:-1]])
     first = np.flatnonzero(new)
     last = np.append(first[1:], len(start)) - 1
-    end = np.minimum(end, start + STEM_BYTES)
-    return Sentences(span_hashes(prefix_hashes(data), start, end), np.cumsum(new) - 1, found.text[first], found.start[first], found.end[last])
+    borders = np.append(lead, np.full(STEM_CHARACTERS, len(data)))
+    end = np.minimum(end, borders[np.searchsorted(lead, start) + STEM_CHARACTERS])
+    return Sentences(span_hashes(prefix_hashes(data), start, end), np.cumsum(new) - 1, text[first], whole_start[first], whole_end[last])
 
 
 def fit(texts: Iterator[tuple[pa.Array, np.ndarray]]) -> Model:
@@ -100,7 +144,6 @@ def fit(texts: Iterator[tuple[pa.Array, np.ndarray]]) -> Model:
     outside = np.where(others[at] == names, counts[at], 0) if len(others) else np.zeros(len(names))
     ratio = (inside + 0.5) / (n_inside + 1) / ((outside + 0.5) / (n_outside + 1))
     chosen = np.flatnonzero((inside >= LEAST_SENTENCES) & (ratio >= LEAST_RATIO))
-    chosen = np.sort(chosen[np.argsort(-(inside * np.log(ratio))[chosen], kind="stable")[:MOST_WORDS]])
     return _fit_weights(table, names[chosen], np.log(ratio[chosen]), y)
 
 

@@ -32,3 +32,12 @@ def test_like_comparing_all(spark):
     assert clean == ({*docs} - {d for d, _ in expected}) | {None}
     assert decontamination.without_benchmark(table, benchmark.limit(0)).count() == len(docs) + 2
     assert decontamination.contained_items(table.limit(0), benchmark).count() == 0
+
+
+def test_every_short_item_is_found_in_long_documents(spark):
+    rng = random.Random(5)
+    items = [rng.choices(WORDS, k=5 + i % 8) for i in range(600)]
+    docs = [" ".join(rng.choices(WORDS, k=rng.randrange(40)) + item[:len(item) - (len(item) > 7)] + rng.choices(WORDS, k=60)) for item in items]
+    found = decontamination.contained_items(spark.createDataFrame(enumerate(docs), "doc_id long, text string"),
+                                            spark.createDataFrame(enumerate(map(" ".join, items)), "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i in range(600)}

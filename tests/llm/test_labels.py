@@ -70,3 +70,16 @@ def test_best_path_like_trying_all():
 def test_sentences_end_at_stops_and_lines():
     s = toxicity.sentences(pa.array(["One two. Three\nfour", "Five"]))
     assert np.bincount(s.sentence).tolist() == [2, 1, 1, 1] and s.text.tolist() == [0, 0, 0, 1]
+
+
+def test_toxic_texts_without_spaces():
+    rng = random.Random(7)
+    letters = [chr(0x4e00 + i) for i in range(300)]
+    texts = ["".join(rng.choices(letters, k=30)) + "。" + "".join(rng.choices(letters, k=30)) for _ in range(400)]
+    texts = [t[:40] + "鬼龍" + t[40:] if i % 2 else t for i, t in enumerate(texts)]  # a made-up insult
+    labels = np.arange(400) % 2
+    model = toxicity.fit(iter([(pa.array(texts[:300]), labels[:300])]))
+    scores, s, by_sentence = toxicity.score_texts(pa.array(texts[300:]), model)
+    assert ((scores >= 0.5) == labels[300:]).all() and len(by_sentence) == 200
+    s = toxicity.sentences(pa.array(["abc天地人x。 мирмирмир мирмирное", "地"]))
+    assert s.text.tolist() == [0, 0, 1] and np.bincount(s.sentence).tolist() == [4, 2, 1] and s.word[4] == s.word[5]
