@@ -16,6 +16,7 @@ from pyspark.sql.window import Window
 from contrail import schemas
 from contrail.functions import canonical_json, path_value
 from contrail.operators.core import bounded_broadcast, latest_per_key
+from contrail.session import checkpoint_root
 
 CHANGE_ADDED = "ADDED"
 CHANGE_REMOVED = "REMOVED"
@@ -38,6 +39,14 @@ def detected_ts(path: Column | str) -> Column:
     return path_value(path, "ts").try_cast("timestamp_ntz")
 
 
+def is_document(content: Column | str) -> Column:
+    """Whether a text is one valid JSON object, and nothing else, that names no key twice in one object."""
+    text = F.col(content) if isinstance(content, str) else content
+    # its own hash, which no text can hold, must follow it as the next element of an array
+    follows = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), F.md5(text), F.lit('"]'))), "$[1]", "string")
+    return F.coalesce(text.rlike(r"^[ \t\r\n]*\{") & (follows == F.md5(text)), F.lit(False))
+
+
 def _document(content: Column | str) -> Column:
     c = F.col(content) if isinstance(content, str) else content
     return F.from_json(c, schemas.CATALOG_DOCUMENT)
@@ -107,10 +116,11 @@ def latest_versions(versions: DataFrame, n: int = 2) -> DataFrame:
     """The ``n`` newest versions by effective date, then detection time, numbered ``rn``.
 
     Planned as a global top-k (each task keeps its own ``n`` best rows), so
-    only ``n`` rows per task reach the final merge.
+    only ``n`` rows per task reach the final merge. Where versions tie, the
+    greatest file name comes first.
     """
-    top = versions.orderBy(*_version_order(), F.col("filename").asc()).limit(n)
-    w = Window.orderBy(*_version_order(), F.col("filename").asc())
+    top = versions.orderBy(*_version_order(), F.col("filename").desc()).limit(n)
+    w = Window.orderBy(*_version_order(), F.col("filename").desc())
     return top.withColumn("rn", F.row_number().over(w).cast("int"))
 
 
@@ -252,53 +262,45 @@ def catalog_reverts(versions: DataFrame) -> DataFrame:
     )
 
 
-def _key_path_walker():
-    """Build the key-path function as a closure, so Python workers receive it
-    by value and need no access to this package."""
-    import json
-
-    def key_paths(text: str) -> list[str]:
-        out: set[str] = set()
-
-        def walk(value, prefix: str) -> None:
-            if isinstance(value, dict):
-                for key, child in value.items():
-                    path = f"{prefix}.{key}" if prefix else key
-                    out.add(path)
-                    walk(child, path)
-            elif isinstance(value, list):
-                for child in value:
-                    walk(child, prefix + "[]")
-
-        try:
-            walk(json.loads(text), "")
-        except (TypeError, ValueError):
-            return []
-        return sorted(out)
+#: Levels of nesting that one pass over the documents follows; deeper ones take another.
+LEVELS = 12
 
-    return key_paths
 
+def _one_level(values: DataFrame) -> DataFrame:
+    """Replace each ``value`` by what stands in it, adding a step to ``steps``; one without content becomes NULL."""
+    inside = values.sparkSession.tvf.variant_explode_outer(F.col("outside").outer())
+    step = F.when(F.col("key").isNotNull(), F.concat(F.lit("."), "key")).when(F.col("pos").isNotNull(), F.lit("[]"))
+    steps = F.when(step.isNull(), F.col("steps")).otherwise(F.concat("steps", F.array(step)))
+    return values.withColumnRenamed("value", "outside").lateralJoin(inside).select("upload", steps.alias("steps"), "value")
 
-json_key_paths = _key_path_walker()
-json_key_paths.__doc__ = "Every object-key path of a JSON document (``a.b``, array elements as ``[]``)."
 
+def first_uploads_of_paths(docs: DataFrame) -> DataFrame:
+    """(path, file_path, detected_ts): every key path (``a.b``, array elements as ``[]``) and the first upload that has it.
 
-def document_paths(docs: DataFrame) -> DataFrame:
-    """``(file_path, path)`` for every key path of every document.
-
-    The recursive walk over a document of unknown depth runs in Arrow batches
-    inside the tasks that read the documents; everything after it is Spark.
+    Documents are taken apart level by level until nothing is nested. Only the
+    first upload of each distinct path leaves a task. A document that is no valid
+    JSON has no paths; the observed metric ``catalog_documents`` counts those.
     """
-    key_paths = _key_path_walker()
-
-    def paths_of_batches(batches):
-        import pandas as pd
-
-        for batch in batches:
-            rows = [(fp, p) for fp, text in zip(batch["file_path"], batch["content"]) for p in key_paths(text)]
-            yield pd.DataFrame(rows, columns=["file_path", "path"])
-
-    return docs.select("file_path", "content").mapInPandas(paths_of_batches, "file_path STRING, path STRING")
+    checkpoint_root(docs.sparkSession)
+    upload = F.struct(*[o.alias(f"o{i}") for i, o in enumerate(_upload_order())])
+    values = docs.select("file_path", detected_ts("file_path").alias("detected_ts"), F.try_parse_json("content").alias("value"))
+    values = values.observe("catalog_documents", F.count("*").alias("documents"), F.count_if(F.col("value").isNull()).alias("unparsed"))
+    values = values.select(upload.alias("upload"), F.array().cast("array<string>").alias("steps"), "value")
+    found = None
+    while True:
+        for _ in range(LEVELS):
+            values = _one_level(values)
+        seen = values.groupBy("steps").agg(F.min("upload").alias("upload"), F.count("value").alias("deeper")).checkpoint()
+        found = seen if found is None else found.union(seen)
+        if seen.where("deeper > 0").isEmpty():
+            break
+        values = values.where("value IS NOT NULL").checkpoint()
+    # each path stands for all paths that lead to it
+    above = found.select("upload", F.explode(F.transform(F.sequence(F.lit(0), F.size("steps")), lambda n: F.slice("steps", F.lit(1), n))).alias("steps"))
+    keys = above.where(F.try_element_at("steps", F.lit(-1)).startswith("."))
+    path = F.regexp_replace(F.array_join("steps", ""), r"^\.", "")
+    first = keys.groupBy(path.alias("path")).agg(F.min("upload").alias("upload"))
+    return first.select("path", F.col("upload.o2").alias("file_path"), F.col("upload.o1").alias("detected_ts"))
 
 
 def schema_drift(docs: DataFrame, known_paths: DataFrame | None = None) -> DataFrame:
@@ -308,8 +310,7 @@ def schema_drift(docs: DataFrame, known_paths: DataFrame | None = None) -> DataF
     first upload has are dropped. ``known_paths`` (a ``path`` column, such as
     paths already reviewed) are left out as well.
     """
-    uploads = document_paths(docs).withColumn("detected_ts", detected_ts("file_path"))
-    first_seen = latest_per_key(uploads, ["path"], _upload_order(), payload=["file_path", "detected_ts"], largest=False)
+    first_seen = first_uploads_of_paths(docs)
     files = docs.select("file_path", detected_ts("file_path").alias("detected_ts"))
     first = files.agg(F.min(F.struct(*[o.alias(f"o{i}") for i, o in enumerate(_upload_order())])).alias("first")).first().first
     drift = first_seen.where(F.lit(False) if first is None else F.col("file_path") != F.lit(first[-1]))

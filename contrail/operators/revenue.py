@@ -482,6 +482,21 @@ def fx_rate_gaps(rates: DataFrame, fx_monthly: DataFrame) -> DataFrame:
 MOVEMENTS = ("new_mrr", "reactivated_mrr", "expansion_mrr", "contraction_mrr", "churned_mrr")
 
 
+def paying(payments: DataFrame) -> DataFrame:
+    """Successful renewals of a known subscription, currency and month that bring revenue."""
+    return payments.where(F.col("subscription_id").isNotNull() & F.col("currency_native").isNotNull()
+                          & F.col("recognition_month").isNotNull() & (F.col("mrr_native") > 0))
+
+
+def covered_months(paid: DataFrame) -> DataFrame:
+    """Each payment once for every ``month`` that it covers."""
+    month = F.col("recognition_month")
+    length = F.when(F.col("billing_period") == "QUARTERLY", 3).when(F.col("billing_period") == "ANNUAL", 12).otherwise(1)
+    following = F.add_months(month, length)
+    last = F.when(F.trunc("quota_to_date", "month") == following, following).otherwise(F.add_months(month, length - 1))
+    return paid.withColumn("month", F.explode(F.sequence(month, last, F.expr("INTERVAL 1 MONTH"))))
+
+
 def mrr_movements_monthly(payments: DataFrame) -> DataFrame:
     """How subscriptions move monthly recurring revenue from one month to the next, per currency.
 
@@ -490,11 +505,8 @@ def mrr_movements_monthly(payments: DataFrame) -> DataFrame:
     after if its quota ends there; the latest payment that covers a month counts.
     """
     month = F.col("recognition_month")
-    paid = payments.where(F.col("subscription_id").isNotNull() & F.col("currency_native").isNotNull() & month.isNotNull() & (F.col("mrr_native") > 0))
-    length = F.when(F.col("billing_period") == "QUARTERLY", 3).when(F.col("billing_period") == "ANNUAL", 12).otherwise(1)
-    following = F.add_months(month, length)
-    last = F.when(F.trunc("quota_to_date", "month") == following, following).otherwise(F.add_months(month, length - 1))
-    covered = paid.withColumn("month", F.explode(F.sequence(month, last, F.expr("INTERVAL 1 MONTH"))))
+    paid = paying(payments)
+    covered = covered_months(paid)
     key = ["subscription_id", "currency_native", "month"]
     worth = latest_per_key(covered, key, [F.col(c) for c in ("recognition_month", "event_ts_utc", "file_name", "mrr_native")], payload=["mrr_native"])
     none = F.lit(0).cast("decimal(18,6)")
@@ -509,3 +521,21 @@ def mrr_movements_monthly(payments: DataFrame) -> DataFrame:
     total = {"opening_mrr": before, **dict(zip(MOVEMENTS, amounts)), "closing_mrr": now}
     return (steps.join(F.broadcast(span), F.col("month").between(F.col("start"), F.col("end"))).groupBy("currency_native", "month")
             .agg(*(F.coalesce(F.sum(v), F.lit(0)).cast("decimal(38,6)").alias(k) for k, v in total.items())))
+
+
+def subscription_retention(payments: DataFrame) -> DataFrame:
+    """How many subscriptions of each starting month are still paid for in every later month.
+
+    ``payments`` are as for :func:`mrr_movements_monthly`. A subscription starts in
+    the first month that a payment covers; one that lapsed and came back counts
+    again. Every month up to the last recognition month has a row.
+    """
+    held = covered_months(paying(payments)).groupBy("subscription_id").agg(F.collect_set("month").alias("months"), F.max("recognition_month").alias("latest"))
+    active = (held.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"), "latest")
+              .groupBy("cohort_month", "month").agg(F.count("*").alias("active"), F.max("latest").alias("latest")))
+    cohorts = active.groupBy("cohort_month").agg(F.map_from_entries(F.collect_list(F.struct("month", "active"))).alias("by_month"), F.max("latest").alias("latest"))
+    end = F.max("latest").over(Window.partitionBy(F.lit(0)))  # one row per cohort
+    months = cohorts.withColumn("end", end).withColumn("month", F.explode(F.sequence("cohort_month", "end", F.expr("INTERVAL 1 MONTH"))))
+    size, left = F.try_element_at("by_month", F.col("cohort_month")), F.coalesce(F.try_element_at("by_month", F.col("month")), F.lit(0).cast("long"))
+    since = F.months_between("month", "cohort_month").cast("int")
+    return months.select("cohort_month", "month", since.alias("months_since"), size.alias("subscriptions"), left.alias("active"), (left / size).alias("retention"))

@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from contrail.operators import catalog as ops
-from contrail.session import checkpoint_root
-from contrail.sources import read_table
+from contrail.session import checkpoint_root, work_dir
+from contrail.sources import TableStore, publish_view, read_table, read_uploads
 
 
 def catalog_files(spark: SparkSession, root: str) -> DataFrame:
@@ -95,3 +95,32 @@ def record_new_snapshots(spark: SparkSession, docs: DataFrame, history: str) ->
     fresh = ops.new_snapshots(docs, read_history(spark, history)).checkpoint()
     fresh.write.mode("append").parquet(history)
     return fresh
+
+
+def build_catalog(spark: SparkSession, folder: str, target: str, currency_codes: DataFrame) -> DataFrame:
+    """Build all catalog tables and views into ``target`` from the snapshot files that lie in ``folder`` by then.
+
+    Files that are no valid documents go into ``catalog_quarantine`` and don't stop
+    the build. The small files are read once and kept in the work folder, since
+    three tables are made from them. Views show the new build only when all of it
+    succeeded. Returns ``(model, kind, rows, failures)``, with the failed checks of
+    each model.
+    """
+    uploads = read_uploads(spark, folder).withColumn("intact", ops.is_document("content"))
+    read = work_dir(spark, "catalog_uploads")
+    uploads.write.partitionBy("intact").parquet(read)
+    uploads = spark.read.schema(uploads.schema).parquet(read)
+    docs, store = uploads.where("intact").drop("intact"), TableStore(spark, target)
+    models = {"catalog_quarantine": store.write("catalog_quarantine", uploads.where("NOT intact").drop("intact")),
+              "catalog_versions": store.write("catalog_versions", ops.catalog_versions(docs)),
+              "catalog_items": store.write("catalog_items", ops.catalog_items(docs))}
+    models["catalog_prices"] = store.write("catalog_prices", ops.catalog_prices(models["catalog_items"]))
+    views = {"current_catalog": ops.current_catalog(models["catalog_versions"]),
+             "catalog_price_diff": ops.catalog_price_diff(models["catalog_versions"], models["catalog_prices"])}
+    checks = {r.check_name: r.failures for r in ops.catalog_checks(models["catalog_items"], models["catalog_prices"], currency_codes).collect()}  # three rows
+    failures = {"catalog_items": checks["not_null"] + checks["unique"], "catalog_prices": checks["accepted_currency"]}
+    rows = [(name, "view" if name in views else "table", df.count(), failures.get(name, 0)) for name, df in (models | views).items()]
+    store.publish()
+    for name, view in views.items():
+        publish_view(view, name)
+    return spark.createDataFrame(rows, "model STRING, kind STRING, rows BIGINT, failures BIGINT")

@@ -218,6 +218,11 @@ def mrr_movements_monthly(spark: SparkSession, root: str) -> DataFrame:
     return ops.mrr_movements_monthly(_paid_renewals(spark, root))
 
 
+def subscription_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Of the subscriptions that started in a month, how many are still paid for in each later one."""
+    return ops.subscription_retention(_paid_renewals(spark, root))
+
+
 def billed_price_vs_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Renewals whose amount is not a price of the catalog in force when they are recognised."""
     return catalog_ops.billed_price_check(_paid_renewals(spark, root), read_table(spark, root, "catalog_files"))

@@ -6,11 +6,13 @@ replaces its table in full; earlier versions stay until their owner removes them
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators import bookings as booking_ops
 from contrail.operators import catalog as catalog_ops
+from contrail.operators import cleaning, client_reports
 from contrail.plans import bookings, build, catalog, revenue
 from contrail.session import checkpoint_root, work_dir
 from contrail.sources import write_table
@@ -92,3 +94,24 @@ def booking_entities(spark: SparkSession, root: str) -> DataFrame:
     entities = booking_ops.booking_entities(bookings.stage_bookings(spark, root))
     stored = {name: _replaced(entities[name], name) for name in ("booking", "passenger", "segment")}
     return booking_ops.booking_completeness(entities | stored)
+
+
+def clean_bookings(spark: SparkSession, root: str) -> DataFrame:
+    """The clean booking table; rows that lack a required value are stored as ``rejected_bookings``."""
+    rows = cleaning.clean_bookings(bookings.amadeus_lines(spark, root), bookings.sabre_lines(spark, root), bookings.vueling_docs(spark, root))
+    rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _replaced(rows.where(F.size("missing") > 0), "rejected_bookings")
+        return _replaced(rows.where(F.size("missing") == 0).drop("missing"), "clean_bookings")
+    finally:
+        rows.unpersist()
+
+
+def client_exports(spark: SparkSession, root: str) -> DataFrame:
+    """Each client's renewals and monthly revenue in a folder of its own; returns how many rows of each it holds."""
+    fact = revenue.mrr_fact_frame(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        exports = client_reports.write_exports(revenue.stage_clients(spark, root), fact, f"{checkpoint_root(spark)}/tables/client_exports")
+    finally:
+        fact.unpersist()
+    return client_reports.exported_rows(spark, exports)

@@ -7,6 +7,7 @@ lines and whole-file catalog snapshots. Stored tables are Parquet.
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
 
@@ -105,6 +106,23 @@ def read_snapshots(spark: SparkSession, path: str, relative_to: str | None = Non
                      F.col("value").alias("content"))
 
 
+def _decoded(text: Column) -> Column:
+    """Percent-encoded text as it was; text that isn't encoded validly stays."""
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+
+
+def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """Read one whole document per file as ``(file_path, content)``, with paths below ``folder`` as they were uploaded.
+
+    Where a path holds characters that a file system or Spark doesn't take as they
+    are, such as a leading underscore, its name on disk has them percent-encoded.
+    Spark passes over files without a single byte.
+    """
+    files = spark.read.option("recursiveFileLookup", True).text(folder, wholetext=True)
+    path, base = _decoded(F.col("_metadata.file_path")), F.lit(re.sub("^[a-z0-9]+:/*", "/", folder.rstrip("/")) + "/")
+    return files.select(_decoded(F.substring(path, F.instr(path, base) + F.length(base), F.length(path))).alias("file_path"), F.col("value").alias("content"))
+
+
 def register_source(spark: SparkSession, name: str, path: str, fmt: str, schema: str,
                     **options: str) -> DataFrame:
     """Expose a folder as the named table ``name`` with a declared schema.
@@ -126,7 +144,7 @@ def _ddl_schema(spark: SparkSession, ddl: str):
     return spark.createDataFrame([], ddl).schema
 
 
-def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> str:
+def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), fmt: str = "parquet") -> str:
     """Replace the table at ``path`` in full, without deleting anything.
 
     The rows go into a new version folder ``path/v=<version>``; once written,
@@ -139,7 +157,7 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
+    writer.format(fmt).save(target)
     df.sparkSession.createDataFrame([(version,)], "version STRING").coalesce(1).write.mode("append").json(
         f"{path.rstrip('/')}/_versions")
     return target

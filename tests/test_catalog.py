@@ -2,6 +2,8 @@
 
 import hashlib
 import json
+import os
+import re
 from collections import Counter
 from datetime import datetime
 from decimal import Decimal, InvalidOperation
@@ -11,6 +13,7 @@ import pytest
 
 from contrail.operators import catalog as ops
 from contrail.plans import catalog as jobs
+from contrail.sources import TableStore
 
 SCALES = ["sf0.001", "sf0.01", "odd", "sf0.1"]
 
@@ -139,6 +142,24 @@ def test_new_snapshots_and_reverts(spark, data_dir, scale):
     assert got_reverts == reverts
 
 
+def key_paths(text):
+    """All key paths of a JSON document, by walking through it."""
+    found = set()
+
+    def walk(value, prefix):
+        for key, child in value.items() if isinstance(value, dict) else ():
+            found.add(prefix + key)
+            walk(child, f"{prefix}{key}.")
+        for child in value if isinstance(value, list) else ():
+            walk(child, re.sub(r"\.$", "", prefix) + "[].")
+
+    try:
+        walk(json.loads(text or ""), "")
+    except ValueError:
+        return set()
+    return found
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_schema_drift(spark, data_dir, scale):
     root = f"{data_dir}/{scale}"
@@ -146,17 +167,49 @@ def test_schema_drift(spark, data_dir, scale):
     ordered = sorted(zip(files.file_path, files.content), key=lambda pc: order_key(pc[0]))
     first = {}
     for path, text in ordered:
-        for p in ops.json_key_paths(text):
+        for p in key_paths(text):
             first.setdefault(p, path)
     expected = {(p, f) for p, f in first.items() if f != ordered[0][0]}
     got = {(r.path, r.first_file) for r in jobs.catalog_schema_drift(spark, root).collect()}
     assert got == expected
 
 
-def test_json_key_paths():
-    doc = '{"a": 1, "b": {"c": [1, {"d": null}], "e": []}, "f": [[{"g": 2}]]}'
-    assert ops.json_key_paths(doc) == ["a", "b", "b.c", "b.c[].d", "b.e", "f", "f[][].g"]
-    assert ops.json_key_paths("not json") == []
+def test_paths_of_deep_and_odd_documents(spark, monkeypatch):
+    monkeypatch.setattr(ops, "LEVELS", 2)  # so that several passes are needed
+    texts = ['{"a": 1}', '{"a": {"b": 1}, "b": {"c": [1, {"d": null}], "e": []}, "f": [[{"g": 2}]], "A": {"": {"x.y": {}}}}', "not json", None, "[{}]", '{"f": [[[[[{"z": 1}]]]]]}']
+    docs = spark.createDataFrame([(f"ts=2024-01-0{i + 1}/x", t) for i, t in enumerate(texts)], "file_path STRING, content STRING")
+    first = {}
+    for row in docs.collect():
+        for path in key_paths(row.content):
+            first.setdefault(path, row.file_path)
+    assert {(r.path, r.file_path) for r in ops.first_uploads_of_paths(docs).collect()} == set(first.items()) and len(first) == 12
+    assert "Python" not in ops.schema_drift(docs)._jdf.queryExecution().executedPlan().toString()
+
+
+def write_file(path, text):
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with open(path, "w", newline="") as f:
+        f.write(text)
+
+
+def test_build_takes_new_files_and_quarantines_broken_ones(spark, scratch):
+    document = {"type": "T", "effectiveDate": "2024-01-01", "items": [{"name": "A", "phases": [{"billingPeriod": "M", "recurringPrice": {"prices": ["EUR 1.00", "XXX 2.00"]}}]}]}
+    broken = ['{"a": 1} x', '{"a": 1}, {"a": 1}', '[{"a": 1}]', '{"a": {"b": 1, "b": 2}}', " ", '{"a": 1']  # made up to fail
+    write_file(f"{scratch}/in/ts=2024-01-01/one two+3.json", json.dumps(document) + "\n")
+    write_file(f"{scratch}/in/ts=2024-01-01/%5Fhidden%25.json", json.dumps(document, indent=1))
+    for i, text in enumerate(broken):
+        write_file(f"{scratch}/in/broken/{i}.json", text)
+    codes = spark.createDataFrame([("EUR",)], "code STRING")
+    rows = {r.model: (r.kind, r.rows, r.failures) for r in jobs.build_catalog(spark, f"{scratch}/in", f"{scratch}/out", codes).collect()}
+    assert rows == {"catalog_quarantine": ("table", 6, 0), "catalog_versions": ("table", 2, 0), "catalog_items": ("table", 2, 1), "catalog_prices": ("table", 4, 2),
+                    "current_catalog": ("view", 1, 0), "catalog_price_diff": ("view", 8, 0)}
+    store = TableStore(spark, f"{scratch}/out")
+    assert {r.filename for r in store.read("catalog_versions").collect()} == {"ts=2024-01-01/one two+3.json", "ts=2024-01-01/_hidden%.json"}
+    assert {(r.file_path, r.content) for r in store.read("catalog_quarantine").collect()} == {(f"broken/{i}.json", t) for i, t in enumerate(broken)}
+    assert spark.table("current_catalog").first().filename == "ts=2024-01-01/one two+3.json"
+    write_file(f"{scratch}/in/new.json", json.dumps(document | {"effectiveDate": "2024-02-01"}))
+    rows = {r.model: r.rows for r in jobs.build_catalog(spark, f"{scratch}/in", f"{scratch}/out", codes).collect()}
+    assert rows["catalog_versions"] == 3 and spark.table("current_catalog").first().filename == "new.json"
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
