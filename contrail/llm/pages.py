@@ -12,10 +12,12 @@ forms and so on) are left out before.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import blake2b
 from html import unescape
+from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -46,7 +48,7 @@ _INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "da
 _OTHER = {"nav", "footer", "aside", "form", "menu", "dialog", "head", "svg", "math", "object", "audio", "video", "canvas", "button", "select", "datalist", "map"}
 #: Those of them that may stand inside a paragraph.
 _IN_TEXT = {"svg", "math", "object", "audio", "video", "canvas", "button", "select", "datalist", "map"}
-#: Classes, ids and roles that say the same, alone or after each other (``cookie-notice``).
+#: Classes, ids and roles that say the same, alone or with other words (``comments-area``).
 _OTHER_NAMES = {
     "ad", "ads", "advert", "adverts", "advertisement", "advertising", "sponsor", "sponsored", "promo", "promotion",
     "nav", "navbar", "navigation", "menu", "breadcrumb", "breadcrumbs", "pagination", "pager", "toolbar", "skip",
@@ -54,8 +56,10 @@ _OTHER_NAMES = {
     "cookie", "cookies", "consent", "gdpr", "notice", "banner", "alert", "popup", "modal", "overlay", "newsletter", "subscribe", "signup",
     "comment", "comments", "disqus", "respond", "replies", "reply", "share", "sharing", "social", "search", "login", "form", "hidden",
 }
-#: Words that may stand before them (``top-menu``); any other word changes the meaning (``has-sidebar``).
-_PLACES = {"top", "bottom", "left", "right", "main", "site", "page", "mobile", "reader", "user", "header"}
+#: Words before them that say something else (``has-sidebar``, ``category-advertising``).
+_BUT = {"has", "no", "not", "with", "without", "category", "tag"}
+#: These count only as a whole name: ``hidden-print`` is shown, and an article may have a header.
+_WHOLE = {"hidden", "header"}
 #: An opening tag that ends an open element of these kinds.
 _ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 
@@ -63,7 +67,7 @@ _ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td
 class Node:
     """A block element with its blocks and texts in order."""
 
-    __slots__ = ("label", "children")
+    __slots__ = ("label", "children", "starts")
 
     def __init__(self, label: str) -> None:
         self.label, self.children = label, []
@@ -90,8 +94,7 @@ def _attributes(rest: str) -> tuple[str, frozenset[str], bool]:
             names.extend([w.lower() for w in _WORD.findall(token)] for token in "".join(values).split())
         elif name == "hidden":
             hidden = "".join(values).lower() != "false"
-    # a name counts as a whole: by its last word if all of them are known
-    said = frozenset(n[-1] for n in names if n and all(w in _OTHER_NAMES or w in _PLACES for w in n))
+    said = frozenset(w for n in names for i, w in enumerate(n) if (w not in _WHOLE or len(n) == 1 or n[:-1] in (["site"], ["page"])) and _BUT.isdisjoint(n[:i]))
     return ".".join(w for n in names for w in n), said, hidden
 
 
@@ -217,62 +220,81 @@ def texts(node: Node) -> list[str]:
     return out
 
 
-def number(node: Node) -> dict[tuple[int, int], int]:
-    """The place of each text below a node: (node, index among its children) -> number in page order."""
-    out, stack = {}, [(None, 0, node)]
+def number(root: Node) -> list[str]:
+    """All texts in page order; each node learns the number of the first text in each of its children."""
+    out, stack = [], [(None, root)]
     while stack:
-        parent, i, item = stack.pop()
+        parent, item = stack.pop()
+        if parent:
+            parent.starts.append(len(out))
         if isinstance(item, str):
-            out[id(parent), i] = len(out)
+            out.append(item)
         else:
-            stack.extend((item, j, child) for j, child in reversed(list(enumerate(item.children))))
+            item.starts = []
+            stack.extend((item, child) for child in reversed(item.children))
     return out
 
 
-def align(a: Node, b: Node, pairs: list[tuple[Node, int, Node, int]]) -> int:
-    """Simple tree matching: the number of paired nodes; adds the paired texts to ``pairs``."""
-    if a.label != b.label:
-        return 0
-    left, right = a.children, b.children
-    # equal beginnings and ends pair up as they are, which keeps the table small
-    score = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
-    below: dict[tuple[int, int], tuple[int, list]] = {}
-    for i, x in enumerate(left):
-        row, before = score[i + 1], score[i]
-        for j, y in enumerate(right):
-            if isinstance(x, str):
-                gain = 0 if not isinstance(y, str) else 3 if x == y else 1
-            elif isinstance(y, str) or x.label != y.label:
-                gain = 0
-            else:
-                inner: list = []
-                gain = align(x, y, inner)
-                below[i, j] = gain, inner
-            best = before[j] + gain
-            if before[j + 1] > best:
-                best = before[j + 1]
-            row[j + 1] = best if best > row[j] else row[j]
-    i, j = len(left), len(right)
-    while i and j:
-        if score[i][j] == score[i - 1][j]:
-            i -= 1
-        elif score[i][j] == score[i][j - 1]:
-            j -= 1
-        else:
-            i, j = i - 1, j - 1
-            if isinstance(left[i], str):
-                pairs.append((a, i, b, j))
-            else:
-                pairs.extend(below[i, j][1])
-    return score[-1][-1] + 1
+def _equal_texts(page: list[str], reference: list[str]) -> list[tuple[int, int]]:
+    """Equal texts that may stand at the same place.
+
+    Of a text that both repeat often, the places that have the same number counted
+    from the beginning or from the end.
+    """
+    places: dict[str, tuple[list[int], list[int]]] = {}
+    for side, blocks in enumerate((page, reference)):
+        for i, text in enumerate(blocks):
+            places.setdefault(text, ([], []))[side].append(i)
+    return sorted({pair for own, other in places.values() for pair in (
+        product(own, other) if len(own) * len(other) <= 64 else (*zip(own, other), *zip(reversed(own), reversed(other))))})
+
+
+def _best_order(gains: dict[tuple[int, int], int]) -> set[tuple[int, int]]:
+    """Of weighted pairs of positions, those of the greatest sum that keep the order on both sides."""
+    best = [(0, None)] * (max(j for _, j in gains) + 2)  # a tree of maxima over the second positions
+    for i, j in sorted(gains, key=lambda pair: (pair[0], -pair[1])):
+        before, at = (0, None), j
+        while at:
+            before, at = max(before, best[at], key=lambda chain: chain[0]), at & (at - 1)
+        chain, at = (before[0] + gains[i, j], ((i, j), before[1])), j + 1
+        while at < len(best):
+            if best[at][0] < chain[0]:
+                best[at] = chain
+            at += at & -at
+    link, chosen, at = (0, None), set(), len(best) - 1
+    while at:
+        link, at = max(link, best[at], key=lambda chain: chain[0]), at & (at - 1)
+    link = link[1]
+    while link:
+        chosen.add(link[0])
+        link = link[1]
+    return chosen
 
 
 def shared_texts(page: Node, reference: Node) -> list[tuple[int, int]]:
-    """(number in the page, number in the reference) of texts that are equal and aligned."""
-    pairs: list = []
-    align(page, reference, pairs)
-    own, other = number(page), number(reference)
-    return [(own[id(a), i], other[id(b), j]) for a, i, b, j in pairs if a.children[i] == b.children[j]]
+    """(number in the page, number in the reference) of texts that are equal and aligned.
+
+    Simple tree matching from the root down: of two paired nodes, those children are
+    paired, in order, that have most equal texts in common. Children without any
+    can't add to the result and never meet, so long pages need no full table.
+    """
+    found, stack = [], [(page, reference, _equal_texts(number(page), number(reference)))]
+    while stack:
+        a, b, equal = stack.pop()
+        while len(a.children) == len(b.children) == 1 and isinstance(a.children[0], Node) and isinstance(b.children[0], Node) and a.children[0].label == b.children[0].label:
+            a, b = a.children[0], b.children[0]
+        inside: dict[tuple[int, int], list[tuple[int, int]]] = {}
+        for i, j in equal:
+            x, y = bisect_right(a.starts, i) - 1, bisect_right(b.starts, j) - 1
+            left, right = a.children[x], b.children[y]
+            if isinstance(left, str) == isinstance(right, str) and (isinstance(left, str) or left.label == right.label):
+                inside.setdefault((x, y), []).append((i, j))
+        for x, y in _best_order({pair: min(len(set(side)) for side in zip(*texts)) for pair, texts in inside.items()}) if inside else ():
+            if isinstance(a.children[x], str):
+                found.extend(inside[x, y])  # one pair
+            else:
+                stack.append((a.children[x], b.children[y], inside[x, y]))
+    return sorted(found)
 
 
 class _Parsed(dict):

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import time
 
 import pytest
 
@@ -42,6 +43,9 @@ def test_short_articles_lose_the_template_and_copies_stay(spark):
     ('<div style="overflow: hidden"><p>Text</p></div><div hidden>No</div>', ["Text"]),
     ('<div class="content has-sidebar"><p>Text</p></div><div class="no-comments">More</div><div class="box sidebar">No</div>', ["Text", "More"]),
     ('<form class="search">Go<main><p>Text</p></main><nav>No</nav></form>', ["Go", "Text"]),
+    *((f'<div class="{name}">No</div><p>Text', ["Text"]) for name in (
+        "comments-area", "comment-list", "ad-container", "ad-slot", "sidebar-left", "widget-area", "cookie-bar", "menu-main", "site-header")),
+    ('<div class="layout-with-sidebar hidden-print category-advertising">Text</div>', ["Text"]),
     ('<div id="comments"><article class="comment">No</article></div><p>Text', ["Text"]),
 ])
 def test_only_elements_that_say_so_are_left_out(html, kept):
@@ -60,6 +64,41 @@ def test_omitted_end_tags_end_what_is_left_out(html, kept):
     assert pages.texts(pages.parse(html)) == kept
 
 
+def best_alignment(a, b):
+    """Most equal texts in any pairing that keeps labels, parents and order, by trying all."""
+    if isinstance(a, str) or isinstance(b, str):
+        return int(a == b)
+    if a.label != b.label:
+        return 0
+    table = [[0] * (len(b.children) + 1) for _ in range(len(a.children) + 1)]
+    for i, x in enumerate(a.children):
+        for j, y in enumerate(b.children):
+            table[i + 1][j + 1] = max(table[i][j + 1], table[i + 1][j], table[i][j] + best_alignment(x, y))
+    return table[-1][-1]
+
+
+def test_alignment_like_trying_all():
+    rng = random.Random(8)
+    template = "<h1>Site</h1><div class=a><p>{}</p><p>Read on</p></div>{}<div class=b><ul><li>One<li>{}<li>Two</ul><p>Read on</p></div>"
+    most = paired = 0
+    for _ in range(300):
+        one, other = (pages.parse(template.format(*("".join(f"<p>{rng.choice('xyz')}{i}</p>" for i in range(rng.randrange(3))) for _ in range(3)))) for _ in range(2))
+        pairs = pages.shared_texts(one, other)
+        own, others = pages.texts(one), pages.texts(other)
+        assert all(own[i] == others[j] for i, j in pairs) and all(a[0] < b[0] and a[1] < b[1] for a, b in zip(pairs, pairs[1:]))
+        most, paired = most + best_alignment(one, other), paired + len(pairs)
+    assert 0.995 * most <= paired <= most  # a child is chosen by what it may share at most
+
+
+def test_deep_and_long_pages_are_aligned_quickly():
+    deep = [pages.parse("<div>" * 3000 + f"<p>Site</p><p>{n}</p>") for n in range(2)]
+    assert pages.shared_texts(*deep) == [(0, 0)]
+    long = [pages.parse("<p>Site</p>" + "".join(f"<p>{n} {i % 5000}</p><p>More</p>" for i in range(10_000)) + "<p>End</p>") for n in range(2)]
+    began = time.monotonic()
+    assert len(pages.shared_texts(*long)) == 10_002
+    assert time.monotonic() - began < 20
+
+
 def test_rules_and_learned_templates(spark):
     rules = [urls.Rule.parse(urls.BLOCK, "bad.example/"), urls.Rule.parse(urls.ALLOW, "bad.example/good/"), urls.Rule.parse(urls.BLOCK, "x.example/ads/1")]
     addresses = {"http://BAD.example/a?q": ("bad.example", "/a", "bad.example/", "block"), "s://sub.bad.example/good/": ("sub.bad.example", "/good/", "bad.example/good/", "allow"),
