@@ -29,6 +29,8 @@ STEM_CHARACTERS = 6
 
 _PUNCTUATION = np.zeros(256, bool)
 _PUNCTUATION[[c for c in range(33, 127) if not chr(c).isalnum()]] = True
+#: Bytes of a character by its first one.
+_LENGTH = np.repeat([1, 2, 3, 4], [0xC0, 0x20, 0x10, 0x10])
 _STOP = np.zeros(256, bool)
 _STOP[[ord(c) for c in ".!?"]] = True
 
@@ -56,21 +58,26 @@ class Sentences(NamedTuple):
 
 def _code_points(data: np.ndarray, lead: np.ndarray) -> np.ndarray:
     """The first three bytes of each character as a number, which orders characters as their code points do."""
-    padded = np.append(data, np.zeros(3, np.uint8)).astype(np.int32)
-    return padded[lead] << 16 | padded[lead + 1] << 8 | padded[lead + 2]
+    code = np.zeros(len(lead), np.int32)
+    for i in range(3):
+        code = code << 8 | data[np.minimum(lead + i, len(data) - 1)]
+    return code
 
 
 def _as_number(character: str) -> int:
     return int.from_bytes(character.encode()[:3], "big")
 
 
-def _units(data: np.ndarray, found: Words, lead: np.ndarray, code: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _units(data: np.ndarray, found: Words, wide: np.ndarray, code: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(start, end, text) of each word; where a script has no spaces, of each pair of neighbouring characters."""
-    unspaced = np.zeros(len(lead), bool)
+    alone = np.zeros(len(wide), bool)
     for first, last in _UNSPACED:
-        unspaced |= (code >= _as_number(first)) & (code <= _as_number(last))
-    if not unspaced.any():
+        alone |= (code >= _as_number(first)) & (code <= _as_number(last))
+    if not alone.any():
         return found.start, found.end, found.text
+    lead = np.flatnonzero((data & 0xC0) != 0x80)
+    unspaced = np.zeros(len(lead), bool)
+    unspaced[np.searchsorted(lead, wide[alone])] = True
     word = np.searchsorted(found.start, lead, side="right") - 1
     split = np.zeros(len(found.start), bool)
     split[word[unspaced]] = True
@@ -94,22 +101,24 @@ def sentences(column: pa.Array) -> Sentences:
     if not len(found.start):
         none = np.zeros(0, np.int64)
         return Sentences(found.hashes, none, none, none, none)
-    lead = np.flatnonzero((data & 0xC0) != 0x80)
-    code = _code_points(data, lead)
-    whole_start, whole_end, text = _units(data, found, lead, code)
+    wide = np.flatnonzero(data >= 0xE0)  # characters of three bytes or more
+    code = _code_points(data, wide)
+    whole_start, whole_end, text = _units(data, found, wide, code)
     start, end = whole_start.copy(), whole_end.copy()
     for _ in range(3):
         end -= (end - start > 1) & _PUNCTUATION[data[end - 1]]
         start += (end - start > 1) & _PUNCTUATION[data[start]]
     breaks = data == 10
-    breaks[lead[np.isin(code, [_as_number(c) for c in _WIDE_STOPS])]] = True
+    breaks[wide[np.isin(code, [_as_number(c) for c in _WIDE_STOPS])]] = True
     lines = np.cumsum(breaks)
     new = np.ones(len(start), bool)
     new[1:] = (text[1:] != text[:-1]) | _STOP[data[whole_end[:-1] - 1]] | (lines[whole_start[1:]] != lines[whole_start[:-1]])
     first = np.flatnonzero(new)
     last = np.append(first[1:], len(start)) - 1
-    borders = np.append(lead, np.full(STEM_CHARACTERS, len(data)))
-    end = np.minimum(end, borders[np.searchsorted(lead, start) + STEM_CHARACTERS])
+    cut = start
+    for _ in range(STEM_CHARACTERS):
+        cut = np.minimum(cut + _LENGTH[data[np.minimum(cut, len(data) - 1)]], len(data))
+    end = np.minimum(end, cut)
     return Sentences(span_hashes(prefix_hashes(data), start, end), np.cumsum(new) - 1, text[first], whole_start[first], whole_end[last])
 
 
