@@ -80,3 +80,17 @@ def test_vectors_like_all_pairs(spark):
     assert {r.vec_id: r.n_links for r in out if r.vec_id in unit} == {a: sum(near[a, b] for b in unit if b != a) for a in unit}
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert embeddings.near_duplicate_vectors(empty).count() == 0
+
+
+def test_vectors_are_not_shuffled_for_each_block_they_meet(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "BLOCK_ROWS", 100)
+    x = np.random.default_rng(5).normal(size=(3000, 64))
+    x[2000:] = x[:1000]
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+
+    def written():
+        return spark.sparkContext._jsc.sc().statusStore().executorSummary("driver").totalShuffleWrite()
+    before = written()
+    out = embeddings.near_duplicate_vectors(vectors).collect()
+    assert {r.vec_id: (r.component_id, r.n_links) for r in out} == {i: (i % 2000, int(i % 2000 < 1000)) for i in range(3000)}
+    assert written() - before < 10 * x.nbytes
