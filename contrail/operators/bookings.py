@@ -370,12 +370,16 @@ def booking_entities(staged: DataFrame) -> dict[str, DataFrame]:
 
     booking = ("source_system", "booking_id")
     segment = ("origin", "destination", "departure_date", "flight_number")
-    rows = staged.select(entity_id(*booking).alias("booking_key"), *booking, entity_id(*booking, "passenger_name").alias("passenger_key"),
-                         "passenger_name", entity_id(*booking, *segment).alias("segment_key"), *segment)
-    return {"booking": rows.select("booking_key", *booking).distinct(),
-            "passenger": rows.select("passenger_key", "booking_key", "passenger_name").distinct(),
-            "segment": rows.select("segment_key", "booking_key", *segment).distinct(),
-            "pair": rows.select("booking_key", "passenger_key", "segment_key").distinct()}
+    keys = {"booking_key": booking, "passenger_key": (*booking, "passenger_name"), "segment_key": (*booking, *segment)}
+
+    def entity(columns: tuple[str, ...], ids: tuple[str, ...], kept: tuple[str, ...]) -> DataFrame:
+        # ids are longer than what they stand for, so they are made once repeated rows are gone
+        return staged.select(*columns).distinct().select(*(entity_id(*keys[name]).alias(name) for name in ids), *kept)
+
+    return {"booking": entity(booking, ("booking_key",), booking),
+            "passenger": entity((*booking, "passenger_name"), ("passenger_key", "booking_key"), ("passenger_name",)),
+            "segment": entity((*booking, *segment), ("segment_key", "booking_key"), segment),
+            "pair": entity((*booking, "passenger_name", *segment), ("booking_key", "passenger_key", "segment_key"), ())}
 
 
 def booking_completeness(entities: dict[str, DataFrame]) -> DataFrame:

@@ -5,6 +5,7 @@ from collections import defaultdict
 from datetime import date, datetime
 from decimal import Decimal
 
+from contrail.operators import bookings as booking_ops
 from contrail.operators import catalog
 from contrail.plans import bookings, revenue, stored
 
@@ -22,6 +23,22 @@ def test_booking_entities(spark, data_dir):
     assert set(got) == expected and len(got) == len(expected)
 
 
+def test_entity_ids_are_not_shuffled_to_find_repeated_rows(spark):
+    n = 5000
+    staged = spark.range(n).selectExpr("'one' source_system", "string(id) booking_id", "string(id % 90) passenger_name", "'AAA' origin", "'BBB' destination",
+                                       "date'2025-01-01' departure_date", "string(id % 70) flight_number").cache()
+    staged.count()
+
+    def written():
+        return spark.sparkContext._jsc.sc().statusStore().executorSummary("driver").totalShuffleWrite()
+    before = written()
+    for table in booking_ops.booking_entities(staged).values():
+        assert len(table.collect()) == n
+    shuffled = written() - before
+    staged.unpersist()
+    assert shuffled < n * 200  # an id alone has 64 bytes, and the four tables hold eight
+
+
 def test_revenue_by_currency_counts_each_booking_once(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     latest = {}
