@@ -48,6 +48,14 @@ def test_other_lengths_like_counting_every_string(spark, size):
     assert [got[i] for i in range(len(texts))] == expected([t.encode() for t in texts], size)
 
 
+def test_a_repeated_passage_is_one_span(spark):
+    rng = random.Random(4)
+    passage = rng.randbytes(5000)
+    rows = [(0, passage), (1, b"one" + passage), (2, passage[:3000] + b"two")]
+    got = {r.row: r.spans for r in suffixes.repeated_spans(spark.createDataFrame(rows, "row long, bytes binary")).collect()}
+    assert got == {0: [4601], 1: [(3 << 32) + 4601], 2: [2601]}
+
+
 def test_pipeline_removes_passages_of_51_words(spark):
     rng = random.Random(5)
 
