@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from contrail.operators import revenue as revenue_ops
 from contrail.operators.core import latest_per_key, running_total_before
+from contrail.session import work_dir
 
 CATEGORICAL = ["client_code", "currency_native", "billing_period", "phase", "product_family"]
 NUMERIC = ["prior_invoice_attempts", "prior_subscription_failures", "log_amount"]
@@ -47,7 +48,12 @@ def outcome_features(events: DataFrame) -> DataFrame:
     failures of the same subscription; they are computed as skew-safe running
     totals, so one very busy invoice or subscription does not land in one task.
     """
-    known = delivered_once(events).where(F.col("is_success").isNotNull() & F.col("event_ts_utc").isNotNull())
+    return features_of(delivered_once(events))
+
+
+def features_of(renewals: DataFrame) -> DataFrame:
+    """``outcome_features`` of events that hold each event id once."""
+    known = renewals.where(F.col("is_success").isNotNull() & F.col("event_ts_utc").isNotNull())
     known = running_total_before(known, "invoice_id", F.lit(1), "event_ts_utc", "event_id",
                                  "prior_invoice_attempts")
     known = running_total_before(known, "subscription_id", (~F.col("is_success")).cast("int"), "event_ts_utc",
@@ -121,11 +127,12 @@ def holdout_quality(model: PipelineModel, holdout: DataFrame, train: DataFrame)
 def upcoming_renewals(events: DataFrame, fact: DataFrame) -> DataFrame:
     """Each subscription's next expected renewal after its latest successful one.
 
+    ``events`` holds each event id once.
+
     The next renewal month is the latest recognition month plus the billing
     period; the history features are those the subscription has by then. Only
     renewals due in the month of the newest event or later are still to come.
     """
-    events = delivered_once(events)
     newest = events.agg(F.trunc(F.max("event_ts_utc"), "month").alias("month")).first().month
     latest = latest_per_key(
         fact.where(F.col("subscription_id").isNotNull() & F.col("recognition_month").isNotNull()),
@@ -157,9 +164,16 @@ def upcoming_renewals(events: DataFrame, fact: DataFrame) -> DataFrame:
 
 
 def renewal_failure_risk(events: DataFrame, fact: DataFrame, model: PipelineModel | None = None) -> DataFrame:
-    """Upcoming renewals with their failure probability and EUR MRR at risk."""
-    model = model or fit_failure_model(outcome_features(events))
-    scored = failure_probability(model.transform(upcoming_renewals(events, fact)))
+    """Upcoming renewals with their failure probability and EUR MRR at risk.
+
+    Repeated deliveries are removed once, into the work folder, since the model and
+    the scores read the events several times.
+    """
+    path = work_dir(events.sparkSession, "renewals")
+    delivered_once(events).write.parquet(path)
+    renewals = events.sparkSession.read.parquet(path)
+    model = model or fit_failure_model(features_of(renewals))
+    scored = failure_probability(model.transform(upcoming_renewals(renewals, fact)))
     return scored.select(
         "subscription_id", "client_code", "billing_period", "next_renewal_month",
         F.col("failure_probability").cast("double").alias("failure_probability"),

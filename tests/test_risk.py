@@ -41,6 +41,13 @@ def test_scores_renewals_that_are_still_to_come(spark, data_dir):
     assert all(0.0 <= x.failure_probability <= 1.0 and x.next_renewal_month >= newest for x in scored)
 
 
+def test_repeated_deliveries_are_removed_once(spark, data_dir, monkeypatch):
+    runs, once = [], risk.delivered_once
+    monkeypatch.setattr(risk, "delivered_once", lambda events: runs.append(events) or once(events))
+    assert revenue.renewal_failure_risk(spark, f"{data_dir}/sf0.001").count() > 0
+    assert len(runs) == 1
+
+
 def test_a_repeated_delivery_does_not_see_itself(spark):
     # A made-up failed renewal that was delivered twice.
     row = ("e1", False, "AA00", "s1", "i1", "EUR", Decimal("10.00"), dt.datetime(2025, 1, 1), None, None, "", None, None)
