@@ -46,6 +46,11 @@ def _elements(text: Column) -> Column:
     return F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
 
 
+def _n_elements(text: Column) -> Column:
+    """How many :func:`_elements` there are. They are only made where plain counting fails, as it does at single quotes."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))), F.size(_elements(text)))
+
+
 def _parsed(text: Column, schema: str) -> Column:
     return F.from_json(text, f"{schema}, {_CORRUPT} STRING", {"columnNameOfCorruptRecord": _CORRUPT})
 
@@ -59,8 +64,8 @@ def parse_lines(lines: DataFrame, schema: str) -> DataFrame:
 
     More than one value on a line, or text after it, makes the line malformed.
     """
-    parsed = lines.withColumns({"parsed": _parsed(F.col("value"), schema), "values": F.size(_elements(F.col("value")))})
-    intact = F.coalesce((F.col("values") == 1) & _is_record(F.col("parsed")), F.lit(False))
+    parsed = lines.withColumn("parsed", _parsed(F.col("value"), schema))
+    intact = F.coalesce(F.when(_is_record(F.col("parsed")), _n_elements(F.col("value")) == 1), F.lit(False))
     return parsed.withColumn("intact", intact).select(
         "file_path", F.monotonically_increasing_id().alias("place"), "intact",
         F.when(F.col("intact"), F.col("parsed").dropFields(_CORRUPT)).alias("record"), F.when(~F.col("intact"), F.col("value")).alias("malformed"))
